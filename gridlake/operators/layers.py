@@ -41,7 +41,7 @@ def _json(fields: Sequence[tuple[str, str]]) -> Column:
     return F.to_json(F.struct(*[F.col(src).alias(key) for key, src in fields]), _JSON_KEEP_NULLS)
 
 
-def bronze_envelope(r: DataFrame, keep_source: bool = False) -> DataFrame:
+def bronze_envelope(r: DataFrame, keep_source: bool = False, extra: Sequence[str] = ()) -> DataFrame:
     """The bronze record: eleven fields as JSON text, stamped with the reading time.
 
     The topic position is kept when ``keep_source`` is set and the input has
@@ -52,6 +52,7 @@ def bronze_envelope(r: DataFrame, keep_source: bool = False) -> DataFrame:
     else:
         offset, partition = F.lit(None).cast("bigint"), F.lit(None).cast("int")
     return r.select(
+        *extra,
         _json(BRONZE_FIELDS).alias("raw_data"),
         event_time("timestamp").alias("ingestion_timestamp"),
         offset.alias("kafka_offset"),
