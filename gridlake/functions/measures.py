@@ -29,16 +29,15 @@ def power_triangle(r: DataFrame) -> DataFrame:
     """Apparent, real and reactive power from volts, amps and power factor.
 
     ``S = V*I/1000``; ``P = round2(S*pf)``; ``Q = round2(sqrt(S^2 - P^2))``
-    when ``S > P``, else 0. NULL when any input is NULL.
+    when ``S > P``, else 0. NULL when any input is NULL, and when the root is
+    undefined (a negative glitch current can give ``S > P`` with ``S^2 < P^2``).
     """
     present = _all_present("voltage_v", "current_a", "power_factor")
     s = F.col("voltage_v") * F.col("current_a") / F.lit(1000.0)
     p = round_half_up(F.col("voltage_v") * F.col("current_a") * F.col("power_factor") / F.lit(1000.0), 2)
     out = r.withColumns({"apparent_kva": F.when(present, s), "real_kw": F.when(present, p)})
-    q = F.when(
-        F.col("apparent_kva") > F.col("real_kw"),
-        round_half_up(F.sqrt(F.col("apparent_kva") ** 2 - F.col("real_kw") ** 2), 2),
-    ).otherwise(F.lit(0.0))
+    d = F.col("apparent_kva") * F.col("apparent_kva") - F.col("real_kw") * F.col("real_kw")
+    q = F.when(F.col("apparent_kva") > F.col("real_kw"), F.when(d >= F.lit(0.0), round_half_up(F.sqrt(d), 2))).otherwise(F.lit(0.0))
     return out.withColumn("reactive_kvar", F.when(present, q))
 
 

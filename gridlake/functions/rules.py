@@ -23,7 +23,9 @@ def round_half_up(x: str | Column, digits: int) -> Column:
     on ties, so the network's rounding is spelled out explicitly.
     """
     scale = float(10**digits)
-    return F.floor(col(x) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    v = col(x)
+    # floor() of NaN would silently give 0; an undefined value stays NULL.
+    return F.when(~F.isnan(v), F.floor(v * F.lit(scale) + F.lit(0.5)) / F.lit(scale))
 
 
 def event_time(ts: str | Column = "timestamp") -> Column:
