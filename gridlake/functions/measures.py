@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.rules import event_time, round_half_up
 
 NOMINAL_VOLTAGE_V = 230.0
-REFERENCE_SOLAR_CAPACITY_KW = 300.0
+DEFAULT_SOLAR_CAPACITY_KW = 300.0
 
 
 def _all_present(*cols: str) -> Column:
@@ -62,7 +62,7 @@ def fluctuation_expr(nominal: float = NOMINAL_VOLTAGE_V) -> Column:
     return round_half_up((F.col("voltage_v") - F.lit(nominal)) / F.lit(nominal) * F.lit(100.0), 2)
 
 
-def clear_sky_expr(hour: Column, capacity: Column | float = REFERENCE_SOLAR_CAPACITY_KW) -> Column:
+def clear_sky_expr(hour: Column, capacity: Column | float = DEFAULT_SOLAR_CAPACITY_KW) -> Column:
     """Clear-sky output ``capacity * cos((h - 12) * pi / 12)`` for hours 7 to 17.
 
     Outside those hours the output is exactly 0 (``cos(pi/2)`` is not).
@@ -74,7 +74,7 @@ def clear_sky_expr(hour: Column, capacity: Column | float = REFERENCE_SOLAR_CAPA
     ).otherwise(F.lit(0.0))
 
 
-def solar_yield(r: DataFrame, capacity: float = REFERENCE_SOLAR_CAPACITY_KW) -> DataFrame:
+def solar_yield(r: DataFrame, capacity: float = DEFAULT_SOLAR_CAPACITY_KW) -> DataFrame:
     """Clear-sky output for the reading's UTC hour and measured/clear-sky ratio."""
     h = F.hour(event_time("timestamp"))
     clear = clear_sky_expr(h, capacity)

@@ -269,11 +269,17 @@ def _grid(spec: SmoothSpec, lo: float, hi: float) -> np.ndarray:
 
 
 def _transfer(xs: np.ndarray, starts: np.ndarray, spec: SmoothSpec, lo: float, hi: float) -> tuple[np.ndarray, np.ndarray]:
-    """Monotone step function start -> end over ``xs``: (first start of each step, end)."""
+    """Monotone step function start -> end over ``xs``: (first start of each step, end).
+
+    Once every start state has merged into one path, the rest is a scalar run.
+    """
     scale = 10.0**spec.digits
     cur = starts.copy()
     first = starts.copy()
-    for x in xs:
+    for i, x in enumerate(xs):
+        if cur.shape[0] == 1:
+            tail = _run(xs[i:], float(cur[0]), spec, lo, hi)
+            return first, tail[-1:] if tail.shape[0] else cur
         if np.isnan(x):
             continue
         cur = _step(cur, x, spec, lo, hi, scale)
