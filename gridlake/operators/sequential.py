@@ -39,10 +39,13 @@ from gridlake.functions.rules import fault_label
 
 ORDER = ["timestamp", "seq", "received_at"]
 BUCKET = "_bucket"
+SPLIT = "_split"
 DEFAULT_TARGET_ROWS = 250_000
 
 
-def series_buckets(df: DataFrame, key: Sequence[str], ts: str = "timestamp", target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def series_buckets(
+    df: DataFrame, key: Sequence[str], ts: str = "timestamp", target_rows: int = DEFAULT_TARGET_ROWS, keep_split: bool = False
+) -> DataFrame:
     """Add ``_bucket``: a per-series time bucket holding about ``target_rows`` rows.
 
     Needs non-NULL ``ts`` (epoch seconds) and a non-empty ``key``. The
@@ -57,9 +60,10 @@ def series_buckets(df: DataFrame, key: Sequence[str], ts: str = "timestamp", tar
     width = F.when(F.col("_n") <= F.lit(target_rows), span + F.lit(1)).otherwise(
         F.greatest(F.lit(1).cast("bigint"), F.floor(span * F.lit(float(target_rows)) / F.col("_n")).cast("bigint"))
     )
-    stats = stats.select(*key, "_t0", width.alias("_width"))
+    stats = stats.select(*key, "_t0", width.alias("_width"), (F.col("_n") > F.lit(target_rows)).alias(SPLIT))
     bucket = F.floor((F.col(ts) - F.col("_t0")) / F.col("_width")).cast("bigint")
-    return df.join(stats, key, "inner").withColumn(BUCKET, bucket).drop("_t0", "_width")
+    out = df.join(stats, key, "inner").withColumn(BUCKET, bucket).drop("_t0", "_width")
+    return out if keep_split else out.drop(SPLIT)
 
 
 _SINGLE = "_series"
@@ -337,7 +341,7 @@ def smooth(
             lo = float(math.floor(min(spec.seed, ext["a"] if ext["a"] is not None else spec.seed)))
         if hi is None:
             hi = float(math.ceil(max(spec.seed, ext["b"] if ext["b"] is not None else spec.seed)))
-    b = series_buckets(rows, key, order[0], target_rows)
+    b = series_buckets(rows, key, order[0], target_rows, keep_split=True)
     key_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in b.schema.fields if f.name in key)
     grid = _grid(spec, lo, hi)
     seed = np.array([spec.seed])
@@ -353,7 +357,10 @@ def smooth(
         res["end"] = [end.tolist()]
         return res
 
-    summary = b.groupBy(*key, BUCKET).applyInPandas(summarize, f"{key_ddl}, {BUCKET} bigint, first array<double>, end array<double>")
+    # Only series split into several buckets need transfer functions; a
+    # single bucket starts from the seed.
+    split = b.filter(F.col(SPLIT))
+    summary = split.groupBy(*key, BUCKET).applyInPandas(summarize, f"{key_ddl}, {BUCKET} bigint, first array<double>, end array<double>")
 
     def compose(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(BUCKET)
@@ -369,18 +376,20 @@ def smooth(
     starts = summary.groupBy(*key).applyInPandas(compose, f"{key_ddl}, {BUCKET} bigint, _y0 double")
 
     out_fields = [f for f in b.schema.fields if f.name in key + order + carry]
+    b = b.drop(SPLIT)
     out_schema = T.StructType(out_fields + [T.StructField(out, T.DoubleType())])
     out_names = [f.name for f in out_fields]
 
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="stable")
-        y0 = float(pdf["_y0"].iloc[0])
+        first_y0 = pdf["_y0"].iloc[0]
+        y0 = spec.seed if pd.isna(first_y0) else float(first_y0)
         ys = _run(pdf["_x"].to_numpy(dtype=np.float64, na_value=np.nan), y0, spec, lo, hi)
         res = pdf[out_names].copy()
         res[out] = ys
         return res
 
-    joined = b.join(starts, [*key, BUCKET], "inner")
+    joined = b.join(starts, [*key, BUCKET], "left")
     res = joined.groupBy(*key, BUCKET).applyInPandas(replay, out_schema)
     return res.drop(_SINGLE) if single else res
 
