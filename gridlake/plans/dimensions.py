@@ -49,7 +49,7 @@ def fact_with_location(spark: SparkSession, root: str) -> DataFrame:
         F.avg("power_kw").alias("avg_power_kw"), F.count(F.lit(1)).alias("event_count")
     )
     locs = history.location_history(read_zone_changes(spark, root))
-    j = history.interval_join(facts, locs, ["grid_zone"], "minute_start", ["location_name"])
+    j = history.interval_join(facts, locs, ["grid_zone"], "minute_start", ["location_name"], bounds=history.reading_bounds(r))
     return j.select("grid_zone", time_id("minute_start").alias("time_id"), "avg_power_kw", "event_count", "location_name")
 
 
@@ -69,5 +69,6 @@ def fact_with_price(spark: SparkSession, root: str) -> DataFrame:
         ["price_value", "price_effective_date"],
         start="price_effective_date",
         bucket_seconds=600,
+        bounds=history.reading_bounds(timed),
     )
     return j.select("meter_id", "window_start", "avg_power_kw", "event_count", "price_value", "price_effective_date")
