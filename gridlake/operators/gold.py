@@ -132,6 +132,23 @@ def surrogate_key(*cols: str | Column) -> Column:
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
 
 
+def with_keys_and_defaults(
+    df: DataFrame,
+    id_col: str,
+    natural_key: Sequence[str],
+    defaults: dict[str, Column] | None = None,
+) -> DataFrame:
+    """Add a surrogate key from ``natural_key`` and fill columns the writer omits.
+
+    Defaults fill a column only where it is NULL or missing, as a database
+    column default would; ``current_timestamp()`` is one instant per query.
+    """
+    out = df.withColumn(id_col, surrogate_key(*natural_key))
+    for c, value in (defaults or {}).items():
+        out = out.withColumn(c, F.coalesce(F.col(c), value) if c in df.columns else value)
+    return out
+
+
 def observed_prices(r: DataFrame) -> DataFrame:
     """Distinct (minute, non-NULL price) pairs; prices compare as doubles."""
     r = _ensure_event_time(r)

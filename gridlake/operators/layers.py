@@ -117,7 +117,7 @@ def drop_null_violations(df: DataFrame, required: Sequence[str] = ("timestamp",)
     return df.dropna(subset=list(required))
 
 
-def encode_messages(r: DataFrame) -> DataFrame:
+def encode_messages(r: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Encode readings as topic messages: the sixteen fields plus identity.
 
     Keys use the wire names; NULLs are written as JSON null. Doubles are
@@ -125,7 +125,7 @@ def encode_messages(r: DataFrame) -> DataFrame:
     stored value exactly.
     """
     fields = [(n, WIRE_TO_COLUMN.get(n, n)) for n, _ in READING_FIELDS] + [("meter_id", "meter_id"), ("seq", "seq")]
-    return r.select(_json(fields).alias("value"))
+    return r.select(*extra, _json(fields).alias("value"))
 
 
 def landed_to_wire(name: str) -> str:

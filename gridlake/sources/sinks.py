@@ -78,6 +78,30 @@ def append_stream(df: DataFrame, path: str, checkpoint: str, trigger: dict | Non
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def jdbc_append_stream(
+    df: DataFrame,
+    url: str,
+    table: str,
+    checkpoint: str,
+    properties: dict | None = None,
+    batch_size: int = 100,
+    trigger: dict | None = None,
+):
+    """Append each micro-batch to a JDBC table in batched inserts.
+
+    JDBC appends are not idempotent, so a replayed micro-batch may insert
+    twice; give the table a unique key on the message id to reject repeats.
+    """
+    props = dict(properties or {})
+    props.setdefault("batchsize", str(batch_size))
+
+    def _write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.jdbc(url, table, mode="append", properties=props)
+
+    w = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(_write)
+    return w.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
+
+
 def upsert_stream(df: DataFrame, root: str, checkpoint: str, trigger: dict | None = None, output_mode: str = "update"):
     """Start a keyed sink: every micro-batch becomes one idempotent batch directory."""
 

@@ -86,9 +86,29 @@ def dim_price_rows(d: DataFrame) -> DataFrame:
     return gold.with_price_keys(prices.dropDuplicates(["price_value", "effective_date"]))
 
 
+def with_watermark(d: DataFrame, delay: str = "5 seconds", time_col: str = "event_time") -> DataFrame:
+    """Declare how far reading times may run behind the newest one seen."""
+    return d.withWatermark(time_col, delay)
+
+
 def bounded_fact(d: DataFrame, delay: str = "5 seconds", width: str = "1 minute") -> DataFrame:
     """Minute facts with a watermark: a minute is final once the watermark passes it."""
-    return gold.fact_grid_metrics(d.withWatermark("event_time", delay), width)
+    return gold.fact_grid_metrics(with_watermark(d, delay), width)
+
+
+def gold_stream(d: DataFrame, late: str = "merge", delay: str = "5 seconds") -> tuple[DataFrame, str]:
+    """The streaming minute fact and the output mode its late-data policy needs.
+
+    ``merge`` keeps every minute open, so a late reading, however late,
+    updates its minute (update mode, one state row per minute). ``drop``
+    closes a minute once the watermark passes its end and ignores later
+    readings of it (append mode, bounded state).
+    """
+    if late == "merge":
+        return fact_rows(d), "update"
+    if late == "drop":
+        return bounded_fact(d, delay), "append"
+    raise ValueError("late must be 'merge' or 'drop'")
 
 
 def _trigger(available_now: bool, interval: str) -> dict:
