@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlake.functions.rules import event_time, time_id
+from gridlake.sources import sinks
 
 _COMMITS = "_commits"
 
@@ -101,6 +102,7 @@ def upsert_fact_by_arrival(
     root: str,
     width_seconds: int = 3600,
     max_batches: int | None = None,
+    compact_every: int = 10,
 ) -> int:
     """Fold pending arrival batches into the minute-fact log at ``root``.
 
@@ -122,10 +124,7 @@ def upsert_fact_by_arrival(
         *fact_partials(timed)
     )
     if committed is not None and _exists(spark, log):
-        prior = _committed_log(spark, root)
-        current = prior.withColumn(
-            "_rn", F.row_number().over(Window.partitionBy("minute_start").orderBy(F.col("batch_id").desc()))
-        ).filter("_rn = 1").drop("_rn")
+        current = _current_state(_committed_log(spark, root))
         touched = partial.select("minute_start").distinct()
         seed = current.join(touched, "minute_start", "left_semi").withColumn("_seed", F.lit(True))
         steps = partial.withColumn("_seed", F.lit(False)).unionByName(seed.select(partial.columns + ["_seed"]))
@@ -146,21 +145,32 @@ def upsert_fact_by_arrival(
     if stats["last"] is None:
         return 0
     _commit(spark, root, "batch_id", int(stats["last"]), "bigint")
+    if compact_every and run > 0 and run % compact_every == 0:
+        # Later runs seed from this snapshot instead of rereading every run.
+        sinks.compact(spark, log, _current_state(_committed_log(spark, root)), run)
     return int(stats["n"])
 
 
 def _committed_log(spark: SparkSession, root: str) -> DataFrame:
+    """Committed log rows: the newest snapshot plus the runs after it."""
     log = os.path.join(root, "log")
     runs = _commit_count(spark, root)
-    return spark.read.option("basePath", log).parquet(log).filter(F.col("run_id") < F.lit(runs)).drop("run_id")
+    rows = spark.read.option("basePath", log).parquet(log).filter(F.col("run_id") < F.lit(runs))
+    snap_run = sinks._latest_snapshot(spark, log)
+    if snap_run is None or snap_run >= runs:
+        return rows.drop("run_id")
+    snap = spark.read.parquet(os.path.join(log, sinks.SNAPSHOTS, f"upto={snap_run}"))
+    return rows.filter(F.col("run_id") > F.lit(snap_run)).drop("run_id").unionByName(snap)
+
+
+def _current_state(log: DataFrame) -> DataFrame:
+    w = Window.partitionBy("minute_start").orderBy(F.col("batch_id").desc())
+    return log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
 def read_fact_log(spark: SparkSession, root: str) -> DataFrame:
     """The minute-fact table: the newest committed log row per minute."""
-    log = _committed_log(spark, root)
-    w = Window.partitionBy("minute_start").orderBy(F.col("batch_id").desc())
-    current = log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-    return fact_from_state(current)
+    return fact_from_state(_current_state(_committed_log(spark, root)))
 
 
 # High-water mark loads ------------------------------------------------------

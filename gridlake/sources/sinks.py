@@ -7,6 +7,11 @@ batch harmless; readers take the row of the newest batch per key. A table
 whose groups are replaced whole (all versions of one meter, say) reads the
 rows of each group's newest batch, so versions that a later batch no longer
 produces disappear.
+
+Reads would grow with the number of batches, so :func:`compact` writes the
+current state as a snapshot ``_snapshots/upto=N``; readers then take that
+snapshot (as batch ``N``) plus only the batches after it. Older batch
+folders are left in place and no longer read.
 """
 
 from __future__ import annotations
@@ -29,20 +34,49 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_dir(root, batch_id))
 
 
+SNAPSHOTS = "_snapshots"
+
+
 def _has_data(spark: SparkSession, root: str) -> bool:
     if "://" in root:
         return True
     return os.path.isdir(root) and any(n.startswith(f"{BATCH_COL}=") for n in os.listdir(root))
 
 
+def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
+    snaps = os.path.join(root, SNAPSHOTS)
+    if "://" not in root:
+        if not os.path.isdir(snaps):
+            return None
+        ids = [int(n.split("=", 1)[1]) for n in os.listdir(snaps) if n.startswith("upto=") and os.path.exists(os.path.join(snaps, n, "_SUCCESS"))]
+        return max(ids) if ids else None
+    try:
+        return spark.read.parquet(snaps).agg(F.max("upto")).first()[0]
+    except Exception:
+        return None
+
+
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """All batch rows with their ``batch_id``; None when nothing is written yet."""
+    """Rows of the newest snapshot and later batches, with their ``batch_id``.
+
+    None when nothing is written yet.
+    """
     if not _has_data(spark, root):
         return None
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.option("basePath", root).parquet(root)
+    rows = reader.option("basePath", root).parquet(root)
+    upto = _latest_snapshot(spark, root)
+    if upto is None:
+        return rows
+    snap = spark.read.parquet(os.path.join(root, SNAPSHOTS, f"upto={upto}")).withColumn(BATCH_COL, F.lit(upto).cast(rows.schema[BATCH_COL].dataType))
+    return rows.filter(F.col(BATCH_COL) > F.lit(upto)).unionByName(snap.select(rows.columns))
+
+
+def compact(spark: SparkSession, root: str, current: DataFrame, upto: int) -> None:
+    """Write ``current`` (the table's state through batch ``upto``) as a snapshot."""
+    current.write.mode("overwrite").parquet(os.path.join(root, SNAPSHOTS, f"upto={int(upto)}"))
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: str = BATCH_COL) -> DataFrame:
@@ -102,11 +136,27 @@ def jdbc_append_stream(
     return w.trigger(**(trigger or {"processingTime": "5 seconds"})).start()
 
 
-def upsert_stream(df: DataFrame, root: str, checkpoint: str, trigger: dict | None = None, output_mode: str = "update"):
-    """Start a keyed sink: every micro-batch becomes one idempotent batch directory."""
+def upsert_stream(
+    df: DataFrame,
+    root: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    output_mode: str = "update",
+    keys: Sequence[str] | None = None,
+    compact_every: int = 20,
+):
+    """Start a keyed sink: every micro-batch becomes one idempotent batch directory.
+
+    With ``keys``, every ``compact_every`` batches the table's state is
+    snapshotted, so reads stay proportional to the state, not the history.
+    """
 
     def _write(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, root, batch_id)
+        if keys and compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            spark = batch.sparkSession
+            current = read_keyed(spark, root, keys)
+            compact(spark, root, current, batch_id)
 
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(_write)
     return w.trigger(**(trigger or {"availableNow": True})).start()

@@ -111,6 +111,9 @@ def gold_stream(d: DataFrame, late: str = "merge", delay: str = "5 seconds") ->
     raise ValueError("late must be 'merge' or 'drop'")
 
 
+LAYER_KEYS = {"dim_time": ["time_id"], "dim_price": ["price_value", "effective_date"], "fact_grid_metrics": ["time_id"]}
+
+
 def _trigger(available_now: bool, interval: str) -> dict:
     return {"availableNow": True} if available_now else {"processingTime": interval}
 
@@ -124,6 +127,7 @@ def run_medallion(
     interval: str = "10 seconds",
     max_files_per_trigger: int | None = None,
     layers_to_run: tuple[str, ...] = ("bronze_raw_data", "silver_validated_data", "dim_time", "dim_price", "fact_grid_metrics"),
+    compact_every: int = 20,
 ) -> dict:
     """Start the five sinks on the topic, each with its own checkpoint.
 
@@ -140,19 +144,16 @@ def run_medallion(
         elif name == "silver_validated_data":
             queries[name] = sinks.append_stream(silver_rows(d), path, ckpt, trig, name)
         elif name == "dim_time":
-            queries[name] = sinks.upsert_stream(dim_time_rows(d), path, ckpt, trig, output_mode="append")
+            queries[name] = sinks.upsert_stream(dim_time_rows(d), path, ckpt, trig, "append", LAYER_KEYS[name], compact_every)
         elif name == "dim_price":
-            queries[name] = sinks.upsert_stream(dim_price_rows(d), path, ckpt, trig, output_mode="append")
+            queries[name] = sinks.upsert_stream(dim_price_rows(d), path, ckpt, trig, "append", LAYER_KEYS[name], compact_every)
         elif name == "fact_grid_metrics":
-            queries[name] = sinks.upsert_stream(fact_rows(d), path, ckpt, trig, output_mode="update")
+            queries[name] = sinks.upsert_stream(fact_rows(d), path, ckpt, trig, "update", LAYER_KEYS[name], compact_every)
         else:
             raise ValueError(f"unknown layer {name}")
     return queries
 
 
-LAYER_KEYS = {"dim_time": ["time_id"], "dim_price": ["price_value", "effective_date"], "fact_grid_metrics": ["time_id"]}
-
-
 def read_medallion_table(spark: SparkSession, target: str, name: str) -> DataFrame | None:
     """Current rows of a medallion table written by :func:`run_medallion`."""
     path = os.path.join(target, name)
@@ -168,7 +169,7 @@ def wait_all(queries: dict) -> None:
 
 # Price history on the stream -----------------------------------------------
 
-def price_history_sink(spark: SparkSession, target: str):
+def price_history_sink(spark: SparkSession, target: str, compact_every: int = 20):
     """``foreachBatch`` function keeping per-meter price versions correct.
 
     Each micro-batch writes its candidates for the last price of every
@@ -197,6 +198,10 @@ def price_history_sink(spark: SparkSession, target: str):
             .select("meter_id", "minute", F.col("last.electricity_price_gbp_per_kwh").alias("price_value"))
         )
         sinks.write_batch(history.versions(merged, ["meter_id"], "minute", "price_value"), versions_root, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            minutes = sinks.read_batches(spark, minutes_root).groupBy("meter_id", "minute").agg(F.max("last").alias("last"))
+            sinks.compact(spark, minutes_root, minutes, batch_id)
+            sinks.compact(spark, versions_root, sinks.read_group_replaced(spark, versions_root, ["meter_id"]), batch_id)
 
     return handle
 

@@ -18,7 +18,7 @@ def test_upsert_in_small_runs_equals_one_batch(spark, sf001):
     r = read_readings(spark, sf001)
     target = work_dir(spark, "test_upsert")
     runs = 0
-    while incremental.upsert_fact_by_arrival(spark, r, target, 3600, max_batches=200):
+    while incremental.upsert_fact_by_arrival(spark, r, target, 3600, max_batches=150, compact_every=2):
         runs += 1
     assert runs > 1
     got = incremental.read_fact_log(spark, target)

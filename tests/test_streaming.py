@@ -66,7 +66,9 @@ def test_streamed_fact_equals_batch_fact(spark, sf01, topic_folder):
     base = tempfile.mkdtemp(prefix="fact-")
     target, ckpt = os.path.join(base, "t"), os.path.join(base, "c")
     source = os.path.dirname(topic_folder) + "/*"
-    jobs.wait_all(jobs.run_medallion(spark, source, target, ckpt, max_files_per_trigger=1, layers_to_run=("fact_grid_metrics",)))
+    # Snapshot every two micro-batches so reads go through the compacted state.
+    jobs.wait_all(jobs.run_medallion(spark, source, target, ckpt, max_files_per_trigger=1, layers_to_run=("fact_grid_metrics",), compact_every=2))
+    assert os.path.isdir(os.path.join(target, "fact_grid_metrics", "_snapshots"))
     got = jobs.read_medallion_table(spark, target, "fact_grid_metrics").toPandas().sort_values("time_id").reset_index(drop=True)
     exp = gold.fact_grid_metrics(decode_readings(read_messages(spark, sf01))).toPandas().sort_values("time_id").reset_index(drop=True)
     assert list(got["time_id"]) == list(exp["time_id"])
@@ -78,7 +80,7 @@ def test_streamed_price_history_equals_batch(spark, sf01, topic_folder):
     base = tempfile.mkdtemp(prefix="prices-")
     source = os.path.dirname(topic_folder) + "/*"
     d = jobs.decoded(jobs.topic_stream(spark, source, max_files_per_trigger=1))
-    q = d.writeStream.option("checkpointLocation", os.path.join(base, "c")).foreachBatch(jobs.price_history_sink(spark, base)).trigger(availableNow=True).start()
+    q = d.writeStream.option("checkpointLocation", os.path.join(base, "c")).foreachBatch(jobs.price_history_sink(spark, base, compact_every=2)).trigger(availableNow=True).start()
     q.awaitTermination()
     got = jobs.read_price_history(spark, base).toPandas()
     dec = decode_readings(read_messages(spark, sf01)).filter(F.col("meter_id").isNotNull())
