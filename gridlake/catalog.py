@@ -50,6 +50,7 @@ JOBS = {
     "fault_episodes": series.fault_episodes,
     "smooth_solar": series.smooth_solar,
     "dynamic_price": series.dynamic_price,
+    "meter_energy_daily": series.meter_energy_daily,
     # versioned dimensions and as-of joins
     "price_history": dimensions.price_history,
     "current_prices": dimensions.current_prices,

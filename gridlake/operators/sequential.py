@@ -189,6 +189,39 @@ def fault_rule_disagreement(classified: DataFrame, key: Sequence[str] = ("meter_
     )
 
 
+# Energy from power samples -------------------------------------------------
+
+def energy_intervals(valid: DataFrame, max_gap_seconds: int = 900, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Energy between each valid reading and the meter's previous one.
+
+    The previous reading's power is held until this reading (a left Riemann
+    sum): ``kwh = prev_power_kw * gap / 3600``. A gap longer than
+    ``max_gap_seconds`` means the meter was not reporting, so that interval's
+    energy is unknown and left out (``kwh`` NULL).
+    """
+    timed = valid.filter(F.col("timestamp").isNotNull()).withColumn("_t", F.col("timestamp"))
+    prev = with_previous(timed, ["meter_id"], ["power_kw", "_t"], target_rows=target_rows)
+    gap = F.col("timestamp") - F.col("prev__t")
+    known = F.col("prev__t").isNotNull() & (gap <= F.lit(max_gap_seconds))
+    return prev.withColumns(
+        {
+            "gap_s": F.when(F.col("prev__t").isNotNull(), gap),
+            "kwh": F.when(known, F.col("prev_power_kw") * gap / F.lit(3600.0)),
+        }
+    ).drop("_t", "prev__t")
+
+
+def meter_energy_daily(valid: DataFrame, max_gap_seconds: int = 900, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Per meter and UTC day of the interval's end: energy in kWh and hours covered."""
+    iv = energy_intervals(valid, max_gap_seconds, target_rows)
+    covered = F.when(F.col("kwh").isNotNull(), F.col("gap_s"))
+    return iv.groupBy("meter_id", F.to_date(F.timestamp_seconds("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum("kwh").alias("energy_kwh"),
+        (F.coalesce(F.sum(covered), F.lit(0)) / F.lit(3600.0)).alias("covered_hours"),
+    )
+
+
 # Fault episodes ------------------------------------------------------------
 
 def fault_episodes(valid: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:

@@ -42,3 +42,8 @@ def smooth_solar(spark: SparkSession, root: str) -> DataFrame:
 def dynamic_price(spark: SparkSession, root: str) -> DataFrame:
     """Each meter's dynamic tariff, smoothed reading by reading."""
     return sequential.dynamic_price(read_readings(spark, root)).select(*_ID, "target_price", "dynamic_price")
+
+
+def meter_energy_daily(spark: SparkSession, root: str, max_gap_seconds: int = 900) -> DataFrame:
+    """Per meter and day: energy in kWh from valid power samples held until the next reading."""
+    return sequential.meter_energy_daily(layers.valid_readings(read_readings(spark, root)), max_gap_seconds)

@@ -16,6 +16,7 @@ TIE_FREE_COLUMNS = {
     "fault_rule_disagreement": ["meter_id", "readings", "no_device_code"],
     "classify_faults": ["meter_id", "seq", "timestamp", "received_at"],
     "power_spike": ["meter_id", "seq", "timestamp", "received_at"],
+    "meter_energy_daily": ["meter_id", "day", "readings"],
 }
 
 
