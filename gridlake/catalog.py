@@ -51,6 +51,7 @@ JOBS = {
     "smooth_solar": series.smooth_solar,
     "dynamic_price": series.dynamic_price,
     "meter_energy_daily": series.meter_energy_daily,
+    "voltage_sag_events": series.voltage_sag_events,
     # versioned dimensions and as-of joins
     "price_history": dimensions.price_history,
     "current_prices": dimensions.current_prices,

@@ -224,43 +224,100 @@ def meter_energy_daily(valid: DataFrame, max_gap_seconds: int = 900, target_rows
 
 # Fault episodes ------------------------------------------------------------
 
+def flag_runs(
+    rows: DataFrame,
+    flag: Column,
+    aggregates: Sequence[Column],
+    key: Sequence[str] = ("meter_id",),
+    order: Sequence[str] = ("timestamp", "seq"),
+    target_rows: int = DEFAULT_TARGET_ROWS,
+) -> DataFrame:
+    """Maximal runs of consecutive rows where ``flag`` holds, per series.
+
+    Rows need a non-NULL first order column. Returns the key, ``run_start``
+    (a struct of the run's first row's order columns) and ``aggregates`` over
+    the run's rows. The run in progress crosses bucket edges through the
+    per-bucket summary, and the run aggregate is partial before its shuffle,
+    so neither a hot series nor a long run lands whole in one task.
+    """
+    key, order = list(key), list(order)
+    flagged = rows.withColumn("_f", F.coalesce(flag, F.lit(False)).cast("int"))
+    prev = with_previous(flagged, key, ["_f"], order=order, target_rows=target_rows, keep_bucket=True)
+    start = (F.col("_f") == 1) & ~F.coalesce(F.col("prev__f") == 1, F.lit(False))
+    b = prev.withColumn("_start", F.when(start, F.struct(*order)))
+    inner = Window.partitionBy(*key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summary = b.groupBy(*key, BUCKET).agg(F.max("_start").alias("_last_start"))
+    before = Window.partitionBy(*key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.select(*key, BUCKET, F.last("_last_start", ignorenulls=True).over(before).alias("_carried"))
+    run = b.filter(F.col("_f") == 1).withColumn("_in", F.last("_start", ignorenulls=True).over(inner))
+    tagged = run.join(carried, [*key, BUCKET], "left").withColumn("run_start", F.coalesce("_in", "_carried"))
+    return tagged.groupBy(*key, "run_start").agg(*aggregates)
+
+
 def fault_episodes(valid: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Maximal runs of consecutive faulty readings per meter.
 
     Rows equal in meter, seq and timestamp count once with their largest
-    code; NULL codes count as 0. The run in progress crosses bucket edges
-    through the per-bucket summary, and the episode aggregate is partial
-    before its shuffle, so neither a hot meter nor a long episode lands
-    whole in one task.
+    code; NULL codes count as 0.
     """
     rows = (
         valid.filter(F.col("timestamp").isNotNull())
         .groupBy("meter_id", "seq", "timestamp")
         .agg(F.coalesce(F.max("fault_num"), F.lit(0)).alias("code"))
     )
-    order = ["timestamp", "seq"]
-    prev = with_previous(rows, ["meter_id"], ["code"], order=order, target_rows=target_rows, keep_bucket=True)
-    faulty = F.col("code") >= F.lit(1)
-    start = faulty & ~F.coalesce(F.col("prev_code") >= F.lit(1), F.lit(False))
-    b = prev.withColumn("_start", F.when(start, F.struct("timestamp", "seq")))
-    inner = Window.partitionBy("meter_id", BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summary = b.groupBy("meter_id", BUCKET).agg(F.max("_start").alias("_last_start"))
-    before = Window.partitionBy("meter_id").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select("meter_id", BUCKET, F.last("_last_start", ignorenulls=True).over(before).alias("_carried"))
-    run = b.filter(faulty).withColumn("_in", F.last("_start", ignorenulls=True).over(inner))
-    tagged = run.join(carried, ["meter_id", BUCKET], "left").withColumn("_ep", F.coalesce("_in", "_carried"))
-    return tagged.groupBy("meter_id", F.col("_ep.seq").alias("start_seq"), F.col("_ep.timestamp").alias("_t0")).agg(
-        F.max("timestamp").alias("_t1"), F.count(F.lit(1)).alias("readings"), F.max("code").cast("int").alias("worst_fault")
-    ).select(
+    runs = flag_runs(
+        rows,
+        F.col("code") >= F.lit(1),
+        [F.max("timestamp").alias("_t1"), F.count(F.lit(1)).alias("readings"), F.max("code").cast("int").alias("worst_fault")],
+        target_rows=target_rows,
+    )
+    return runs.select(
         "meter_id",
-        "start_seq",
-        F.timestamp_seconds("_t0").alias("start_time"),
+        F.col("run_start.seq").alias("start_seq"),
+        F.timestamp_seconds("run_start.timestamp").alias("start_time"),
         F.timestamp_seconds("_t1").alias("end_time"),
         "readings",
         "worst_fault",
     )
 
 
+def voltage_sag_events(
+    valid: DataFrame,
+    sag_pct: float = -5.0,
+    min_readings: int = 3,
+    nominal: float = 230.0,
+    target_rows: int = DEFAULT_TARGET_ROWS,
+) -> DataFrame:
+    """Sustained voltage sags: runs of at least ``min_readings`` consecutive
+    valid readings whose fluctuation is below ``sag_pct``.
+
+    Returns meter, start and end time, readings, lowest voltage and deepest
+    fluctuation of each event.
+    """
+    rows = valid.filter(F.col("timestamp").isNotNull()).withColumn("_fl", fluctuation_expr(nominal))
+    runs = flag_runs(
+        rows,
+        F.col("_fl") < F.lit(sag_pct),
+        [
+            F.max("timestamp").alias("_t1"),
+            F.count(F.lit(1)).alias("readings"),
+            F.min("voltage_v").alias("min_voltage_v"),
+            F.min("_fl").alias("deepest_fluct_pct"),
+        ],
+        order=("timestamp", "seq", "received_at"),
+        target_rows=target_rows,
+    )
+    return runs.filter(F.col("readings") >= F.lit(min_readings)).select(
+        "meter_id",
+        F.col("run_start.seq").alias("start_seq"),
+        F.timestamp_seconds("run_start.timestamp").alias("start_time"),
+        F.timestamp_seconds("_t1").alias("end_time"),
+        "readings",
+        "min_voltage_v",
+        "deepest_fluct_pct",
+    )
+
+
 # Smoothing with feedback ---------------------------------------------------
 
 @dataclass(frozen=True)

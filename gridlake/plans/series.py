@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.operators import layers, sequential
-from gridlake.sources.tables import read_readings
+from gridlake.operators import layers, sequential, summaries
+from gridlake.sources.tables import read_meters, read_readings
 
 _ID = ["meter_id", "seq", "timestamp", "received_at"]
 
@@ -47,3 +47,11 @@ def dynamic_price(spark: SparkSession, root: str) -> DataFrame:
 def meter_energy_daily(spark: SparkSession, root: str, max_gap_seconds: int = 900) -> DataFrame:
     """Per meter and day: energy in kWh from valid power samples held until the next reading."""
     return sequential.meter_energy_daily(layers.valid_readings(read_readings(spark, root)), max_gap_seconds)
+
+
+def voltage_sag_events(spark: SparkSession, root: str) -> DataFrame:
+    """Sustained voltage sags per meter, with the meter's zone."""
+    v = layers.valid_readings(read_readings(spark, root))
+    events = sequential.voltage_sag_events(v)
+    zones = summaries.registry_zones(read_meters(spark, root))
+    return events.join(zones, "meter_id", "left")

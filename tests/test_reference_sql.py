@@ -17,6 +17,8 @@ TIE_FREE_COLUMNS = {
     "classify_faults": ["meter_id", "seq", "timestamp", "received_at"],
     "power_spike": ["meter_id", "seq", "timestamp", "received_at"],
     "meter_energy_daily": ["meter_id", "day", "readings"],
+    # Ties can move a run's boundary, so even the rows are open on tied data.
+    "voltage_sag_events": [],
 }
 
 
@@ -25,6 +27,8 @@ def test_job_matches_reference_sql(spark, odd, name):
     got = JOBS[name](spark, odd).toPandas()
     exp = duck(odd, sql.load(name))
     cols = TIE_FREE_COLUMNS.get(name)
+    if cols == []:
+        pytest.skip("compared on untied tables below")
     if cols:
         got, exp = got[cols], exp[cols]
     problem = same_rows(got, exp)
