@@ -38,7 +38,7 @@ def bronze_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the topic into the silver table."""
-    return _run_one(spark, root, "silver_validated_data", "silver_stream").drop("processed_timestamp")
+    return _run_one(spark, root, "silver_validated_data", "silver_stream")
 
 
 def gold_fact_stream(spark: SparkSession, root: str) -> DataFrame:

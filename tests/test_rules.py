@@ -12,6 +12,7 @@ from gridlake.operators import gold, layers, sequential
 
 
 def test_quality_flag_bounds(spark):
+    # Made-up readings on and just past each bound.
     rows = [
         (0.0, 100.0, 0.0, "OK"),
         (500.0, 300.0, 1000.0, "OK"),
@@ -81,6 +82,7 @@ def test_clear_sky_examples(spark):
 
 
 def test_decoding_cases(spark):
+    # Made-up message bodies covering each decoding rule, including broken ones.
     bodies = [
         '{"timestamp": 1700000000.75}',
         '{"power_kw": "1.5"}',

@@ -96,6 +96,7 @@ def test_streamed_price_history_equals_batch(spark, sf01, topic_folder):
 def test_late_data_modes(spark):
     """Merge mode counts every late reading; the watermark mode drops a closed minute's."""
     base = 1_740_787_200  # a minute boundary
+    # Made-up micro-batches: seconds after the boundary, with late arrivals.
     batches = [[0, 50], [55], [10], [130], [131], [20]]
     folder = tempfile.mkdtemp(prefix="late-")
     for i, secs in enumerate(batches):
