@@ -29,9 +29,16 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return os.path.join(root, f"{BATCH_COL}={int(batch_id)}")
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one batch of a keyed table, replacing an earlier write of it."""
-    df.write.mode("overwrite").parquet(_batch_dir(root, batch_id))
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write one batch of a keyed table, replacing an earlier write of it.
+
+    With ``partition_by`` the rows are clustered by those columns first, so
+    each partition folder gets one file per batch instead of one per task.
+    """
+    w = (df.repartition(*partition_by) if partition_by else df).write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(_batch_dir(root, batch_id))
 
 
 SNAPSHOTS = "_snapshots"
@@ -74,9 +81,12 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
     return rows.filter(F.col(BATCH_COL) > F.lit(upto)).unionByName(snap.select(rows.columns))
 
 
-def compact(spark: SparkSession, root: str, current: DataFrame, upto: int) -> None:
+def compact(spark: SparkSession, root: str, current: DataFrame, upto: int, partition_by: Sequence[str] = ()) -> None:
     """Write ``current`` (the table's state through batch ``upto``) as a snapshot."""
-    current.write.mode("overwrite").parquet(os.path.join(root, SNAPSHOTS, f"upto={int(upto)}"))
+    w = (current.repartition(*partition_by) if partition_by else current).write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(os.path.join(root, SNAPSHOTS, f"upto={int(upto)}"))
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: str = BATCH_COL) -> DataFrame:

@@ -25,7 +25,7 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -169,14 +169,18 @@ def wait_all(queries: dict) -> None:
 
 # Price history on the stream -----------------------------------------------
 
+_WHOLE = "1900-01-01 00:00:00"
+
+
 def price_history_sink(spark: SparkSession, target: str, compact_every: int = 20):
     """``foreachBatch`` function keeping per-meter price versions correct.
 
-    Each micro-batch writes its candidates for the last price of every
-    (meter, minute) to the minute table (a max-merge, so late messages can
-    only replace a minute's price with a later reading's), then rebuilds the
-    whole version list of every meter it touched and writes it as that
-    meter's newest versions; older version lists of the meter stop counting.
+    Each micro-batch max-merges its candidates for the last price of every
+    (meter, minute) into the minute table, which is partitioned by day. A
+    late price can only change the versions from the one before the version
+    holding the meter's earliest changed minute, so only that tail is
+    rebuilt and written with its start as ``replace_from``. Readers drop a
+    meter's older versions at or after the newest ``replace_from``.
     """
     minutes_root = os.path.join(target, "minute_prices")
     versions_root = os.path.join(target, "versions")
@@ -188,26 +192,57 @@ def price_history_sink(spark: SparkSession, target: str, compact_every: int = 20
         cand = priced.groupBy("meter_id", F.date_trunc("minute", "event_time").alias("minute")).agg(
             F.max(F.struct("timestamp", "seq", "electricity_price_gbp_per_kwh")).alias("last")
         )
-        sinks.write_batch(cand, minutes_root, batch_id)
-        all_minutes = sinks.read_batches(spark, minutes_root)
-        touched = all_minutes.filter(F.col(sinks.BATCH_COL) == F.lit(batch_id)).select("meter_id").distinct()
+        sinks.write_batch(cand.withColumn("day", F.to_date("minute")), minutes_root, batch_id, ["day"])
+        touched = (
+            sinks.read_batches(spark, minutes_root)
+            .filter(F.col(sinks.BATCH_COL) == F.lit(batch_id))
+            .groupBy("meter_id")
+            .agg(F.min("minute").alias("m0"))
+        )
+        current = read_price_history(spark, target)
+        if current is None:
+            starts = touched.select("meter_id", F.lit(_WHOLE).cast("timestamp").alias("replace_from"))
+        else:
+            cv = current.join(touched, "meter_id")
+            s_tab = cv.filter(F.col("effective_date") <= F.col("m0")).groupBy("meter_id").agg(F.max("effective_date").alias("s"))
+            p_tab = cv.join(s_tab, "meter_id").filter(F.col("effective_date") < F.col("s")).groupBy("meter_id").agg(
+                F.max("effective_date").alias("p")
+            )
+            starts = touched.join(s_tab, "meter_id", "left").join(p_tab, "meter_id", "left").select(
+                "meter_id", F.coalesce("p", "s", F.lit(_WHOLE).cast("timestamp")).alias("replace_from")
+            )
+        first_day = starts.agg(F.min(F.to_date("replace_from"))).first()[0]
+        minutes = sinks.read_batches(spark, minutes_root)
+        if first_day is not None:
+            minutes = minutes.filter(F.col("day") >= F.lit(first_day))
         merged = (
-            all_minutes.join(touched, "meter_id", "left_semi")
-            .groupBy("meter_id", "minute")
+            minutes.join(starts, "meter_id")
+            .filter(F.col("minute") >= F.col("replace_from"))
+            .groupBy("meter_id", "minute", "replace_from")
             .agg(F.max("last").alias("last"))
-            .select("meter_id", "minute", F.col("last.electricity_price_gbp_per_kwh").alias("price_value"))
+            .select("meter_id", "minute", "replace_from", F.col("last.electricity_price_gbp_per_kwh").alias("price_value"))
         )
-        sinks.write_batch(history.versions(merged, ["meter_id"], "minute", "price_value"), versions_root, batch_id)
+        tail = history.versions(merged, ["meter_id"], "minute", "price_value").join(starts, "meter_id")
+        sinks.write_batch(tail, versions_root, batch_id)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            minutes = sinks.read_batches(spark, minutes_root).groupBy("meter_id", "minute").agg(F.max("last").alias("last"))
-            sinks.compact(spark, minutes_root, minutes, batch_id)
-            sinks.compact(spark, versions_root, sinks.read_group_replaced(spark, versions_root, ["meter_id"]), batch_id)
+            state = sinks.read_batches(spark, minutes_root).groupBy("meter_id", "minute", "day").agg(F.max("last").alias("last"))
+            sinks.compact(spark, minutes_root, state, batch_id, ["day"])
+            alive = read_price_history(spark, target).withColumn("replace_from", F.lit(_WHOLE).cast("timestamp"))
+            sinks.compact(spark, versions_root, alive, batch_id)
 
     return handle
 
 
 def read_price_history(spark: SparkSession, target: str) -> DataFrame | None:
-    return sinks.read_group_replaced(spark, os.path.join(target, "versions"), ["meter_id"])
+    """Alive price versions: each meter's versions not replaced by a later batch."""
+    rows = sinks.read_batches(spark, os.path.join(target, "versions"))
+    if rows is None:
+        return None
+    marks = rows.select("meter_id", sinks.BATCH_COL, "replace_from").distinct()
+    later = Window.partitionBy("meter_id").orderBy(F.col(sinks.BATCH_COL).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    cuts = marks.withColumn("_cut", F.min("replace_from").over(later)).drop("replace_from")
+    alive = rows.join(cuts, ["meter_id", sinks.BATCH_COL]).filter(F.col("_cut").isNull() | (F.col("effective_date") < F.col("_cut")))
+    return alive.select("meter_id", "price_value", "effective_date", "expiry_date", "is_current")
 
 
 # Per-meter state across micro-batches --------------------------------------

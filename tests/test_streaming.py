@@ -90,6 +90,7 @@ def test_streamed_price_history_equals_batch(spark, sf01, topic_folder):
     exp = exp.sort_values(key).reset_index(drop=True)[got.columns]
     assert len(got) == len(exp)
     assert (got["price_value"].to_numpy() == exp["price_value"].to_numpy()).all()
+    assert got["expiry_date"].fillna(pd.Timestamp(0)).equals(exp["expiry_date"].fillna(pd.Timestamp(0)))
     assert got.groupby("meter_id")["is_current"].sum().eq(1).all()
 
 
