@@ -94,13 +94,20 @@ def with_previous(
 ) -> DataFrame:
     """Add ``prev_<c>``: column ``c`` of the series' previous row (NULL for its first).
 
-    Rows need a non-NULL first order column (the bucket's time).
+    Rows need a non-NULL first order column (the bucket's time). With
+    ``keep_bucket`` the bucket and the series' split flag stay on the rows.
     """
     single = not list(key)
     df, key = _keyed(df, key)
-    b = series_buckets(df, key, order[0], target_rows)
+    b = series_buckets(df, key, order[0], target_rows, keep_split=True)
     inner = Window.partitionBy(*key, BUCKET).orderBy(*order)
-    last = b.groupBy(*key, BUCKET).agg(F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols])).alias("_last"))
+    # Only series split into several buckets carry values across an edge, so
+    # the summary holds one row per bucket of those series alone.
+    last = (
+        b.filter(F.col(SPLIT))
+        .groupBy(*key, BUCKET)
+        .agg(F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols])).alias("_last"))
+    )
     carry = _carry_previous(last, key, "_carry")
     lagged = b.withColumn("_pos", F.row_number().over(inner)).withColumns(
         {f"_lag_{c}": F.lag(c).over(inner) for c in cols}
@@ -112,7 +119,7 @@ def with_previous(
     }
     res = joined.withColumns(prev).drop("_pos", "_carry", *[f"_lag_{c}" for c in cols])
     if not keep_bucket:
-        res = res.drop(BUCKET)
+        res = res.drop(BUCKET, SPLIT)
     return res.drop(_SINGLE) if single else res
 
 
@@ -246,7 +253,8 @@ def flag_runs(
     start = (F.col("_f") == 1) & ~F.coalesce(F.col("prev__f") == 1, F.lit(False))
     b = prev.withColumn("_start", F.when(start, F.struct(*order)))
     inner = Window.partitionBy(*key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summary = b.groupBy(*key, BUCKET).agg(F.max("_start").alias("_last_start"))
+    # A run can only continue from an earlier bucket in a series with several.
+    summary = b.filter(F.col(SPLIT)).groupBy(*key, BUCKET).agg(F.max("_start").alias("_last_start"))
     before = Window.partitionBy(*key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(*key, BUCKET, F.last("_last_start", ignorenulls=True).over(before).alias("_carried"))
     run = b.filter(F.col("_f") == 1).withColumn("_in", F.last("_start", ignorenulls=True).over(inner))
