@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.functions.rules import DEFAULT_LIMITS, FLAG_OK, RangeLimits, event_time, is_valid, quality_flag, quality_score
-from gridlake.schema import COLUMN_TO_WIRE, READING_FIELDS, WIRE_TO_COLUMN
+from gridlake.schema import READING_FIELDS, WIRE_TO_COLUMN
 
 # Fields of the bronze record, in order, with the landed column each comes from.
 BRONZE_FIELDS = [
@@ -126,7 +126,3 @@ def encode_messages(r: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """
     fields = [(n, WIRE_TO_COLUMN.get(n, n)) for n, _ in READING_FIELDS] + [("meter_id", "meter_id"), ("seq", "seq")]
     return r.select(*extra, _json(fields).alias("value"))
-
-
-def landed_to_wire(name: str) -> str:
-    return COLUMN_TO_WIRE.get(name, name)

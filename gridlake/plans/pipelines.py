@@ -12,7 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.functions.rules import event_time
 from gridlake.operators import gold, incremental, layers, summaries
 from gridlake.session import work_dir
 from gridlake.sources.sinks import read_layer
