@@ -60,6 +60,10 @@ def test_medallion_stop_and_restart_equals_batch(spark, sf01, topic_folder):
     # A rerun on the same checkpoints adds nothing.
     jobs.wait_all(jobs.run_medallion(spark, source + "/*", target, ckpt))
     assert _counts(spark, target) == _batch_counts(spark, sf01)
+    # Message ids stay unique across the stop and restart.
+    for layer in ("bronze_raw_data", "silver_validated_data"):
+        t = jobs.read_medallion_table(spark, target, layer)
+        assert t.select("id").distinct().count() == t.count()
 
 
 def test_streamed_fact_equals_batch_fact(spark, sf01, topic_folder):
