@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gridlake.operators import gold, incremental, layers, summaries
 from gridlake.session import work_dir
+from gridlake.sources import sinks
 from gridlake.sources.sinks import read_layer
 from gridlake.sources.tables import read_meters, read_readings
 
@@ -21,20 +22,27 @@ from gridlake.sources.tables import read_meters, read_readings
 def write_gold_star(r: DataFrame, target: str) -> dict[str, str]:
     """Write the fact, time and observed-price tables under ``target``.
 
-    Each table is replaced whole, so a rerun on the same input leaves the
-    same rows. The time dimension shares the fact's grain and is derived from
-    the written fact instead of a second pass over the readings.
+    Each run writes a new version of each table and readers see the newest,
+    so a rerun on the same input replaces the rows readers see without
+    deleting what an earlier run wrote. The time dimension shares the fact's
+    grain and is derived from the written fact instead of a second pass over
+    the readings.
     """
+    spark = r.sparkSession
     paths = {name: os.path.join(target, name) for name in ("fact_grid_metrics", "dim_time", "dim_price")}
-    gold.fact_grid_metrics(r).write.mode("overwrite").parquet(paths["fact_grid_metrics"])
-    fact = read_layer(r.sparkSession, paths["fact_grid_metrics"])
-    gold.dim_time_from_facts(fact).write.mode("overwrite").parquet(paths["dim_time"])
-    gold.dim_price_observed(r).write.mode("overwrite").parquet(paths["dim_price"])
+    sinks.write_version(gold.fact_grid_metrics(r), paths["fact_grid_metrics"])
+    fact = sinks.read_latest_version(spark, paths["fact_grid_metrics"])
+    sinks.write_version(gold.dim_time_from_facts(fact), paths["dim_time"])
+    sinks.write_version(gold.dim_price_observed(r), paths["dim_price"])
     return paths
 
 
 def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    parts = [read_layer(spark, p).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("layer"), "row_count") for n, p in paths.items()]
+    """Rows of the newest version of each named table."""
+    parts = [
+        sinks.read_latest_version(spark, p).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("layer"), "row_count")
+        for n, p in paths.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -52,16 +60,16 @@ def silver_rejects_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write valid rows to silver and failing rows, with the reason, to a quarantine table."""
     target = work_dir(spark, "silver_quarantine")
     r = read_readings(spark, root)
-    layers.silver_readings(r).write.mode("overwrite").parquet(os.path.join(target, "silver_validated_data"))
+    layers.silver_readings(r).write.mode("errorifexists").parquet(os.path.join(target, "silver_validated_data"))
     quarantine = os.path.join(target, "silver_quarantine")
-    layers.rejected_readings(r).write.mode("overwrite").parquet(quarantine)
+    layers.rejected_readings(r).write.mode("errorifexists").parquet(quarantine)
     return read_layer(spark, quarantine)
 
 
 def orphan_readings(spark: SparkSession, root: str) -> DataFrame:
     """Set aside readings of unregistered meters and summarise them per meter."""
     target = os.path.join(work_dir(spark, "orphans"), "orphan_readings")
-    summaries.orphan_readings(read_readings(spark, root), read_meters(spark, root)).write.mode("overwrite").parquet(target)
+    summaries.orphan_readings(read_readings(spark, root), read_meters(spark, root)).write.mode("errorifexists").parquet(target)
     return summaries.orphan_summary(read_layer(spark, target))
 
 
@@ -75,8 +83,9 @@ def replay_readings_to_topic(spark: SparkSession, root: str, target: str | None
     if format == "kafka":
         messages.write.format("kafka").options(**options).save()
         return messages
+    # A folder given by the caller must not exist yet: nothing there is replaced.
     target = target or os.path.join(work_dir(spark, "replay"), "messages")
-    messages.write.mode("overwrite").format(format).options(**options).save(target)
+    messages.write.mode("errorifexists").format(format).options(**options).save(target)
     return read_layer(spark, target, format)
 
 

@@ -172,6 +172,41 @@ def upsert_stream(
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    if "://" not in path:
+        if not os.path.isdir(path):
+            return []
+        return sorted(
+            int(n.split("=", 1)[1])
+            for n in os.listdir(path)
+            if n.startswith("version=") and os.path.exists(os.path.join(path, n, "_SUCCESS"))
+        )
+    try:
+        return sorted(r[0] for r in spark.read.parquet(path).select("version").distinct().collect())
+    except Exception:
+        return []
+
+
+def write_version(df: DataFrame, path: str) -> int:
+    """Write ``df`` as the next version of the table at ``path``; returns its number.
+
+    Earlier versions stay in place, so a rerun never deletes what an earlier
+    run wrote; readers of :func:`read_latest_version` see only the newest.
+    """
+    done = _versions(df.sparkSession, path)
+    version = (done[-1] + 1) if done else 0
+    df.write.mode("errorifexists").parquet(os.path.join(path, f"version={version}"))
+    return version
+
+
+def read_latest_version(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table written by :func:`write_version`."""
+    done = _versions(spark, path)
+    if not done:
+        raise FileNotFoundError(f"no complete version under {path}")
+    return spark.read.parquet(os.path.join(path, f"version={done[-1]}"))
+
+
 def read_layer(spark: SparkSession, path: str, format: str = "parquet", **options: str) -> DataFrame:
     """Scan a stored layer (Parquet folder, catalog table or JDBC) for queries."""
     if format == "table":
