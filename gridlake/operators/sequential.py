@@ -48,21 +48,23 @@ def series_buckets(
 ) -> DataFrame:
     """Add ``_bucket``: a per-series time bucket holding about ``target_rows`` rows.
 
-    Needs non-NULL ``ts`` (epoch seconds) and a non-empty ``key``. The
-    statistics table has one row per series and joins back with no hint, so
-    the planner picks broadcast or sort-merge from its measured size.
+    Needs non-NULL ``ts`` (epoch seconds) and a non-empty ``key``. Only series
+    with more than ``target_rows`` rows are split; at most ``rows /
+    target_rows`` series qualify, so their statistics table stays small and
+    the join picks broadcast from its measured size. Every other series keeps
+    one bucket (0) and is not shuffled for this join.
     """
     key = list(key)
     stats = df.groupBy(*key).agg(
         F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_t0"), F.max(ts).alias("_t1")
     )
     span = F.col("_t1") - F.col("_t0") + F.lit(1)
-    width = F.when(F.col("_n") <= F.lit(target_rows), span + F.lit(1)).otherwise(
-        F.greatest(F.lit(1).cast("bigint"), F.floor(span * F.lit(float(target_rows)) / F.col("_n")).cast("bigint"))
-    )
-    stats = stats.select(*key, "_t0", width.alias("_width"), (F.col("_n") > F.lit(target_rows)).alias(SPLIT))
-    bucket = F.floor((F.col(ts) - F.col("_t0")) / F.col("_width")).cast("bigint")
-    out = df.join(stats, key, "inner").withColumn(BUCKET, bucket).drop("_t0", "_width")
+    width = F.greatest(F.lit(1).cast("bigint"), F.floor(span * F.lit(float(target_rows)) / F.col("_n")).cast("bigint"))
+    hot = stats.filter(F.col("_n") > F.lit(target_rows)).select(*key, "_t0", width.alias("_width"))
+    joined = df.join(hot, key, "left")
+    split = F.col("_width").isNotNull()
+    bucket = F.when(split, F.floor((F.col(ts) - F.col("_t0")) / F.col("_width"))).otherwise(F.lit(0)).cast("bigint")
+    out = joined.withColumns({BUCKET: bucket, SPLIT: split}).drop("_t0", "_width")
     return out if keep_split else out.drop(SPLIT)
 
 
