@@ -238,13 +238,15 @@ def replace_fact_days(fact: DataFrame, path: str) -> None:
 
 # Watermark audit -----------------------------------------------------------
 
-def late_rows_by_watermark(r: DataFrame, delay_seconds: int = 5, width: str = "1 minute", bucket_seconds: int = 60) -> DataFrame:
+def late_rows_by_watermark(r: DataFrame, delay_seconds: int = 5, width: str = "1 minute", bucket_seconds: int = 10) -> DataFrame:
     """Mark rows that arrive after the watermark has closed their window.
 
     A row's watermark is the greatest reading time among rows received
     strictly before it, minus the delay. The running maximum over arrival
     order is split by arrival bucket: a prefix maximum over the small table
-    of per-bucket maxima, plus a running maximum inside each bucket.
+    of per-bucket maxima (one row per ``bucket_seconds`` of arrival), plus a
+    running maximum inside each bucket, so no sort spans more than one
+    bucket's rows.
     """
     timed = r.filter(F.col("timestamp").isNotNull()).select(
         "meter_id",
