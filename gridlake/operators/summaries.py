@@ -4,14 +4,16 @@ Readings join the registry on ``meter_id`` with no join hint: Spark
 broadcasts the registry only while its measured size stays under
 ``spark.sql.autoBroadcastJoinThreshold`` and otherwise sort-merge joins,
 with adaptive execution splitting the skewed partition of a meter that sends
-a large share of the readings. Aggregates are partial before the shuffle.
+a large share of the readings. Zone rollups pre-aggregate per meter and
+period first, so the join sees one row per meter-period, not per reading.
+Aggregates are partial before the shuffle.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.rules import (
@@ -24,7 +26,6 @@ from gridlake.functions.rules import (
     time_id,
     zone_code,
 )
-from gridlake.operators.gold import fact_aggregates
 
 
 def registry_zones(meters: DataFrame) -> DataFrame:
@@ -37,13 +38,63 @@ def with_zone(r: DataFrame, meters: DataFrame) -> DataFrame:
     return r.join(registry_zones(meters), "meter_id", "inner")
 
 
+def _meter_period_partials(r: DataFrame, period: Column) -> DataFrame:
+    """Mergeable fact state per (meter, period), computed before any join.
+
+    Readings collapse to one row per meter and period, so the registry join
+    and the zone aggregate see meter-periods, not readings.
+    """
+    return r.groupBy("meter_id", period.alias("_p")).agg(
+        F.sum("power_kw").alias("_ps"),
+        F.count("power_kw").alias("_pn"),
+        F.max("fault_num").alias("_fmax"),
+        F.sum("solar_kw").alias("_ss"),
+        F.count("solar_kw").alias("_sn"),
+        F.sum("temperature_c").alias("_ts"),
+        F.count("temperature_c").alias("_tn"),
+        F.count(F.lit(1)).alias("_n"),
+    )
+
+
+def _zone_facts(partials: DataFrame) -> DataFrame:
+    agg = partials.groupBy("grid_zone", "_p").agg(
+        F.sum("_ps").alias("_ps"),
+        F.sum("_pn").alias("_pn"),
+        F.max("_fmax").alias("max_fault_num"),
+        F.sum("_ss").alias("_ss"),
+        F.sum("_sn").alias("_sn"),
+        F.sum("_ts").alias("_ts"),
+        F.sum("_tn").alias("_tn"),
+        F.sum("_n").alias("event_count"),
+    )
+    return agg.select(
+        "grid_zone",
+        "_p",
+        F.when(F.col("_pn") > 0, F.col("_ps") / F.col("_pn")).alias("avg_power_kw"),
+        "max_fault_num",
+        F.when(F.col("_sn") > 0, F.col("_ss")).alias("total_solar_generated"),
+        F.when(F.col("_tn") > 0, F.col("_ts") / F.col("_tn")).alias("avg_temperature_c"),
+        F.col("event_count").cast("bigint").alias("event_count"),
+    )
+
+
+def zone_minute_facts(r: DataFrame, meters: DataFrame) -> DataFrame:
+    """Per zone and minute start (``minute_start``): the fact measures.
+
+    Readings are pre-aggregated per meter and minute before the registry join.
+    """
+    timed = r.filter(F.col("timestamp").isNotNull())
+    partials = _meter_period_partials(timed, F.date_trunc("minute", event_time("timestamp")))
+    zoned = partials.join(registry_zones(meters), "meter_id", "inner")
+    return _zone_facts(zoned).withColumnRenamed("_p", "minute_start")
+
+
 def zone_minute_metrics(r: DataFrame, meters: DataFrame) -> DataFrame:
     """Per zone and minute: the fact measures over all readings of the zone."""
-    z = with_zone(r, meters).withColumn("_m", F.date_trunc("minute", event_time("timestamp")))
-    agg = z.filter(F.col("_m").isNotNull()).groupBy("grid_zone", "_m").agg(*fact_aggregates())
-    return agg.select(
+    f = zone_minute_facts(r, meters)
+    return f.select(
         "grid_zone",
-        time_id("_m").alias("time_id"),
+        time_id("minute_start").alias("time_id"),
         "avg_power_kw",
         "max_fault_num",
         "total_solar_generated",
@@ -115,13 +166,21 @@ def meter_quality_daily(r: DataFrame) -> DataFrame:
     return agg.withColumn("reject_pct", F.lit(100.0) * rejected / F.col("total"))
 
 
-def zone_daily_energy_balance(valid_zoned: DataFrame) -> DataFrame:
-    """Per zone and UTC day: summed grid import and export samples, and net import."""
+def zone_daily_energy_balance(valid: DataFrame, meters: DataFrame) -> DataFrame:
+    """Per zone and UTC day: summed grid import and export samples, and net import.
+
+    Valid readings are summed per meter and day before the registry join.
+    """
     t = event_time("timestamp")
+    per_meter = (
+        valid.filter(F.col("timestamp").isNotNull())
+        .groupBy("meter_id", F.to_date(t).alias("day"))
+        .agg(F.sum("grid_in_kw").alias("_in"), F.sum("grid_out_kw").alias("_out"))
+    )
     agg = (
-        valid_zoned.filter(F.col("timestamp").isNotNull())
-        .groupBy("grid_zone", F.to_date(t).alias("day"))
-        .agg(F.sum("grid_in_kw").alias("total_import_kw"), F.sum("grid_out_kw").alias("total_export_kw"))
+        per_meter.join(registry_zones(meters), "meter_id", "inner")
+        .groupBy("grid_zone", "day")
+        .agg(F.sum("_in").alias("total_import_kw"), F.sum("_out").alias("total_export_kw"))
     )
     return agg.withColumn("net_import_kw", F.col("total_import_kw") - F.col("total_export_kw"))
 
@@ -155,13 +214,18 @@ def top_fault_meters(valid: DataFrame, n: int = 10, min_code: int = 2) -> DataFr
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "meter_id", "fault_readings")
 
 
-def approx_active_meters(valid_zoned: DataFrame, width: str = "1 hour", rsd: float = 0.01) -> DataFrame:
-    """Per zone and window: HyperLogLog++ estimate of distinct sending meters."""
+def approx_active_meters(valid: DataFrame, meters: DataFrame, width: str = "1 hour", rsd: float = 0.01) -> DataFrame:
+    """Per zone and window: HyperLogLog++ estimate of distinct sending meters.
+
+    Readings first collapse to distinct (meter, window) pairs, so the registry
+    join sees one row per meter and hour.
+    """
     t = event_time("timestamp")
-    agg = valid_zoned.groupBy("grid_zone", F.window(t, width).alias("_w")).agg(
+    pairs = valid.filter(F.col("timestamp").isNotNull()).select("meter_id", F.window(t, width).start.alias("window_start")).distinct()
+    agg = pairs.join(registry_zones(meters), "meter_id", "inner").groupBy("grid_zone", "window_start").agg(
         F.approx_count_distinct("meter_id", rsd).alias("active_meters")
     )
-    return agg.select("grid_zone", F.col("_w.start").alias("window_start"), "active_meters")
+    return agg
 
 
 def approx_power_percentiles(valid_zoned: DataFrame, accuracy: int = 10000) -> DataFrame:

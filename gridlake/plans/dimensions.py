@@ -44,10 +44,7 @@ def readings_with_location(spark: SparkSession, root: str) -> DataFrame:
 def fact_with_location(spark: SparkSession, root: str) -> DataFrame:
     """Zone minute facts with the location name valid at the minute start."""
     r = read_readings(spark, root).filter(F.col("timestamp").isNotNull())
-    z = summaries.with_zone(r, read_meters(spark, root))
-    facts = z.groupBy("grid_zone", F.date_trunc("minute", event_time("timestamp")).alias("minute_start")).agg(
-        F.avg("power_kw").alias("avg_power_kw"), F.count(F.lit(1)).alias("event_count")
-    )
+    facts = summaries.zone_minute_facts(r, read_meters(spark, root))
     locs = history.location_history(read_zone_changes(spark, root))
     j = history.interval_join(facts, locs, ["grid_zone"], "minute_start", ["location_name"], bounds=history.reading_bounds(r))
     return j.select("grid_zone", time_id("minute_start").alias("time_id"), "avg_power_kw", "event_count", "location_name")

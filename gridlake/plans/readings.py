@@ -229,7 +229,7 @@ def meter_quality_daily(spark: SparkSession, root: str) -> DataFrame:
 def zone_daily_energy_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per zone and day: summed import and export samples of valid readings."""
     v = layers.valid_readings(read_readings(spark, root))
-    return summaries.zone_daily_energy_balance(summaries.with_zone(v, read_meters(spark, root)))
+    return summaries.zone_daily_energy_balance(v, read_meters(spark, root))
 
 
 def solar_yield_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -246,7 +246,7 @@ def top_fault_meters(spark: SparkSession, root: str) -> DataFrame:
 def approx_active_meters(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct sending meters per zone and hour."""
     v = layers.valid_readings(read_readings(spark, root)).filter(F.col("timestamp").isNotNull())
-    return summaries.approx_active_meters(summaries.with_zone(v, read_meters(spark, root)))
+    return summaries.approx_active_meters(v, read_meters(spark, root))
 
 
 def approx_power_percentiles(spark: SparkSession, root: str) -> DataFrame:
