@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.measures import fluctuation_expr
 from gridlake.functions.rules import event_time
 from gridlake.operators.sequential import spike_expr, with_previous
+from gridlake.operators.summaries import registry_zones
 
 
 def hourly_demand(valid_zoned: DataFrame) -> DataFrame:
@@ -28,15 +29,32 @@ def hourly_demand(valid_zoned: DataFrame) -> DataFrame:
     )
 
 
-def fit_demand_profile(valid_zoned: DataFrame, train_end: str, shrink: float = 20.0) -> DataFrame:
+def zone_hourly_sums(valid: DataFrame, meters: DataFrame) -> DataFrame:
+    """Per zone and UTC hour: summed demand ``s`` and readings ``n`` of valid readings.
+
+    Readings are summed per meter and hour before the registry join, so the
+    join sees one row per meter-hour.
+    """
+    t = event_time("timestamp")
+    per_meter = (
+        valid.filter(F.col("timestamp").isNotNull())
+        .groupBy("meter_id", F.date_trunc("hour", t).alias("hour_start"))
+        .agg(F.sum("power_kw").alias("s"), F.count(F.lit(1)).alias("n"))
+    )
+    zoned = per_meter.join(registry_zones(meters), "meter_id", "inner")
+    return zoned.groupBy("grid_zone", "hour_start").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+
+
+def fit_demand_profile(hourly: DataFrame, train_end: str, shrink: float = 20.0) -> DataFrame:
     """Per zone and hour of day: mean training demand, shrunk toward the zone mean.
 
-    The shrinkage weighs an hour-of-day cell by its reading count ``n`` as
+    ``hourly`` holds zone-hour sums (:func:`zone_hourly_sums`); training uses
+    hours starting before ``train_end``, which should fall on an hour. The
+    shrinkage weighs an hour-of-day cell by its reading count ``n`` as
     ``n / (n + shrink)``, so sparse cells lean on the zone's overall level.
     """
-    t = event_time("timestamp")
-    train = valid_zoned.filter(F.col("timestamp").isNotNull() & (t < F.lit(train_end).cast("timestamp")))
-    cells = train.groupBy("grid_zone", F.hour(t).alias("hod")).agg(F.sum("power_kw").alias("s"), F.count(F.lit(1)).alias("n"))
+    train = hourly.filter(F.col("hour_start") < F.lit(train_end).cast("timestamp"))
+    cells = train.groupBy("grid_zone", F.hour("hour_start").alias("hod")).agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
     zone = cells.groupBy("grid_zone").agg((F.sum("s") / F.sum("n")).alias("zone_mean"))
     j = cells.join(zone, "grid_zone")
     wgt = F.col("n") / (F.col("n") + F.lit(shrink))

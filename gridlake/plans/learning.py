@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.rules import event_time
-from gridlake.operators import layers, models, summaries
+from gridlake.operators import layers, models
 from gridlake.sources.tables import read_meters, read_readings
 
 
@@ -18,8 +18,7 @@ def demand_forecast(
 ) -> DataFrame:
     """Forecast each zone's mean hourly demand for the week after ``train_end``."""
     v = layers.valid_readings(read_readings(spark, root))
-    z = summaries.with_zone(v, read_meters(spark, root))
-    profile = models.fit_demand_profile(z, train_end)
+    profile = models.fit_demand_profile(models.zone_hourly_sums(v, read_meters(spark, root)), train_end)
     return models.forecast_hours(profile, train_end, days)
 
 
