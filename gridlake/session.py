@@ -19,7 +19,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PINNED = {
     "spark.sql.session.timeZone": "UTC",
@@ -56,10 +56,15 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written under the shared root, which also cuts its lineage."""
+    root = _checkpoint_root(df.sparkSession)
+    if not df.sparkSession.sparkContext.getCheckpointDir():
+        df.sparkSession.sparkContext.setCheckpointDir(root)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of job ``name`` under the shared root."""
     root = _checkpoint_root(spark)
-    path = os.path.join(root, "gridlake", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return os.path.join(root, "gridlake", f"{name}-{uuid.uuid4().hex[:12]}")
