@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("root", help="folder holding the landed tables")
     run.add_argument("out", nargs="?", help="where to write the result")
     run.add_argument("--format", default="parquet")
-    run.add_argument("--mode", default="overwrite")
+    run.add_argument("--mode", default="errorifexists", help="what to do if the output is there already")
     run.add_argument("--show", action="store_true", help="print the first rows instead of writing")
     args = parser.parse_args(argv)
 

@@ -19,21 +19,37 @@ _ALL_FIELDS = READING_FIELDS + IDENTITY_FIELDS
 _TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n, _ in _ALL_FIELDS])
 
 
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _as_double(text: Column) -> Column:
-    d = text.try_cast("double")
+    # The pattern keeps out forms that only Java takes for numbers, such as 1.5d.
+    d = F.when(text.rlike(_NUMBER), text.try_cast("double"))
     # NaN and infinities are not JSON numbers.
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 
 def _as_integer(text: Column, type_name: str) -> Column:
-    exact = text.try_cast(type_name)
+    exact = F.when(text.rlike(_NUMBER), text.try_cast(type_name))
     whole = _as_double(text).try_cast(type_name)
     return F.coalesce(exact, whole)
 
 
+def _is_json_string(body: Column, name: str) -> Column:
+    """Whether a field was sent as a JSON string; only text that could be another type is looked up."""
+    text = F.col(f"_text.`{name}`")
+    sent_as = F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), f"$.{name}", "variant"))
+    ambiguous = text.rlike(r"^([-0-9\[{]|true$|false$)")
+    return F.when(ambiguous, F.coalesce(sent_as == "STRING", F.lit(True))).otherwise(F.lit(True))
+
+
+def is_json_object(body: Column) -> Column:
+    """Whether the whole text is one JSON object; a second value or text after it is not."""
+    inside = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    return F.coalesce(F.json_object_keys(body).isNotNull() & (F.size(inside) == 1), F.lit(False))
+
+
 def _typed(text: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.StringType):
-        return text
     if isinstance(dtype, T.LongType):
         return _as_integer(text, "bigint")
     if isinstance(dtype, T.IntegerType):
@@ -50,14 +66,15 @@ def parse_messages(topic: DataFrame, value_col: str = "value") -> DataFrame:
     v = F.col(value_col)
     parsed = topic.withColumns(
         {
-            "is_object": F.coalesce(F.json_object_keys(v).isNotNull(), F.lit(False)),
+            "is_object": is_json_object(v),
             "_text": F.from_json(v, _TEXT_SCHEMA),
         }
     )
-    typed = {
-        WIRE_TO_COLUMN.get(n, n): F.when(F.col("is_object"), _typed(F.col(f"_text.`{n}`"), t))
-        for n, t in _ALL_FIELDS
-    }
+    typed = {}
+    for n, t in _ALL_FIELDS:
+        text = F.col(f"_text.`{n}`")
+        value = F.when(_is_json_string(v, n), text) if isinstance(t, T.StringType) else _typed(text, t)
+        typed[WIRE_TO_COLUMN.get(n, n)] = F.when(F.col("is_object"), value)
     return parsed.withColumns(typed)
 
 
@@ -69,11 +86,11 @@ def bad_field_count() -> Column:
     """
     terms = []
     for n, t in _ALL_FIELDS:
-        if isinstance(t, T.StringType):
-            continue
         raw = F.col(f"_text.`{n}`")
-        typed = F.col(WIRE_TO_COLUMN.get(n, n))
-        terms.append(F.when(raw.isNotNull() & typed.isNull(), F.lit(1)).otherwise(F.lit(0)))
+        read = _as_double(raw)
+        if isinstance(t, T.StringType):  # a JSON string is right, and so is a number
+            read = F.coalesce(F.col(WIRE_TO_COLUMN.get(n, n)), read.cast("string"))
+        terms.append(F.when(raw.isNotNull() & read.isNull(), F.lit(1)).otherwise(F.lit(0)))
     total = terms[0]
     for term in terms[1:]:
         total = total + term

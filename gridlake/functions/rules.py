@@ -94,8 +94,8 @@ def quality_score(flag: str | Column) -> Column:
 
 
 def zone_code(c: str | Column = "grid_zone") -> Column:
-    """Registry zone code in canonical form: trimmed and upper case."""
-    return F.upper(F.trim(col(c)))
+    """Registry zone code in canonical form: without surrounding white space, upper case."""
+    return F.upper(F.regexp_replace(col(c), r"^\s+|\s+$", ""))
 
 
 # Fault labels by fault code 0 to 3.

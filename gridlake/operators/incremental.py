@@ -17,26 +17,17 @@ through Spark so the same code works on any shared file system:
 from __future__ import annotations
 
 import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlake.functions.rules import event_time, time_id
-from gridlake.sources import sinks
+from gridlake.sources import sinks, storage
 
 _COMMITS = "_commits"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        try:
-            spark.read.parquet(path).limit(0).collect()
-            return True
-        except Exception:
-            return False
-    return os.path.isdir(path.removeprefix("file:"))
-
-
 def _commit(spark: SparkSession, root: str, field: str, value, dtype: str) -> None:
     marker = spark.createDataFrame([(value,)], f"{field} {dtype}")
     marker.write.mode("append").parquet(os.path.join(root, _COMMITS))
@@ -44,14 +35,14 @@ def _commit(spark: SparkSession, root: str, field: str, value, dtype: str) -> No
 
 def _last_commit(spark: SparkSession, root: str, field: str):
     path = os.path.join(root, _COMMITS)
-    if not _exists(spark, path):
+    if not storage.exists(spark, path):
         return None
     return spark.read.parquet(path).agg(F.max(field)).first()[0]
 
 
 def _commit_count(spark: SparkSession, root: str) -> int:
     path = os.path.join(root, _COMMITS)
-    if not _exists(spark, path):
+    if not storage.exists(spark, path):
         return 0
     return spark.read.parquet(path).count()
 
@@ -103,17 +94,23 @@ def upsert_fact_by_arrival(
     width_seconds: int = 3600,
     max_batches: int | None = None,
     compact_every: int = 10,
+    final: bool = False,
 ) -> int:
     """Fold pending arrival batches into the minute-fact log at ``root``.
 
     Processes at most ``max_batches`` batches after the last committed one
-    and returns how many it processed.
+    and returns how many it processed. The newest batch may still be filling, so
+    it waits until a row of a later one has arrived; ``final`` folds it too, for a
+    source that is complete.
     """
     log = os.path.join(root, "log")
     committed = _last_commit(spark, root, "batch_id")
     timed = r.filter(F.col("timestamp").isNotNull()).withColumn("batch_id", arrival_batch(width_seconds))
     if committed is not None:
         timed = timed.filter(F.col("batch_id") > F.lit(committed))
+    if not final:
+        newest = r.agg(F.max(arrival_batch(width_seconds))).first()[0]
+        timed = timed.filter(F.col("batch_id") < F.lit(newest))
     if max_batches is not None:
         # Distinct batch numbers are few (one per arrival period), so listing them is cheap.
         ids = [row[0] for row in timed.select("batch_id").distinct().orderBy("batch_id").limit(max_batches).collect()]
@@ -123,7 +120,7 @@ def upsert_fact_by_arrival(
     partial = timed.groupBy("batch_id", F.date_trunc("minute", event_time("timestamp")).alias("minute_start")).agg(
         *fact_partials(timed)
     )
-    if committed is not None and _exists(spark, log):
+    if committed is not None and storage.exists(spark, log):
         current = _current_state(_committed_log(spark, root))
         touched = partial.select("minute_start").distinct()
         seed = current.join(touched, "minute_start", "left_semi").withColumn("_seed", F.lit(True))
@@ -156,7 +153,7 @@ def _committed_log(spark: SparkSession, root: str) -> DataFrame:
     log = os.path.join(root, "log")
     runs = _commit_count(spark, root)
     rows = spark.read.option("basePath", log).parquet(log).filter(F.col("run_id") < F.lit(runs))
-    snap_run = sinks._latest_snapshot(spark, log)
+    snap_run = sinks.latest_snapshot(spark, log)
     if snap_run is None or snap_run >= runs:
         return rows.drop("run_id")
     snap = spark.read.parquet(os.path.join(log, sinks.SNAPSHOTS, f"upto={snap_run}"))
@@ -191,19 +188,19 @@ def load_since_high_water(
     run = _commit_count(spark, root)
     rows = r
     if hwm is not None:
-        rows = rows.filter(F.col("received_at") > F.lit(hwm))
+        rows = rows.filter(F.unix_micros("received_at") > F.lit(hwm))
     if until is not None:
         rows = rows.filter(F.col("received_at") <= F.lit(until).cast("timestamp"))
     target = os.path.join(root, "data", f"run_id={run}")
     transform(rows).write.mode("overwrite").parquet(target)
     written = spark.read.parquet(target)
-    stats = written.agg(F.count(F.lit(1)).alias("n"), F.max("received_at").alias("m")).first()
+    stats = written.agg(F.count(F.lit(1)).alias("n"), F.max(F.unix_micros("received_at")).alias("m")).first()
     mark = stats["m"]
     if mark is None:
         # Nothing arrived in this run: keep the previous mark.
         mark = hwm
     if mark is not None:
-        _commit(spark, root, "high_water", mark, "timestamp")
+        _commit(spark, root, "high_water", mark, "bigint")
     return int(stats["n"])
 
 
@@ -211,7 +208,7 @@ def read_loaded(spark: SparkSession, root: str, schema: T.StructType | None = No
     """Rows of every committed run."""
     runs = _commit_count(spark, root)
     data = os.path.join(root, "data")
-    if not _exists(spark, data):
+    if not storage.exists(spark, data):
         return spark.createDataFrame([], schema) if schema is not None else None
     reader = spark.read.option("basePath", data)
     df = reader.parquet(data)

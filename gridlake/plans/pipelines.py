@@ -111,15 +111,18 @@ def backfill_gold_range(
     return read_layer(spark, target).drop("fact_date")
 
 
-def fact_upsert_by_arrival(spark: SparkSession, root: str, max_batches: int | None = None) -> DataFrame:
+def fact_upsert_by_arrival(
+    spark: SparkSession, root: str, target: str | None = None, max_batches: int = 240
+) -> DataFrame:
     """Maintain the minute fact by hourly arrival batches, then show the final table.
 
-    With ``max_batches`` the job runs repeatedly, each run folding at most
-    that many batches, the way a scheduler would catch up.
+    The job runs repeatedly, each run folding and committing at most ``max_batches``
+    batches, the way a scheduler would catch up. Called again with the same ``target``,
+    it goes on after the last committed batch.
     """
-    target = work_dir(spark, "fact_upsert")
+    target = target or work_dir(spark, "fact_upsert")
     r = read_readings(spark, root)
-    while incremental.upsert_fact_by_arrival(spark, r, target, 3600, max_batches) and max_batches:
+    while incremental.upsert_fact_by_arrival(spark, r, target, 3600, max_batches, final=True):
         pass
     return incremental.read_fact_log(spark, target)
 
@@ -151,9 +154,10 @@ def silver_incremental_load(
     spark: SparkSession,
     root: str,
     cuts: tuple[str | None, ...] = ("2025-03-11 00:00:00", "2025-03-21 00:00:00", None),
+    target: str | None = None,
 ) -> DataFrame:
-    """Load silver in arrival order by repeated runs, each after the last mark."""
-    target = work_dir(spark, "silver_incremental")
+    """Load silver in arrival order by repeated runs, each after the last mark kept in ``target``."""
+    target = target or work_dir(spark, "silver_incremental")
     r = read_readings(spark, root)
     for until in cuts:
         incremental.load_since_high_water(spark, r, target, silver_transform, until)

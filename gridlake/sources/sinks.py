@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridlake.sources import storage
+
 BATCH_COL = "batch_id"
 
 
@@ -44,41 +46,30 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[
 SNAPSHOTS = "_snapshots"
 
 
-def _has_data(spark: SparkSession, root: str) -> bool:
-    if "://" in root:
-        return True
-    return os.path.isdir(root) and any(n.startswith(f"{BATCH_COL}=") for n in os.listdir(root))
-
+def latest_snapshot(spark: SparkSession, root: str, below: int | None = None) -> int | None:
+    """Batch of the newest complete snapshot, older than batch ``below`` if given."""
+    done = storage.numbered(spark, os.path.join(root, SNAPSHOTS), "upto", complete=True)
+    return max((n for n in done if below is None or n < below), default=None)
 
-def _latest_snapshot(spark: SparkSession, root: str) -> int | None:
-    snaps = os.path.join(root, SNAPSHOTS)
-    if "://" not in root:
-        if not os.path.isdir(snaps):
-            return None
-        ids = [int(n.split("=", 1)[1]) for n in os.listdir(snaps) if n.startswith("upto=") and os.path.exists(os.path.join(snaps, n, "_SUCCESS"))]
-        return max(ids) if ids else None
-    try:
-        return spark.read.parquet(snaps).agg(F.max("upto")).first()[0]
-    except Exception:
-        return None
 
-
-def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+def read_batches(spark: SparkSession, root: str, schema=None, below: int | None = None) -> DataFrame | None:
     """Rows of the newest snapshot and later batches, with their ``batch_id``.
 
+    Batch folders are read by path, so older ones are never listed. A job that writes
+    snapshot ``N`` passes ``below=N`` and thus never reads what it is about to replace.
     None when nothing is written yet.
     """
-    if not _has_data(spark, root):
-        return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    rows = reader.option("basePath", root).parquet(root)
-    upto = _latest_snapshot(spark, root)
+    upto = latest_snapshot(spark, root, below)
+    later = [n for n in storage.numbered(spark, root, BATCH_COL) if upto is None or n > upto]
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    rows = None
+    if later:
+        rows = reader.option("basePath", root).parquet(*[_batch_dir(root, n) for n in later])
+        rows = rows.withColumn(BATCH_COL, F.col(BATCH_COL).cast("bigint"))
     if upto is None:
         return rows
-    snap = spark.read.parquet(os.path.join(root, SNAPSHOTS, f"upto={upto}")).withColumn(BATCH_COL, F.lit(upto).cast(rows.schema[BATCH_COL].dataType))
-    return rows.filter(F.col(BATCH_COL) > F.lit(upto)).unionByName(snap.select(rows.columns))
+    snap = spark.read.parquet(os.path.join(root, SNAPSHOTS, f"upto={upto}")).withColumn(BATCH_COL, F.lit(upto).cast("bigint"))
+    return snap if rows is None else rows.unionByName(snap.select(rows.columns))
 
 
 def compact(spark: SparkSession, root: str, current: DataFrame, upto: int, partition_by: Sequence[str] = ()) -> None:
@@ -95,24 +86,16 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order: str = BATCH_COL)
     return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def read_keyed(spark: SparkSession, root: str, keys: Sequence[str], schema=None) -> DataFrame | None:
+def read_keyed(
+    spark: SparkSession, root: str, keys: Sequence[str], schema=None, below: int | None = None
+) -> DataFrame | None:
     """Current state of a keyed table: the newest batch's row for every key."""
-    rows = read_batches(spark, root, schema)
+    rows = read_batches(spark, root, schema, below)
     if rows is None:
         return None
     return latest_by_key(rows, keys).drop(BATCH_COL)
 
 
-def read_group_replaced(spark: SparkSession, root: str, group: Sequence[str], schema=None) -> DataFrame | None:
-    """Current state of a table whose groups are rewritten whole by each batch."""
-    rows = read_batches(spark, root, schema)
-    if rows is None:
-        return None
-    newest = rows.groupBy(*group).agg(F.max(BATCH_COL).alias("_newest"))
-    joined = rows.join(newest, list(group))
-    return joined.filter(F.col(BATCH_COL) == F.col("_newest")).drop(BATCH_COL, "_newest")
-
-
 def append_stream(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None):
     """Start an append-only file sink; the checkpoint makes it exactly-once."""
     w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
@@ -165,7 +148,7 @@ def upsert_stream(
         write_batch(batch, root, batch_id)
         if keys and compact_every and batch_id > 0 and batch_id % compact_every == 0:
             spark = batch.sparkSession
-            current = read_keyed(spark, root, keys)
+            current = read_keyed(spark, root, keys, below=batch_id)
             compact(spark, root, current, batch_id)
 
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(_write)
@@ -173,18 +156,7 @@ def upsert_stream(
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    if "://" not in path:
-        if not os.path.isdir(path):
-            return []
-        return sorted(
-            int(n.split("=", 1)[1])
-            for n in os.listdir(path)
-            if n.startswith("version=") and os.path.exists(os.path.join(path, n, "_SUCCESS"))
-        )
-    try:
-        return sorted(r[0] for r in spark.read.parquet(path).select("version").distinct().collect())
-    except Exception:
-        return []
+    return storage.numbered(spark, path, "version", complete=True)
 
 
 def write_version(df: DataFrame, path: str) -> int:

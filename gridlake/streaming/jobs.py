@@ -225,17 +225,17 @@ def price_history_sink(spark: SparkSession, target: str, compact_every: int = 20
         tail = history.versions(merged, ["meter_id"], "minute", "price_value").join(starts, "meter_id")
         sinks.write_batch(tail, versions_root, batch_id)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            state = sinks.read_batches(spark, minutes_root).groupBy("meter_id", "minute", "day").agg(F.max("last").alias("last"))
+            state = sinks.read_batches(spark, minutes_root, below=batch_id).groupBy("meter_id", "minute", "day").agg(F.max("last").alias("last"))
             sinks.compact(spark, minutes_root, state, batch_id, ["day"])
-            alive = read_price_history(spark, target).withColumn("replace_from", F.lit(_WHOLE).cast("timestamp"))
+            alive = read_price_history(spark, target, below=batch_id).withColumn("replace_from", F.lit(_WHOLE).cast("timestamp"))
             sinks.compact(spark, versions_root, alive, batch_id)
 
     return handle
 
 
-def read_price_history(spark: SparkSession, target: str) -> DataFrame | None:
+def read_price_history(spark: SparkSession, target: str, below: int | None = None) -> DataFrame | None:
     """Alive price versions: each meter's versions not replaced by a later batch."""
-    rows = sinks.read_batches(spark, os.path.join(target, "versions"))
+    rows = sinks.read_batches(spark, os.path.join(target, "versions"), below=below)
     if rows is None:
         return None
     marks = rows.select("meter_id", sinks.BATCH_COL, "replace_from").distinct()
@@ -252,6 +252,7 @@ TRACK_OUTPUT = T.StructType(
         T.StructField("meter_id", T.LongType()),
         T.StructField("seq", T.LongType()),
         T.StructField("timestamp", T.LongType()),
+        T.StructField("late", T.BooleanType()),
         T.StructField("valid", T.BooleanType()),
         T.StructField("spike_pct", T.DoubleType()),
         T.StructField("fault_num", T.IntegerType()),
@@ -292,8 +293,10 @@ def _track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[
     pdf = pd.concat(list(batches), ignore_index=True).sort_values(["timestamp", "seq"], kind="stable")
     out = []
     for row in pdf.itertuples(index=False):
-        if last_ts is not None and (row.timestamp, row.seq) <= (last_ts, last_seq):
-            continue  # older than the state: arrival out of order
+        if last_ts is not None and (row.timestamp, row.seq) < (last_ts, last_seq):
+            # The series has moved on: what depends on the reading before is unknown.
+            out.append((key[0], row.seq, row.timestamp, True, bool(row.valid), None, None, None, None, None))
+            continue
         spike = code = None
         if row.valid:
             fl = row.fluct
@@ -313,7 +316,7 @@ def _track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[
             prev = row.power_kw
         solar = _smooth_step(solar, row.solar_kw, SOLAR)
         price = _smooth_step(price, row.target, PRICE)
-        out.append((key[0], row.seq, row.timestamp, bool(row.valid), spike, code, FAULT_LABELS[code] if code is not None else None, solar, price))
+        out.append((key[0], row.seq, row.timestamp, False, bool(row.valid), spike, code, FAULT_LABELS[code] if code is not None else None, solar, price))
         last_ts, last_seq = row.timestamp, row.seq
     state.update((last_ts, last_seq, prev, solar, price))
     yield pd.DataFrame(out, columns=[f.name for f in TRACK_OUTPUT.fields])
@@ -322,8 +325,10 @@ def _track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[
 def track_series(d: DataFrame) -> DataFrame:
     """Streaming spikes, rule fault codes and smoothed values per meter.
 
-    Rows older than a meter's state (by timestamp and seq) are skipped, so
-    the output equals the batch operators when messages arrive in order.
+    Every message with meter, seq and timestamp gives one row. Repeats count as
+    readings, as in the batch operators, which the output equals when messages arrive
+    in order. A row older than its meter's state (by timestamp and seq) is marked
+    ``late``; its spike, fault code and smoothed values are null.
     """
     rows = d.filter(F.col("timestamp").isNotNull() & F.col("meter_id").isNotNull() & F.col("seq").isNotNull()).select(
         "meter_id",

@@ -18,13 +18,13 @@ def test_upsert_in_small_runs_equals_one_batch(spark, sf001):
     r = read_readings(spark, sf001)
     target = work_dir(spark, "test_upsert")
     runs = 0
-    while incremental.upsert_fact_by_arrival(spark, r, target, 3600, max_batches=150, compact_every=2):
+    while incremental.upsert_fact_by_arrival(spark, r, target, 3600, max_batches=150, compact_every=2, final=True):
         runs += 1
     assert runs > 1
     got = incremental.read_fact_log(spark, target)
     assert _facts(got) == _facts(gold.fact_grid_metrics(r))
     # Nothing is pending any more: another run changes nothing.
-    assert incremental.upsert_fact_by_arrival(spark, r, target, 3600) == 0
+    assert incremental.upsert_fact_by_arrival(spark, r, target, 3600, final=True) == 0
     assert _facts(incremental.read_fact_log(spark, target)) == _facts(gold.fact_grid_metrics(r))
 
 
@@ -59,3 +59,12 @@ def test_gold_star_rerun_keeps_counts(spark, sf001):
     first = pipelines.table_counts(spark, pipelines.write_gold_star(r, target)).collect()
     second = pipelines.table_counts(spark, pipelines.write_gold_star(r, target)).collect()
     assert sorted(first) == sorted(second)
+
+
+def test_run_cut_within_an_hour_loses_nothing(spark, sf001):
+    r = read_readings(spark, sf001)
+    target = "file:" + work_dir(spark, "test_cut").removeprefix("file:")
+    early = r.filter(F.col("received_at") < F.lit("2025-03-15 10:30:00").cast("timestamp"))
+    assert incremental.upsert_fact_by_arrival(spark, early, target) > 0
+    got = pipelines.fact_upsert_by_arrival(spark, sf001, target)
+    assert _facts(got) == _facts(gold.fact_grid_metrics(r))
