@@ -21,6 +21,8 @@ from gridlake.sources.tables import read_table
 
 #: Documents of a source whose tokens are summed up in one task.
 ROWS_PER_BUCKET = 2000
+#: Sources whose weights are looked up from a broadcast table; more are joined by a shuffle.
+BROADCAST_SOURCES = 50_000
 
 
 def _tokens(text: str) -> Column:
@@ -88,6 +90,8 @@ def mix_sources(
         F.when(F.col("share") > 0, F.pow("share", F.lit(exponent)) / F.lit(norm or 1.0)).otherwise(0.0).alias("weight"),
         F.ceil(F.col("__docs") / ROWS_PER_BUCKET).alias("__buckets"),
     )
+    if stats.count() <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)  # else every text would be shuffled by source, the largest into one task
     identity = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns if "map" not in docs.schema[c].dataType.simpleString()])
     passes = sized.join(plan, "__source").withColumn(
         "pass_no", F.explode(F.sequence(F.lit(0), F.ceil("__repeats").cast("int") - 1))
