@@ -54,6 +54,7 @@ JOBS = {
     "voltage_sag_events": series.voltage_sag_events,
     # versioned dimensions and as-of joins
     "price_history": dimensions.price_history,
+    "price_history_by_zone": dimensions.price_history_by_zone,
     "current_prices": dimensions.current_prices,
     "location_history": dimensions.location_history,
     "current_locations": dimensions.current_locations,
@@ -84,6 +85,8 @@ JOBS = {
     "arrival_lag_percentiles": readings.arrival_lag_percentiles,
     "latest_reading_per_meter": readings.latest_reading_per_meter,
     "dedup_readings": readings.dedup_readings,
+    "meter_monthly_bill": readings.meter_monthly_bill,
+    "load_quality_report": readings.load_quality_report,
     # learning
     "demand_forecast": learning.demand_forecast,
     "fault_code_classifier": learning.fault_code_classifier,

@@ -274,3 +274,24 @@ def dedup_readings(r: DataFrame) -> DataFrame:
     w = Window.partitionBy("meter_id", "timestamp").orderBy("seq", "received_at")
     timed = r.filter(F.col("timestamp").isNotNull())
     return timed.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
+def monthly_bill(valid: DataFrame) -> DataFrame:
+    """Per meter and UTC month: imported energy and its cost at the tariff in force.
+
+    A half hour imports half its mean ``grid_in_kw``; half hours without a reading add
+    nothing. Of several readings for one second only one counts (smallest ``seq``, then
+    the greatest import and price), so re-sent readings change no bill.
+    """
+    usable = valid.dropna(subset=["timestamp", "grid_in_kw", "electricity_price_gbp_per_kwh"])
+    first = F.min(F.struct("seq", (-F.col("grid_in_kw")).alias("i"), (-F.col("electricity_price_gbp_per_kwh")).alias("p")))
+    counted = usable.groupBy("meter_id", "timestamp").agg(first.alias("_f")).select(
+        "meter_id", F.floor(F.col("timestamp") / 1800).alias("_half"), (-F.col("_f.i")).alias("_kw"), (-F.col("_f.p")).alias("_price")
+    )
+    halves = counted.groupBy("meter_id", "_half").agg(
+        (F.avg("_kw") * 0.5).alias("_kwh"), (F.avg(F.col("_kw") * F.col("_price")) * 0.5).alias("_cost")
+    )
+    month = F.trunc(F.to_date(F.timestamp_seconds(F.col("_half") * 1800)), "month").alias("month")
+    return halves.groupBy("meter_id", month).agg(
+        F.count("*").alias("half_hours"), F.sum("_kwh").alias("import_kwh"), F.sum("_cost").alias("cost_gbp")
+    )

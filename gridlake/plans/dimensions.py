@@ -15,6 +15,11 @@ def price_history(spark: SparkSession, root: str) -> DataFrame:
     return history.price_history(read_readings(spark, root))
 
 
+def price_history_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Each network zone's versioned price history."""
+    return history.zone_price_history(read_readings(spark, root), summaries.registry_zones(read_meters(spark, root)))
+
+
 def current_prices(spark: SparkSession, root: str) -> DataFrame:
     """The tariff in force for each meter: its open price version."""
     h = history.current_versions(history.price_history(read_readings(spark, root)))
@@ -34,10 +39,11 @@ def current_locations(spark: SparkSession, root: str) -> DataFrame:
 
 def readings_with_location(spark: SparkSession, root: str) -> DataFrame:
     """Valid readings with their zone and the zone's name at the reading time."""
-    v = layers.valid_readings(read_readings(spark, root)).filter(F.col("timestamp").isNotNull())
+    r = read_readings(spark, root)
+    v = layers.valid_readings(r).filter(F.col("timestamp").isNotNull())
     z = summaries.with_zone(v, read_meters(spark, root)).withColumn("event_time", event_time("timestamp"))
     locs = history.location_history(read_zone_changes(spark, root))
-    j = history.interval_join(z, locs, ["grid_zone"], "event_time", ["location_name"])
+    j = history.interval_join(z, locs, ["grid_zone"], "event_time", ["location_name"], bounds=history.reading_bounds(r))
     return j.select("meter_id", "seq", "timestamp", "received_at", "grid_zone", "location_name")
 
 

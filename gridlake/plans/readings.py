@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions import measures
 from gridlake.functions.rules import is_valid
-from gridlake.operators import gold, kpis, layers, summaries
+from gridlake.operators import expectations, gold, kpis, layers, summaries
 from gridlake.sources.tables import read_meters, read_readings
 
 _ID = ["meter_id", "seq", "timestamp", "received_at"]
@@ -269,3 +269,13 @@ def latest_reading_per_meter(spark: SparkSession, root: str) -> DataFrame:
 def dedup_readings(spark: SparkSession, root: str) -> DataFrame:
     """One reading per meter and reading second."""
     return summaries.dedup_readings(read_readings(spark, root))
+
+
+def meter_monthly_bill(spark: SparkSession, root: str) -> DataFrame:
+    """Each meter's imported energy and its cost per calendar month."""
+    return summaries.monthly_bill(layers.valid_readings(read_readings(spark, root)))
+
+
+def load_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each landing day's readings against the suite of expectations."""
+    return expectations.load_quality_report(read_readings(spark, root), read_meters(spark, root))
