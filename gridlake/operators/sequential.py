@@ -41,6 +41,7 @@ ORDER = ["timestamp", "seq", "received_at"]
 BUCKET = "_bucket"
 SPLIT = "_split"
 DEFAULT_TARGET_ROWS = 250_000
+_DAY_SECONDS = 86_400
 
 
 def series_buckets(
@@ -221,13 +222,21 @@ def energy_intervals(valid: DataFrame, max_gap_seconds: int = 900, target_rows:
 
 
 def meter_energy_daily(valid: DataFrame, max_gap_seconds: int = 900, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Per meter and UTC day of the interval's end: energy in kWh and hours covered."""
+    """Per meter and UTC day: readings, energy in kWh and hours covered.
+
+    An interval that crosses midnight gives each day the part that lies in it.
+    """
     iv = energy_intervals(valid, max_gap_seconds, target_rows)
-    covered = F.when(F.col("kwh").isNotNull(), F.col("gap_s"))
-    return iv.groupBy("meter_id", F.to_date(F.timestamp_seconds("timestamp")).alias("day")).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.sum("kwh").alias("energy_kwh"),
-        (F.coalesce(F.sum(covered), F.lit(0)) / F.lit(3600.0)).alias("covered_hours"),
+    held = iv.withColumn("_s", F.when(F.col("kwh").isNotNull(), F.col("gap_s")))
+    end, start = F.col("timestamp"), F.col("timestamp") - F.coalesce("_s", F.lit(0))
+    last = F.floor(end / _DAY_SECONDS)
+    parts = held.withColumn("_d", F.explode(F.sequence(F.floor(start / _DAY_SECONDS), last)))
+    inside = F.least(end, (F.col("_d") + 1) * _DAY_SECONDS) - F.greatest(start, F.col("_d") * _DAY_SECONDS)
+    day = F.to_date(F.timestamp_seconds(F.col("_d") * _DAY_SECONDS)).alias("day")
+    return parts.groupBy("meter_id", day).agg(
+        F.count_if(F.col("_d") == last).alias("readings"),
+        F.sum(F.when(F.col("_s") > 0, F.col("kwh") * inside / F.col("_s")).otherwise(F.col("kwh"))).alias("energy_kwh"),
+        (F.coalesce(F.sum(F.when(F.col("_s").isNotNull(), inside)), F.lit(0)) / F.lit(3600.0)).alias("covered_hours"),
     )
 
 

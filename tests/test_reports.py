@@ -1,9 +1,10 @@
-"""Bills and load checks on a few readings made up for the test, with results worked out by hand."""
+"""Bills, energy totals and load checks on a few readings made up for the test, with results worked out by hand."""
 
 import datetime
 
 from gridlake.operators.expectations import load_quality_report
 from gridlake.operators.history import zone_price_history
+from gridlake.operators.sequential import meter_energy_daily
 from gridlake.operators.summaries import monthly_bill
 
 DAY = datetime.date(2025, 3, 1)
@@ -56,3 +57,11 @@ def test_zone_price_is_that_of_the_latest_reading_of_any_meter(spark):
     zones = spark.createDataFrame([(1, "A"), (2, "A")], "meter_id long, grid_zone string")
     got = zone_price_history(r, zones).orderBy("effective_date").selectExpr("price_value", "unix_timestamp(effective_date)", "unix_timestamp(expiry_date)", "is_current")
     assert [tuple(x) for x in got.collect()] == [(0.2, 0, 240, False), (0.3, 240, None, True)]
+
+
+def test_energy_is_split_at_midnight(spark):
+    midnight = 1740873600  # 2025-03-02 00:00
+    rows = [(1, n, midnight + t, kw) for n, (t, kw) in enumerate([(-900, 12.0), (-300, 36.0), (300, 6.0), (5000, 7.0)])]
+    r = spark.createDataFrame(rows, "meter_id long, seq long, timestamp long, power_kw double").selectExpr("*", "timestamp_seconds(timestamp) AS received_at")
+    got = {x.day: (x.readings, round(x.energy_kwh, 9), round(x.covered_hours, 9)) for x in meter_energy_daily(r).collect()}
+    assert got == {DAY: (2, 5.0, 0.25), DAY + datetime.timedelta(days=1): (2, 3.0, round(300 / 3600, 9))}
