@@ -3,17 +3,16 @@
 A meter's readings are taken in (timestamp, seq, received_at) order. A
 ``Window.partitionBy("meter_id")`` would put one meter in one task, and a
 feeder-head meter can send a large share of all readings, so every operator
-here cuts each meter's timeline into **time buckets** first:
-
-* :func:`series_buckets` counts each meter's rows and span, and gives meters
-  with more than ``target_rows`` rows a bucket width that holds about
-  ``target_rows`` rows; other meters get one bucket. Buckets follow reading
-  time, so bucket order agrees with reading order.
-* Values that must cross a bucket edge (the previous reading, the episode in
-  progress) travel through a small per-bucket summary table with one row per
-  (meter, bucket), ordered by a window over that table only.
+here cuts each meter's timeline into **time buckets**:
+
+* :func:`in_buckets` gives each row its series and a bucket of fixed width,
+  computed from the row alone. Readings are shuffled once, on (series, bucket).
+* Values that must cross a bucket edge travel through a small table: the last
+  row of each bucket for :func:`with_previous`, the first and last run of each
+  bucket for :func:`flag_runs`. Only that table is ordered per series.
 * Exponential smoothing with rounding and limits (:func:`smooth`) feeds its
-  rounded, clamped output back, so it has no closed form. Each bucket
+  rounded, clamped output back, so it has no closed form. Only series with very
+  many rows are cut (:func:`series_buckets`), and each of their buckets
   computes its **transfer function**: the end state for every possible start
   state. Rounding makes the states a finite grid and the step is monotone,
   so the function is a short step function once paths merge. Functions are
@@ -25,7 +24,7 @@ here cuts each meter's timeline into **time buckets** first:
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,54 +35,28 @@ from pyspark.sql import types as T
 
 from gridlake.functions.measures import fluctuation_expr, price_target_expr
 from gridlake.functions.rules import fault_label
+from gridlake.session import checkpointed
 
 ORDER = ["timestamp", "seq", "received_at"]
+SERIES = "_series"
 BUCKET = "_bucket"
 SPLIT = "_split"
+DEFAULT_BUCKET_SECONDS = 3600
 DEFAULT_TARGET_ROWS = 250_000
+MAX_BROADCAST_SERIES = 100_000
 _DAY_SECONDS = 86_400
 
 
-def series_buckets(
-    df: DataFrame, key: Sequence[str], ts: str = "timestamp", target_rows: int = DEFAULT_TARGET_ROWS, keep_split: bool = False
-) -> DataFrame:
-    """Add ``_bucket``: a per-series time bucket holding about ``target_rows`` rows.
-
-    Needs non-NULL ``ts`` (epoch seconds) and a non-empty ``key``. Only series
-    with more than ``target_rows`` rows are split; at most ``rows /
-    target_rows`` series qualify, so their statistics table stays small and
-    the join picks broadcast from its measured size. Every other series keeps
-    one bucket (0) and is not shuffled for this join.
-    """
-    key = list(key)
-    stats = df.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_t0"), F.max(ts).alias("_t1")
-    )
-    span = F.col("_t1") - F.col("_t0") + F.lit(1)
-    width = F.greatest(F.lit(1).cast("bigint"), F.floor(span * F.lit(float(target_rows)) / F.col("_n")).cast("bigint"))
-    hot = stats.filter(F.col("_n") > F.lit(target_rows)).select(*key, "_t0", width.alias("_width"))
-    joined = df.join(hot, key, "left")
-    split = F.col("_width").isNotNull()
-    bucket = F.when(split, F.floor((F.col(ts) - F.col("_t0")) / F.col("_width"))).otherwise(F.lit(0)).cast("bigint")
-    out = joined.withColumns({BUCKET: bucket, SPLIT: split}).drop("_t0", "_width")
-    return out if keep_split else out.drop(SPLIT)
-
-
-_SINGLE = "_series"
+def _series(key: Sequence[str]) -> Column:
+    """The key as one struct, equal to itself even where a key column is NULL; an empty key is one series."""
+    return F.struct(*key) if list(key) else F.struct(F.lit(0).alias("all"))
 
 
-def _keyed(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    """An empty key means one series: give it a constant key column."""
-    key = list(key)
-    if key:
-        return df, key
-    return df.withColumn(_SINGLE, F.lit(0)), [_SINGLE]
-
-
-def _carry_previous(last: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    """Per (key, bucket): the ``last`` struct of the previous non-empty bucket."""
-    w = Window.partitionBy(*key).orderBy(BUCKET)
-    return last.select(*key, BUCKET, F.lag("_last").over(w).alias(name))
+def in_buckets(
+    df: DataFrame, key: Sequence[str], ts: str = "timestamp", bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """Add ``_series`` and ``_bucket``, the whole ``bucket_seconds`` periods of ``ts`` (epoch seconds)."""
+    return df.withColumns({SERIES: _series(key), BUCKET: F.floor(F.col(ts) / F.lit(bucket_seconds)).cast("bigint")})
 
 
 def with_previous(
@@ -91,39 +64,24 @@ def with_previous(
     key: Sequence[str],
     cols: Sequence[str],
     order: Sequence[str] = ORDER,
-    target_rows: int = DEFAULT_TARGET_ROWS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     prefix: str = "prev_",
-    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add ``prev_<c>``: column ``c`` of the series' previous row (NULL for its first).
 
-    Rows need a non-NULL first order column (the bucket's time). With
-    ``keep_bucket`` the bucket and the series' split flag stay on the rows.
+    Rows need a non-NULL first order column (the bucket's time). Rows equal in
+    ``order`` follow each other by ``cols``.
     """
-    single = not list(key)
-    df, key = _keyed(df, key)
-    b = series_buckets(df, key, order[0], target_rows, keep_split=True)
-    inner = Window.partitionBy(*key, BUCKET).orderBy(*order)
-    # Only series split into several buckets carry values across an edge, so
-    # the summary holds one row per bucket of those series alone.
-    last = (
-        b.filter(F.col(SPLIT))
-        .groupBy(*key, BUCKET)
-        .agg(F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in cols])).alias("_last"))
-    )
-    carry = _carry_previous(last, key, "_carry")
-    lagged = b.withColumn("_pos", F.row_number().over(inner)).withColumns(
-        {f"_lag_{c}": F.lag(c).over(inner) for c in cols}
-    )
-    joined = lagged.join(carry, [*key, BUCKET], "left")
+    b = in_buckets(df, key, order[0], bucket_seconds)
+    ranked = [*order, *[c for c in cols if c not in order]]
+    last = b.groupBy(SERIES, BUCKET).agg(F.max(F.struct(*ranked)).alias("_last"))
+    carry = last.select(SERIES, BUCKET, F.lag("_last").over(Window.partitionBy(SERIES).orderBy(BUCKET)).alias("_carry"))
+    inner = Window.partitionBy(SERIES, BUCKET).orderBy(*ranked)
+    joined = b.withColumn("_lag", F.lag(F.struct(*cols)).over(inner)).join(carry, [SERIES, BUCKET], "left")
     prev = {
-        f"{prefix}{c}": F.when(F.col("_pos") == 1, F.col(f"_carry.{c}")).otherwise(F.col(f"_lag_{c}"))
-        for c in cols
+        f"{prefix}{c}": F.when(F.col("_lag").isNull(), F.col("_carry")[c]).otherwise(F.col("_lag")[c]) for c in cols
     }
-    res = joined.withColumns(prev).drop("_pos", "_carry", *[f"_lag_{c}" for c in cols])
-    if not keep_bucket:
-        res = res.drop(BUCKET, SPLIT)
-    return res.drop(_SINGLE) if single else res
+    return joined.withColumns(prev).drop("_lag", "_carry", SERIES, BUCKET)
 
 
 # Power spikes and fault rules ----------------------------------------------
@@ -135,10 +93,10 @@ def spike_expr(power: str | Column = "power_kw", prev: str | Column = "prev_powe
     return F.when(q.isNotNull(), F.abs(p - q) / F.greatest(q, F.lit(1.0)) * F.lit(100.0))
 
 
-def power_spike(valid: DataFrame, key: Sequence[str] = ("meter_id",), target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def power_spike(valid: DataFrame, key: Sequence[str] = ("meter_id",), bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Each valid reading's jump in power from the series' previous valid reading."""
     timed = valid.filter(F.col("timestamp").isNotNull())
-    out = with_previous(timed, key, ["power_kw"], target_rows=target_rows)
+    out = with_previous(timed, key, ["power_kw"], bucket_seconds=bucket_seconds)
     return out.withColumn("spike_pct", spike_expr())
 
 
@@ -177,7 +135,7 @@ def classify_faults(
     valid: DataFrame,
     key: Sequence[str] = ("meter_id",),
     rules: FaultRules = FaultRules(),
-    target_rows: int = DEFAULT_TARGET_ROWS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     name: str = "rule_fault_num",
 ) -> DataFrame:
     """Recompute fault codes and labels of valid readings by the rule order.
@@ -185,7 +143,7 @@ def classify_faults(
     Adds ``prev_power_kw``, ``<name>`` and ``<name>`` with ``_label``;
     the device's own code is kept alongside.
     """
-    spiked = power_spike(valid, key, target_rows)
+    spiked = power_spike(valid, key, bucket_seconds)
     coded = spiked.withColumn(name, fault_code_expr(rules))
     return coded.withColumn(f"{name}_label", fault_label(name))
 
@@ -201,7 +159,7 @@ def fault_rule_disagreement(classified: DataFrame, key: Sequence[str] = ("meter_
 
 # Energy from power samples -------------------------------------------------
 
-def energy_intervals(valid: DataFrame, max_gap_seconds: int = 900, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def energy_intervals(valid: DataFrame, max_gap_seconds: int = 900, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Energy between each valid reading and the meter's previous one.
 
     The previous reading's power is held until this reading (a left Riemann
@@ -210,7 +168,7 @@ def energy_intervals(valid: DataFrame, max_gap_seconds: int = 900, target_rows:
     energy is unknown and left out (``kwh`` NULL).
     """
     timed = valid.filter(F.col("timestamp").isNotNull()).withColumn("_t", F.col("timestamp"))
-    prev = with_previous(timed, ["meter_id"], ["power_kw", "_t"], target_rows=target_rows)
+    prev = with_previous(timed, ["meter_id"], ["power_kw", "_t"], bucket_seconds=bucket_seconds)
     gap = F.col("timestamp") - F.col("prev__t")
     known = F.col("prev__t").isNotNull() & (gap <= F.lit(max_gap_seconds))
     return prev.withColumns(
@@ -221,12 +179,12 @@ def energy_intervals(valid: DataFrame, max_gap_seconds: int = 900, target_rows:
     ).drop("_t", "prev__t")
 
 
-def meter_energy_daily(valid: DataFrame, max_gap_seconds: int = 900, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+def meter_energy_daily(valid: DataFrame, max_gap_seconds: int = 900, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per meter and UTC day: readings, energy in kWh and hours covered.
 
     An interval that crosses midnight gives each day the part that lies in it.
     """
-    iv = energy_intervals(valid, max_gap_seconds, target_rows)
+    iv = energy_intervals(valid, max_gap_seconds, bucket_seconds)
     held = iv.withColumn("_s", F.when(F.col("kwh").isNotNull(), F.col("gap_s")))
     end, start = F.col("timestamp"), F.col("timestamp") - F.coalesce("_s", F.lit(0))
     last = F.floor(end / _DAY_SECONDS)
@@ -243,52 +201,64 @@ def meter_energy_daily(valid: DataFrame, max_gap_seconds: int = 900, target_rows
 # Fault episodes ------------------------------------------------------------
 
 def flag_runs(
-    rows: DataFrame,
+    b: DataFrame,
     flag: Column,
-    aggregates: Sequence[Column],
+    folds: dict[str, tuple[Callable[[str], Column], Column]],
     key: Sequence[str] = ("meter_id",),
     order: Sequence[str] = ("timestamp", "seq"),
-    target_rows: int = DEFAULT_TARGET_ROWS,
 ) -> DataFrame:
     """Maximal runs of consecutive rows where ``flag`` holds, per series.
 
-    Rows need a non-NULL first order column. Returns the key, ``run_start``
-    (a struct of the run's first row's order columns) and ``aggregates`` over
-    the run's rows. The run in progress crosses bucket edges through the
-    per-bucket summary, and the run aggregate is partial before its shuffle,
-    so neither a hot series nor a long run lands whole in one task.
+    ``b`` comes from :func:`in_buckets`. Returns the key, ``run_start`` (a struct
+    of the run's first row's order columns) and the ``folds`` over the run's rows.
+    A fold is an aggregate that also merges its own results (``max``, ``min``,
+    ``sum``) and the value it takes of each row.
+
+    Each bucket is first reduced to its runs. Only its first and last run can go
+    on in another bucket, so these alone are ordered per series; neither a hot
+    series nor a long run lands whole in one task.
     """
-    key, order = list(key), list(order)
-    flagged = rows.withColumn("_f", F.coalesce(flag, F.lit(False)).cast("int"))
-    prev = with_previous(flagged, key, ["_f"], order=order, target_rows=target_rows, keep_bucket=True)
-    start = (F.col("_f") == 1) & ~F.coalesce(F.col("prev__f") == 1, F.lit(False))
-    b = prev.withColumn("_start", F.when(start, F.struct(*order)))
-    inner = Window.partitionBy(*key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    # A run can only continue from an earlier bucket in a series with several.
-    summary = b.filter(F.col(SPLIT)).groupBy(*key, BUCKET).agg(F.max("_start").alias("_last_start"))
-    before = Window.partitionBy(*key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.select(*key, BUCKET, F.last("_last_start", ignorenulls=True).over(before).alias("_carried"))
-    run = b.filter(F.col("_f") == 1).withColumn("_in", F.last("_start", ignorenulls=True).over(inner))
-    tagged = run.join(carried, [*key, BUCKET], "left").withColumn("run_start", F.coalesce("_in", "_carried"))
-    return tagged.groupBy(*key, "run_start").agg(*aggregates)
-
-
-def fault_episodes(valid: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    rows = b.select(
+        SERIES, BUCKET, *order, F.coalesce(flag, F.lit(False)).alias("_f"), *[v.alias(n) for n, (_, v) in folds.items()]
+    )
+    merged = [fold(n).alias(n) for n, (fold, _) in folds.items()]
+    inner = Window.partitionBy(SERIES, BUCKET).orderBy(*order, "_f")
+    turns = rows.withColumn("_turn", ~F.lag("_f").over(inner).eqNullSafe(F.col("_f")))
+    numbered = turns.withColumns(
+        {
+            "_run": F.count_if("_turn").over(inner.rowsBetween(Window.unboundedPreceding, 0)),
+            "_start": F.last(F.when(F.col("_turn"), F.struct(*order)), ignorenulls=True).over(
+                inner.rowsBetween(Window.unboundedPreceding, 0)
+            ),
+        }
+    )
+    runs = numbered.groupBy(SERIES, BUCKET, "_run", "_start", "_f").agg(*merged)
+    edge = (F.col("_run") == 1) | (F.col("_run") == F.max("_run").over(Window.partitionBy(SERIES, BUCKET)))
+    kept = runs.withColumn("_edge", edge).filter(F.col("_f") | F.col("_edge"))
+    # Inner runs stay with their bucket; edge runs of a series meet in time order.
+    link = Window.partitionBy(SERIES, F.when(~F.col("_edge"), F.col(BUCKET))).orderBy(BUCKET, "_run")
+    goes_on = (F.col("_run") == 1) & F.lag("_f").over(link).eqNullSafe(F.col("_f"))
+    linked = kept.withColumn("_own", F.when(~goes_on, F.col("_start"))).withColumn(
+        "run_start", F.last("_own", ignorenulls=True).over(link.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    out = linked.filter("_f").groupBy(SERIES, "run_start").agg(*merged)
+    return out.select(*[F.col(SERIES)[k].alias(k) for k in key], "run_start", *folds)
+
+
+def fault_episodes(valid: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Maximal runs of consecutive faulty readings per meter.
 
     Rows equal in meter, seq and timestamp count once with their largest
     code; NULL codes count as 0.
     """
-    rows = (
-        valid.filter(F.col("timestamp").isNotNull())
-        .groupBy("meter_id", "seq", "timestamp")
-        .agg(F.coalesce(F.max("fault_num"), F.lit(0)).alias("code"))
-    )
+    timed = valid.filter(F.col("timestamp").isNotNull()).select("meter_id", "timestamp", "seq", "fault_num")
+    # Placed by (meter, bucket) at once, repeats collapse and runs form without another shuffle.
+    placed = in_buckets(timed, ["meter_id"], bucket_seconds=bucket_seconds).repartition(SERIES, BUCKET)
+    rows = placed.groupBy(SERIES, BUCKET, "timestamp", "seq").agg(F.coalesce(F.max("fault_num"), F.lit(0)).alias("code"))
     runs = flag_runs(
         rows,
         F.col("code") >= F.lit(1),
-        [F.max("timestamp").alias("_t1"), F.count(F.lit(1)).alias("readings"), F.max("code").cast("int").alias("worst_fault")],
-        target_rows=target_rows,
+        {"_t1": (F.max, F.col("timestamp")), "readings": (F.sum, F.lit(1)), "worst_fault": (F.max, F.col("code").cast("int"))},
     )
     return runs.select(
         "meter_id",
@@ -305,7 +275,7 @@ def voltage_sag_events(
     sag_pct: float = -5.0,
     min_readings: int = 3,
     nominal: float = 230.0,
-    target_rows: int = DEFAULT_TARGET_ROWS,
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
     """Sustained voltage sags: runs of at least ``min_readings`` consecutive
     valid readings whose fluctuation is below ``sag_pct``.
@@ -315,16 +285,15 @@ def voltage_sag_events(
     """
     rows = valid.filter(F.col("timestamp").isNotNull()).withColumn("_fl", fluctuation_expr(nominal))
     runs = flag_runs(
-        rows,
+        in_buckets(rows, ["meter_id"], bucket_seconds=bucket_seconds),
         F.col("_fl") < F.lit(sag_pct),
-        [
-            F.max("timestamp").alias("_t1"),
-            F.count(F.lit(1)).alias("readings"),
-            F.min("voltage_v").alias("min_voltage_v"),
-            F.min("_fl").alias("deepest_fluct_pct"),
-        ],
-        order=("timestamp", "seq", "received_at"),
-        target_rows=target_rows,
+        {
+            "_t1": (F.max, F.col("timestamp")),
+            "readings": (F.sum, F.lit(1)),
+            "min_voltage_v": (F.min, F.col("voltage_v")),
+            "deepest_fluct_pct": (F.min, F.col("_fl")),
+        },
+        order=ORDER,
     )
     return runs.filter(F.col("readings") >= F.lit(min_readings)).select(
         "meter_id",
@@ -421,6 +390,46 @@ def _run(xs: np.ndarray, y: float, spec: SmoothSpec, lo: float, hi: float) -> np
     return out
 
 
+def hot_series(df: DataFrame, key: Sequence[str], ts: str = "timestamp", target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Series with more than ``target_rows`` rows: ``_hot`` (the key), first time and bucket width.
+
+    A bucket of that width holds about ``target_rows`` rows. Counted once and
+    written, as later steps read the table several times.
+    """
+    stats = df.groupBy(_series(key).alias("_hot")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(ts).alias("_t0"), F.max(ts).alias("_t1")
+    )
+    span = F.col("_t1") - F.col("_t0") + F.lit(1)
+    width = F.greatest(F.lit(1).cast("bigint"), F.floor(span * F.lit(float(target_rows)) / F.col("_n")).cast("bigint"))
+    return checkpointed(stats.filter(F.col("_n") > F.lit(target_rows)).select("_hot", "_t0", width.alias("_width")))
+
+
+def series_buckets(df: DataFrame, key: Sequence[str], hot: DataFrame, ts: str = "timestamp") -> DataFrame:
+    """Add ``_bucket``, the time bucket within a ``hot`` series (0 for others), and ``_split``, whether it is hot.
+
+    The table of hot series is broadcast up to ``MAX_BROADCAST_SERIES`` rows, so the
+    readings are not shuffled for it; a larger one is joined by a shuffle.
+    """
+    n = hot.count()
+    if n == 0:
+        return df.withColumns({BUCKET: F.lit(0).cast("bigint"), SPLIT: F.lit(False)})
+    joined = df.join(F.broadcast(hot) if n <= MAX_BROADCAST_SERIES else hot, _series(key) == F.col("_hot"), "left")
+    split = F.col("_width").isNotNull()
+    bucket = F.when(split, F.floor((F.col(ts) - F.col("_t0")) / F.col("_width"))).otherwise(F.lit(0)).cast("bigint")
+    return joined.withColumns({BUCKET: bucket, SPLIT: split}).drop("_hot", "_t0", "_width")
+
+
+_SINGLE = "_single"
+
+
+def _keyed(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """An empty key means one series: give it a constant key column."""
+    key = list(key)
+    if key:
+        return df, key
+    return df.withColumn(_SINGLE, F.lit(0)), [_SINGLE]
+
+
 def smooth(
     df: DataFrame,
     value: str | Column,
@@ -450,7 +459,8 @@ def smooth(
             lo = float(math.floor(min(spec.seed, ext["a"] if ext["a"] is not None else spec.seed)))
         if hi is None:
             hi = float(math.ceil(max(spec.seed, ext["b"] if ext["b"] is not None else spec.seed)))
-    b = series_buckets(rows, key, order[0], target_rows, keep_split=True)
+    hot = hot_series(rows, key, order[0], target_rows)
+    b = series_buckets(rows, key, hot, order[0])
     key_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in b.schema.fields if f.name in key)
     grid = _grid(spec, lo, hi)
     seed = np.array([spec.seed])
@@ -498,7 +508,10 @@ def smooth(
         res[out] = ys
         return res
 
-    joined = b.join(starts, [*key, BUCKET], "left")
+    if hot.isEmpty():
+        joined = b.withColumn("_y0", F.lit(None).cast("double"))
+    else:
+        joined = b.join(starts, [*key, BUCKET], "left")
     res = joined.groupBy(*key, BUCKET).applyInPandas(replay, out_schema)
     return res.drop(_SINGLE) if single else res
 

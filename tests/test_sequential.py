@@ -1,7 +1,7 @@
 """Bucketed ordered operators against straightforward sequential versions.
 
-A small ``target_rows`` forces many buckets per meter, so the values that
-cross bucket edges are exercised.
+Narrow buckets and a small ``target_rows`` force many buckets per meter, so the
+values that cross bucket edges are exercised.
 """
 
 import math
@@ -41,7 +41,7 @@ def _brute_prev(pdf):
 
 def test_previous_power_crosses_buckets(readings, valid_pdf):
     v = layers.valid_readings(readings)
-    got = sequential.power_spike(v, target_rows=40).select("meter_id", "seq", "timestamp", "received_at", "prev_power_kw", "spike_pct").toPandas()
+    got = sequential.power_spike(v, bucket_seconds=600).select("meter_id", "seq", "timestamp", "received_at", "prev_power_kw", "spike_pct").toPandas()
     exp = _brute_prev(valid_pdf)
     assert len(got) == len(exp)
     # Rows tying on the full order key may come in any order; compare per key.
@@ -79,7 +79,7 @@ def _brute_code(pdf):
 
 def test_classify_faults_matches_sequential_rules(readings, valid_pdf):
     v = layers.valid_readings(readings)
-    got = sequential.classify_faults(v, target_rows=50).groupBy("rule_fault_num").count().toPandas()
+    got = sequential.classify_faults(v, bucket_seconds=600).groupBy("rule_fault_num").count().toPandas()
     exp = pd.Series(_brute_code(valid_pdf)).value_counts()
     got = got.set_index("rule_fault_num")["count"]
     for code in range(4):
@@ -159,11 +159,25 @@ def _brute_episodes(pdf):
     return pd.DataFrame(eps, columns=["meter_id", "start_seq", "t0", "t1", "readings", "worst_fault"])
 
 
-def test_fault_episodes_across_buckets(readings, valid_pdf):
-    got = sequential.fault_episodes(layers.valid_readings(readings), target_rows=35).toPandas()
+@pytest.mark.parametrize("bucket_seconds", [60, 7200, 10_000_000])
+def test_fault_episodes_across_buckets(readings, valid_pdf, bucket_seconds):
+    got = sequential.fault_episodes(layers.valid_readings(readings), bucket_seconds).toPandas()
     exp = _brute_episodes(valid_pdf)
     assert len(got) == len(exp)
     got = got.sort_values(["meter_id", "start_seq", "start_time"]).reset_index(drop=True)
     exp = exp.sort_values(["meter_id", "start_seq", "t0"]).reset_index(drop=True)
     assert (got["readings"].to_numpy() == exp["readings"].to_numpy()).all()
     assert (got["worst_fault"].to_numpy() == exp["worst_fault"].to_numpy()).all()
+
+
+def test_full_readings_are_shuffled_once(spark, readings):
+    """Without broadcasts, only one exchange carries columns that no edge table needs."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sequential.power_spike(layers.valid_readings(readings))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    lines = plan.splitlines()
+    below = [next(x for x in lines[i + 1 :] if "Project" in x or "Aggregate" in x or "Sort" in x) for i, x in enumerate(lines) if "Exchange hashpartitioning" in x]
+    assert sum("solar_kw" in x for x in below) == 1

@@ -28,7 +28,8 @@ def _skewed(spark):
 def test_hot_meter_buckets_are_bounded(spark):
     df, _ = _skewed(spark)
     target = 500
-    sizes = sequential.series_buckets(df, ["meter_id"], "timestamp", target).groupBy("meter_id", sequential.BUCKET).count()
+    hot = sequential.hot_series(df, ["meter_id"], "timestamp", target)
+    sizes = sequential.series_buckets(df, ["meter_id"], hot).groupBy("meter_id", sequential.BUCKET).count()
     hot = sizes.filter("meter_id = 1").toPandas()
     assert len(hot) >= 8000 // target
     # Buckets follow time, so random arrival gives some spread around the target.
@@ -39,7 +40,7 @@ def test_hot_meter_buckets_are_bounded(spark):
 
 def test_previous_reading_on_skewed_meter(spark):
     df, pdf = _skewed(spark)
-    got = sequential.with_previous(df, ["meter_id"], ["power_kw"], target_rows=500).toPandas()
+    got = sequential.with_previous(df, ["meter_id"], ["power_kw"], bucket_seconds=86_400).toPandas()
     exp = pdf.sort_values(["meter_id", "timestamp", "seq"])
     exp["prev"] = exp.groupby("meter_id")["power_kw"].shift(1)
     m = got.merge(exp[["seq", "prev"]], on="seq")
