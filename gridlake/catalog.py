@@ -10,7 +10,7 @@ from gridlake.plans import dimensions, learning, pipelines, readings, series, st
 
 JOBS = {
     # gold facts and dimensions
-    "fact_grid_metrics": readings.fact_grid_metrics,
+    "fact_grid_metrics": pipelines.fact_grid_metrics,
     "fact_fixed_keys": readings.fact_fixed_keys,
     "fact_grid_metrics_by_meter_hour": readings.fact_grid_metrics_by_meter_hour,
     "dim_time": readings.dim_time,

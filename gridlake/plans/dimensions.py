@@ -58,20 +58,4 @@ def fact_with_location(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_with_price(spark: SparkSession, root: str) -> DataFrame:
     """Each meter's minute facts with the tariff version in force at the minute start."""
-    r = read_readings(spark, root)
-    timed = r.filter(F.col("timestamp").isNotNull())
-    facts = timed.groupBy("meter_id", F.date_trunc("minute", event_time("timestamp")).alias("window_start")).agg(
-        F.avg("power_kw").alias("avg_power_kw"), F.count(F.lit(1)).alias("event_count")
-    )
-    prices = history.price_history(r).withColumnRenamed("effective_date", "price_effective_date")
-    j = history.interval_join(
-        facts,
-        prices,
-        ["meter_id"],
-        "window_start",
-        ["price_value", "price_effective_date"],
-        start="price_effective_date",
-        bucket_seconds=600,
-        bounds=history.reading_bounds(timed),
-    )
-    return j.select("meter_id", "window_start", "avg_power_kw", "event_count", "price_value", "price_effective_date")
+    return history.minute_facts_with_price(read_readings(spark, root))

@@ -1,8 +1,8 @@
 """Jobs that write tables: gold star, quarantine, replay, backfill and incremental loads.
 
-Each job writes under a fresh folder of the session's checkpoint root and
-returns a DataFrame over the tables it wrote, so callers see what a
-downstream reader would see.
+Each job returns a DataFrame over the tables it wrote, so callers see what a
+downstream reader would see. Without a ``target`` it writes under a fresh
+folder of the session's checkpoint root.
 """
 
 from __future__ import annotations
@@ -19,6 +19,23 @@ from gridlake.sources.sinks import read_layer
 from gridlake.sources.tables import read_meters, read_readings
 
 
+def write_fact(r: DataFrame, path: str) -> DataFrame:
+    """Write the minute fact, one row per ``time_id``, by UTC date; returns the stored table.
+
+    A filter on ``fact_date`` reads only the days it names. A rerun writes a new
+    version, which replaces the rows readers see.
+    """
+    fact = gold.fact_grid_metrics(r).withColumn("fact_date", F.to_date("aggregated_timestamp"))
+    sinks.write_version(fact, path, ["fact_date"])
+    return sinks.read_latest_version(r.sparkSession, path)
+
+
+def fact_grid_metrics(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Per minute of reading time: demand, solar, temperature, worst fault, count, kept as a table in ``target``."""
+    target = target or work_dir(spark, "fact")
+    return write_fact(read_readings(spark, root), os.path.join(target, "fact_grid_metrics")).drop("fact_date")
+
+
 def write_gold_star(r: DataFrame, target: str) -> dict[str, str]:
     """Write the fact, time and observed-price tables under ``target``.
 
@@ -28,10 +45,8 @@ def write_gold_star(r: DataFrame, target: str) -> dict[str, str]:
     grain and is derived from the written fact instead of a second pass over
     the readings.
     """
-    spark = r.sparkSession
     paths = {name: os.path.join(target, name) for name in ("fact_grid_metrics", "dim_time", "dim_price")}
-    sinks.write_version(gold.fact_grid_metrics(r), paths["fact_grid_metrics"])
-    fact = sinks.read_latest_version(spark, paths["fact_grid_metrics"])
+    fact = write_fact(r, paths["fact_grid_metrics"])
     sinks.write_version(gold.dim_time_from_facts(fact), paths["dim_time"])
     sinks.write_version(gold.dim_price_observed(r), paths["dim_price"])
     return paths
@@ -49,9 +64,12 @@ def table_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return out
 
 
-def gold_star_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Build the gold star schema in one batch run and report each table's rows."""
-    target = work_dir(spark, "gold_star")
+def gold_star_batch(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Build the gold star schema in one batch run and report each table's rows.
+
+    A rerun on the same ``target`` replaces the rows that readers see.
+    """
+    target = target or work_dir(spark, "gold_star")
     paths = write_gold_star(read_readings(spark, root), target)
     return table_counts(spark, paths)
 

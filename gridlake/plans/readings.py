@@ -20,11 +20,6 @@ _ID = ["meter_id", "seq", "timestamp", "received_at"]
 
 # Gold facts and dimensions -------------------------------------------------
 
-def fact_grid_metrics(spark: SparkSession, root: str) -> DataFrame:
-    """Per minute of reading time: demand, solar, temperature, worst fault, count."""
-    return gold.fact_grid_metrics(read_readings(spark, root))
-
-
 def fact_fixed_keys(spark: SparkSession, root: str) -> DataFrame:
     """The documented fact variant with constant keys and no temperature."""
     return gold.fact_fixed_keys(read_readings(spark, root))

@@ -2,8 +2,9 @@
 
 Each job starts its queries with an ``availableNow`` trigger, waits for them,
 and returns a batch DataFrame over the table it maintains: the final state
-after every message. Checkpoints live beside the tables, so running the
-same job again on the same folders resumes instead of starting over.
+after every message. Checkpoints live beside the tables in ``target``, so
+calling a job again with the same ``target`` goes on where it stopped and adds
+nothing twice. Without one, a job works in a fresh folder.
 """
 
 from __future__ import annotations
@@ -23,48 +24,48 @@ def _topic(root: str) -> str:
     return table_path(root, "meter_messages")
 
 
-def _run_one(spark: SparkSession, root: str, layer: str, name: str):
+def _run_one(spark: SparkSession, root: str, layer: str, name: str, target: str | None):
     prepare(spark)
-    base = work_dir(spark, name)
-    target, ckpt = os.path.join(base, "tables"), os.path.join(base, "checkpoints")
-    jobs.wait_all(jobs.run_medallion(spark, _topic(root), target, ckpt, layers_to_run=(layer,)))
-    return jobs.read_medallion_table(spark, target, layer)
+    base = target or work_dir(spark, name)
+    tables, ckpt = os.path.join(base, "tables"), os.path.join(base, "checkpoints")
+    jobs.wait_all(jobs.run_medallion(spark, _topic(root), tables, ckpt, layers_to_run=(layer,)))
+    return jobs.read_medallion_table(spark, tables, layer)
 
 
-def bronze_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+def bronze_stream_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stream the topic into the bronze table."""
-    return _run_one(spark, root, "bronze_raw_data", "bronze_stream")
+    return _run_one(spark, root, "bronze_raw_data", "bronze_stream", target)
 
 
-def silver_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+def silver_stream_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Stream the topic into the silver table."""
-    return _run_one(spark, root, "silver_validated_data", "silver_stream")
+    return _run_one(spark, root, "silver_validated_data", "silver_stream", target)
 
 
-def gold_fact_stream(spark: SparkSession, root: str) -> DataFrame:
+def gold_fact_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Keep the minute fact current as messages stream in, late ones included."""
-    return _run_one(spark, root, "fact_grid_metrics", "gold_fact_stream")
+    return _run_one(spark, root, "fact_grid_metrics", "gold_fact_stream", target)
 
 
-def gold_dim_time_stream(spark: SparkSession, root: str) -> DataFrame:
+def gold_dim_time_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Keep the time dimension current on the stream."""
-    return _run_one(spark, root, "dim_time", "gold_dim_time_stream")
+    return _run_one(spark, root, "dim_time", "gold_dim_time_stream", target)
 
 
-def gold_dim_price_stream(spark: SparkSession, root: str) -> DataFrame:
+def gold_dim_price_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Keep the observed price dimension current on the stream."""
-    return _run_one(spark, root, "dim_price", "gold_dim_price_stream")
+    return _run_one(spark, root, "dim_price", "gold_dim_price_stream", target)
 
 
-def medallion_run(spark: SparkSession, root: str) -> DataFrame:
+def medallion_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Run the five sinks on the topic and report each table's rows."""
     prepare(spark)
-    base = work_dir(spark, "medallion")
-    target, ckpt = os.path.join(base, "tables"), os.path.join(base, "checkpoints")
-    jobs.wait_all(jobs.run_medallion(spark, _topic(root), target, ckpt))
+    base = target or work_dir(spark, "medallion")
+    tables, ckpt = os.path.join(base, "tables"), os.path.join(base, "checkpoints")
+    jobs.wait_all(jobs.run_medallion(spark, _topic(root), tables, ckpt))
     parts = []
     for name in ("bronze_raw_data", "silver_validated_data", "dim_time", "dim_price", "fact_grid_metrics"):
-        t = jobs.read_medallion_table(spark, target, name)
+        t = jobs.read_medallion_table(spark, tables, name)
         parts.append(t.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("layer"), "row_count"))
     out = parts[0]
     for p in parts[1:]:
@@ -72,10 +73,10 @@ def medallion_run(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def gold_fact_stream_bounded_state(spark: SparkSession, root: str) -> DataFrame:
+def gold_fact_stream_bounded_state(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Minute facts with a 5-second watermark; minutes closed by it ignore later readings."""
     prepare(spark)
-    base = work_dir(spark, "gold_fact_bounded")
+    base = target or work_dir(spark, "gold_fact_bounded")
     path, ckpt = os.path.join(base, "fact"), os.path.join(base, "checkpoint")
     d = jobs.decoded(jobs.topic_stream(spark, _topic(root)))
     q = sinks.append_stream(jobs.bounded_fact(d), path, ckpt)
@@ -83,10 +84,10 @@ def gold_fact_stream_bounded_state(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def price_history_stream(spark: SparkSession, root: str) -> DataFrame:
+def price_history_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Keep each meter's price versions correct as messages stream in."""
     prepare(spark)
-    base = work_dir(spark, "price_history_stream")
+    base = target or work_dir(spark, "price_history_stream")
     d = jobs.decoded(jobs.topic_stream(spark, _topic(root)))
     q = (
         d.writeStream.option("checkpointLocation", os.path.join(base, "checkpoint"))
@@ -98,12 +99,18 @@ def price_history_stream(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_price_history(spark, base)
 
 
-def track_series_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Per-meter streaming spikes, rule fault codes and smoothed values."""
+def track_series_stream(
+    spark: SparkSession, root: str, target: str | None = None, files_per_trigger: int = 8
+) -> DataFrame:
+    """Per-meter streaming spikes, rule fault codes and smoothed values.
+
+    One task holds a meter's messages of a micro-batch, so a backlog is taken
+    ``files_per_trigger`` landed files at a time.
+    """
     prepare(spark)
-    base = work_dir(spark, "track_series")
+    base = target or work_dir(spark, "track_series")
     path, ckpt = os.path.join(base, "series"), os.path.join(base, "checkpoint")
-    d = jobs.decoded(jobs.topic_stream(spark, _topic(root)))
+    d = jobs.decoded(jobs.topic_stream(spark, _topic(root), files_per_trigger))
     q = sinks.append_stream(jobs.track_series(d), path, ckpt)
     q.awaitTermination()
     return spark.read.parquet(path)

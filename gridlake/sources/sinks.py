@@ -159,7 +159,7 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return storage.numbered(spark, path, "version", complete=True)
 
 
-def write_version(df: DataFrame, path: str) -> int:
+def write_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Write ``df`` as the next version of the table at ``path``; returns its number.
 
     Earlier versions stay in place, so a rerun never deletes what an earlier
@@ -167,7 +167,10 @@ def write_version(df: DataFrame, path: str) -> int:
     """
     done = _versions(df.sparkSession, path)
     version = (done[-1] + 1) if done else 0
-    df.write.mode("errorifexists").parquet(os.path.join(path, f"version={version}"))
+    w = (df.repartition(*partition_by) if partition_by else df).write.mode("errorifexists")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(os.path.join(path, f"version={version}"))
     return version
 
 
