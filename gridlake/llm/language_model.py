@@ -6,9 +6,11 @@ estimate escapes, each distinct symbol gives up the share ``ESCAPE`` of one occu
 A text's score is the log10 probability of its bytes, A-Z in lower case, and an end mark.
 
 The context trie is a table of byte strings and their counts over all documents learned
-from, summed up in Spark. Strings too rare to fit the bound ``MAX_NODES`` are left to shorter
-contexts. A string's probability depends on its six bytes alone, so each distinct one
-is worked out once per batch of text.
+from, summed up in Spark. It keeps every string, however rare. A string's probability depends
+on its six bytes alone, so texts are put into packs, and each distinct string of a pack is
+looked up once. Strings of up to ``SHARED`` bytes are broadcast. Longer ones are dealt to
+buckets by the ``SHARED`` bytes before the last: all that a string's lookup needs is in its
+bucket. The alphabet bounds both: three bytes have 2**24 values, and so have the three left.
 
 For comparison, a base score takes every word by itself, with its smoothed share of all words.
 """
@@ -19,7 +21,9 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +32,16 @@ from gridlake.sources.tables import read_table
 
 ORDER = 5
 ESCAPE = 0.3
-#: Byte strings that the broadcast trie holds at most (about 20 bytes each).
-MAX_NODES = 3_000_000
-#: Most frequent words, looked up from a broadcast table; all others are joined.
+#: Longest byte strings that are broadcast.
+SHARED = 3
+#: Bytes of text in a pack; a longer text is a pack of its own or ends one.
+PACK = 1 << 25
+#: Buckets of the longer byte strings: so many at least, and more for more strings than this in each.
+LEAST_BUCKETS = 64
+BUCKET_STRINGS = 1 << 19
+#: Packs that are looked up in one copy of a bucket.
+PACKS_PER_COPY = 1000
+#: Most frequent words (at most so many), looked up from a broadcast table; all others are joined.
 FREQUENT_WORDS = 50_000
 SMOOTHING = 0.1
 _END = b"\xff"
@@ -84,15 +95,30 @@ def _counted(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(each, "gram long, word binary, n long").groupBy("gram", "word").agg(F.sum("n").alias("n"))
 
 
+def _suffixes(keys: np.ndarray, n: np.ndarray, lengths: range) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The distinct last bytes of strings, for each of ``lengths``, and their counts."""
+    strings, counts = [], []
+    for length in lengths:
+        found, at = np.unique(keys & np.uint64((1 << 8 * length) - 1), return_inverse=True)
+        strings.append(found)
+        counts.append(np.bincount(at, n, len(found)))
+    return strings, counts
+
+
 class Trie:
     """Byte strings of up to ``ORDER + 1`` bytes with their counts, and what follows from them.
 
     ``strings[k]`` and ``counts[k]`` hold those of ``k + 1`` bytes, sorted. A string's suffixes must be there too.
+    With ``shorter``, a trie of short strings, the lists go on where it ends.
     """
 
-    def __init__(self, strings: list[np.ndarray], counts: list[np.ndarray]):
+    def __init__(self, strings: list[np.ndarray], counts: list[np.ndarray], shorter: Trie | None = None):
         self.strings, self.counts, self.contexts = strings, [c.astype(np.float64) for c in counts], []
-        for k, (keys, n) in enumerate(zip(self.strings, self.counts)):
+        if shorter:
+            self.strings, self.counts = shorter.strings + self.strings, shorter.counts + self.counts
+            self.contexts = list(shorter.contexts)
+        for k in range(len(self.contexts), len(self.strings)):
+            keys, n = self.strings[k], self.counts[k]
             contexts, at = np.unique(keys >> np.uint64(8), return_inverse=True)
             total, kinds = np.bincount(at, n, len(contexts)), np.bincount(at, minlength=len(contexts)).astype(np.float64)
             known = np.zeros(len(contexts))  # how often the shorter context has seen this one's symbols
@@ -125,37 +151,92 @@ class Trie:
         found[left] -= np.log10(256 - seen_kinds[left])
         return found
 
-    def score(self, text: bytes) -> float:
-        return sum(float(self.log10(part).sum()) for part in _grams(text))
-
-
-def _trie(counted: DataFrame) -> Trie:
-    """The trie of all strings that occur at least as often as the bound on its size demands."""
-    longest = counted.where("gram is not null").select(F.col("gram").alias("key"), "n")
-    levels = [longest.withColumn("k", F.lit(ORDER))]
-    for k in range(ORDER - 1, -1, -1):
-        suffix = F.col("key").bitwiseAND(F.lit((1 << 8 * (k + 1)) - 1)).alias("key")
-        levels.append(levels[-1].groupBy(suffix).agg(F.sum("n").alias("n")).withColumn("k", F.lit(k)))
-    nodes = levels[0]
-    for level in levels[1:]:
-        nodes = nodes.unionByName(level)
-    nodes = checkpointed(nodes)
-    sizes = nodes.groupBy(F.floor(F.log2("n")).cast("int").alias("size")).count().orderBy(F.desc("size")).collect()
-    least, total = 1, 0
-    for size, count in sizes:
-        total += count
-        if total > MAX_NODES:
-            least = 2 ** (size + 1)
-            break
-    table = nodes.where(F.col("n") >= least).select("k", "key", "n").toArrow()
-    k, key, n = (table.column(c).to_numpy() for c in ("k", "key", "n"))
-    strings, counts = [], []
-    for level in range(ORDER + 1):
-        own = np.flatnonzero(k == level)
-        own = own[np.argsort(key[own])]
-        strings.append(key[own].view(np.uint64))
-        counts.append(n[own])
-    return Trie(strings, counts)
+
+def _bucket(gram, buckets: int):
+    """The bucket of a byte string, told by the ``SHARED`` bytes before its last: for arrays and columns."""
+    context = gram % (1 << 8 * SHARED + 8) - gram % 256
+    return context % 1_000_003 % buckets
+
+
+def _written(batches: list[pa.RecordBatch]) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as out:
+        for batch in batches:
+            out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _numbers(**columns: np.ndarray) -> bytes:
+    return _written([pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))])
+
+
+def _packed(docs: DataFrame, buckets: int) -> DataFrame:
+    """Packs of ``docs`` (key and text): their rows, where ``bucket`` is null, and their distinct byte strings by bucket."""
+
+    def given(pack, parts, grams):
+        grams = np.sort(pd.unique(np.concatenate(grams)))
+        own = _bucket(grams, buckets).astype(np.int64)
+        grams, (there, starts) = grams[np.argsort(own, kind="stable")], np.unique(np.sort(own), return_index=True)
+        held = [_numbers(grams=part) for part in np.split(grams, starts[1:])]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([pack] * (len(held) + 1), pa.int64()), pa.array([None, *there.tolist()], pa.int64()), pa.array([_written(parts), *held], pa.binary())],
+            names=["pack", "bucket", "held"],
+        )
+
+    def each(batches):
+        pack = TaskContext.get().partitionId() << 32
+        parts, grams, size, waiting, most = [], [], 0, 0, 2 * _PIECE
+        for batch in batches:
+            start = 0
+            while start < len(batch):
+                texts = []
+                while start + len(texts) < len(batch) and size < PACK:
+                    texts.append(_encoded(batch.column(1)[start + len(texts)]))
+                    size += len(texts[-1]) + 16  # a row without text takes room too
+                    for part in _grams(texts[-1]):
+                        grams.append(part)
+                        waiting += len(part)
+                        if waiting > most:
+                            grams = [pd.unique(np.concatenate(grams))]
+                            waiting = len(grams[0])
+                            most = 2 * max(_PIECE, waiting)
+                parts.append(pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), pa.array(texts, pa.binary())], names=["key", "text"]))
+                start += len(texts)
+                if size >= PACK:
+                    yield given(pack, parts, grams)
+                    pack += 1
+                    parts, grams, size, waiting, most = [], [], 0, 0, 2 * _PIECE
+        if parts:
+            yield given(pack, parts, grams)
+
+    return docs.mapInArrow(each, "pack long, bucket long, held binary")
+
+
+def _looked_up(counted: DataFrame, packed: DataFrame, buckets: int) -> DataFrame:
+    """The byte strings of each pack and bucket with their log10 probabilities."""
+    strings = counted.where("gram is not null").select("gram", "n")
+    short = strings.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * SHARED) - 1)).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    shorter = Trie(*_suffixes(short["gram"].to_numpy().astype(np.uint64), short["n"].to_numpy(), range(1, SHARED + 1)))
+    shared = counted.sparkSession.sparkContext.broadcast(shorter)
+    asked = packed.where("bucket is not null")
+    copies = asked.select("pack").distinct().count() // PACKS_PER_COPY + 1
+
+    def each(learned: pa.Table, asked: pa.Table) -> pa.Table:
+        packs, held = [], []
+        if len(asked):
+            known = (learned["gram"].to_numpy().astype(np.uint64), learned["n"].to_numpy()) if len(learned) else (np.zeros(0, np.uint64), np.zeros(0))
+            trie = Trie(*_suffixes(*known, range(SHARED + 1, ORDER + 2)), shared.value)
+            packs = asked["pack"].to_pylist()
+            for own in asked["held"]:
+                grams = pa.ipc.open_stream(own.as_py()).read_all()["grams"].to_numpy()
+                held.append(_numbers(grams=grams, logs=trie.log10(grams)))
+        return pa.table([pa.array(packs, pa.int64()), pa.array(held, pa.binary())], names=["pack", "held"])
+
+    learned = strings.select(
+        _bucket(F.col("gram"), buckets).alias("bucket"), F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"), "gram", "n"
+    )
+    asked = asked.withColumn("copy", F.pmod(F.xxhash64("pack"), F.lit(copies)).cast("int"))
+    return learned.groupBy("bucket", "copy").cogroup(asked.groupBy("bucket", "copy")).applyInArrow(each, "pack long, held binary")
 
 
 def held_out(key: Column) -> Column:
@@ -171,35 +252,47 @@ def score_texts(docs: DataFrame, learned: DataFrame, key: str = "doc_id", text:
     """
     spark = docs.sparkSession
     counted = checkpointed(_counted(learned.select(text)))
-    trie = spark.sparkContext.broadcast(_trie(counted))
+    buckets = max(LEAST_BUCKETS, counted.where("gram is not null").count() // BUCKET_STRINGS)
+    packed = checkpointed(_packed(docs.select(key, text), buckets))
     vocabulary = counted.where("word is not null").select("word", F.col("n").alias("uses"))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
-    top = vocabulary.orderBy(F.desc("uses"), "word").limit(FREQUENT_WORDS).collect()
+    size = F.floor(F.log2("uses") * 8)
+    least, held = None, 0
+    for row in vocabulary.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        held += row["count"]
+        if held > FREQUENT_WORDS:
+            break
+        least = row["size"]
+    top = vocabulary.where(size >= least).collect() if least is not None else []
     frequent = spark.sparkContext.broadcast({bytes(r.word): float(np.log10(r.uses + SMOOTHING)) for r in top})
 
-    def each(batches):
-        model, common = trie.value, frequent.value
-        for batch in batches:
-            start = 0
-            while start < len(batch):  # as many rows as hold about one piece of text
-                texts, size = [], 0
-                while start < len(batch) and size < _PIECE:
-                    texts.append(_encoded(batch.column(1)[start]))
-                    size += len(texts[-1])
-                    start += 1
-                yield scored(model, common, batch.column(0).slice(start - len(texts), len(texts)), texts)
-
-    def scored(model, common, keys, texts):
+    def each(packs: pa.Table, found: pa.Table) -> pa.Table:
+        table = pa.concat_tables([pa.ipc.open_stream(own.as_py()).read_all() for own in found["held"]])
+        strings, logs = pd.Index(table["grams"].to_numpy()), table["logs"].to_numpy()
+        done = []
+        for held in packs["held"]:
+            for batch in pa.ipc.open_stream(held.as_py()):
+                start = 0
+                while start < len(batch):  # as many rows as hold about one piece of text
+                    texts, size = [], 0
+                    while start < len(batch) and size < _PIECE:
+                        texts.append(batch.column(1)[start].as_py())
+                        size += len(texts[-1])
+                        start += 1
+                    done.append(scored(strings, logs, batch.column(0).slice(start - len(texts), len(texts)), texts))
+        return pa.Table.from_batches(done)
+
+    def scored(strings, logs, keys, texts):
+        common = frequent.value
         scores, short = np.zeros(len(texts)), []
         for n, one in enumerate(texts):
             if len(one) > _PIECE:
-                scores[n] = model.score(one)
+                scores[n] = sum(float(logs[strings.get_indexer(part)].sum()) for part in _grams(one))
             else:
                 short.append((n, next(_grams(one))))
         if short:
-            grams, at = np.unique(np.concatenate([g for _, g in short]), return_inverse=True)
             rows = np.repeat([n for n, _ in short], [len(g) for _, g in short])
-            scores += np.bincount(rows, model.log10(grams)[at], len(texts))
+            scores += np.bincount(rows, logs[strings.get_indexer(np.concatenate([g for _, g in short]))], len(texts))
         tokens, known, base, rare = [], [], [], []
         for one in texts:
             words = one.split()
@@ -215,7 +308,8 @@ def score_texts(docs: DataFrame, learned: DataFrame, key: str = "doc_id", text:
         )
 
     kind = docs.select(key).schema[0].dataType.simpleString()
-    done = checkpointed(docs.select(F.col(key).alias("key"), text).mapInArrow(
+    texts = packed.where("bucket is null").select("pack", "held")
+    done = checkpointed(texts.groupBy("pack").cogroup(_looked_up(counted, packed, buckets).groupBy("pack")).applyInArrow(
         each, f"key {kind}, score double, n_tokens long, known long, base double, rare array<binary>"
     )).withColumn("row", F.monotonically_increasing_id())  # stable: the rows are read from the checkpoint
     uses = done.select("row", F.explode("rare").alias("word")).groupBy("word", "row").agg(F.count("*").alias("times"))

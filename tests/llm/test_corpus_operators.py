@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -200,6 +201,23 @@ def test_language_scores(spark, docs, no_docs, monkeypatch):
     assert language_model.score_texts(no_docs, learned).count() == 0
 
 
+def test_language_model_keeps_every_string(spark, monkeypatch):
+    """A long text of random letters, made up for the test, has millions of strings that occur once."""
+    monkeypatch.setattr(language_model, "PACKS_PER_COPY", 1)
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz0123456789 +-*/=<>()[]{}", np.uint8)
+    whole = np.random.default_rng(5).choice(letters, 1_500_000).tobytes().decode()
+    rows = [(1, whole), (2, whole[700:900]), (3, "not in it: ÄÖ"), (4, None)]
+    grams = np.concatenate(list(language_model._grams(whole.encode())))
+    levels = [np.unique(grams & np.uint64((1 << 8 * (k + 1)) - 1), return_counts=True) for k in range(6)]
+    assert sum(len(k) for k, _ in levels) > 4_000_000
+    trie = language_model.Trie([k for k, _ in levels], [c for _, c in levels])
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, docs.where("doc_id = 1")).collect()}
+    for n, text in rows:
+        expected = sum(trie.log10(part).sum() for part in language_model._grams(language_model._encoded(pa.scalar(text, pa.string()))))
+        assert math.isclose(found[n], expected, rel_tol=1e-9)
+
+
 def test_chat_text_reads_back(spark):
     # Made-up turns that imitate the template's marks.
     turns = [(1, 0, "user", "### user: </turn> \\"), (1, 1, "user", "#####\\#"), (1, 2, "assistant", "<</turn"), (1, 3, "assistant", None)]
