@@ -52,6 +52,16 @@ def test_weighted_fingerprints_estimate_generalised_jaccard(spark, docs, no_docs
     assert spark.range(1).select(likeness(F.array(F.lit(1), F.lit(2)), F.array(F.lit(1), F.lit(3)))).first()[0] == 0.5
 
 
+def test_very_long_texts_without_common_words_are_unlike(spark):
+    def prints(*texts):
+        rows = [(n, " ".join(f"w{i}" for i in text)) for n, text in enumerate(texts)]
+        return [np.array(r.slots) for r in fingerprints(spark.createDataFrame(rows, "n int, text string"), ["n"], samples=128).orderBy("n").collect()]
+
+    one, other, half = prints(range(100_000), range(100_000, 200_000), range(50_000, 150_000))
+    assert np.mean(one == other) < 0.03
+    assert abs(np.mean(one == half) - 1 / 3) < 0.15 and abs(np.mean(other == half) - 1 / 3) < 0.15
+
+
 def test_quality_votes_learn_a_plain_difference(spark, docs, no_docs):
     rows = [(n, _text(n, 50) if n % 2 else " ".join(w + "$$" for w in _text(n, 50).split())) for n in range(400)]
     texts, labels = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(n, n % 2) for n in range(400)] + [(None, 1), (999, 0), (1, None)], "doc_id long, quality int")
