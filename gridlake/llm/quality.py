@@ -105,6 +105,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     """
     usable = labels.where(F.col(label).isin(0, 1) & ~held_out(F.col(key)) & F.col(key).isNotNull())
     usable = usable.groupBy(F.col(key).alias("key")).agg(F.min(label).alias("label"))
+    usable = usable.join(docs.select(F.col(key).alias("key")), "key", "left_semi")
     taken = usable.orderBy(F.xxhash64("key"), "key").limit(MAX_EXAMPLES)
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(taken), "key")
 

@@ -74,6 +74,13 @@ def test_quality_votes_learn_a_plain_difference(spark, docs, no_docs):
     assert quality.with_score(docs, empty).where("score != 0.5").count() == 0 and quality.with_score(no_docs, model).count() == 0
 
 
+def test_quality_sample_is_taken_from_labels_with_a_document(spark, monkeypatch):
+    monkeypatch.setattr(quality, "MAX_EXAMPLES", 20)
+    texts = spark.createDataFrame([(n, _text(n, 20)) for n in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(n, n % 2) for n in range(3000)], "doc_id long, quality int")
+    assert len(quality.fit(texts, labels).labels) == 20
+
+
 def _simhash(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 4]).encode(), 42) for i in range(max(1, len(words) - 3))] if words else []
