@@ -36,10 +36,10 @@ INDEX_SCHEMA = "archive string, offset long, length long, record_id string, reco
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """``page_id`` and ``refers_to``, the smallest page id with the same payload, of all later copies."""
+    """``page_id``, payload ``digest`` and ``refers_to``, the smallest page id with the same payload, of all later copies."""
     keyed = pages.where(F.octet_length("html") >= MIN_REVISIT_BYTES).select("page_id", F.sha2("html", 256).alias("digest"))
     first = keyed.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
-    return keyed.join(first, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return keyed.join(first, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
@@ -51,7 +51,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     later = checkpointed(revisits(pages))
     later = F.broadcast(later) if later.count() <= BROADCAST_REVISITS else later
-    pages = pages.join(later, "page_id", "left")
+    pages = pages.withColumn("digest", F.sha2("html", 256)).join(later, ["page_id", "digest"], "left")
     again = F.col("refers_to").isNotNull()
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     http = F.concat(
@@ -66,7 +66,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(again, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <" + _ID), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
         F.lit(">\r\nWARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
-        F.lit("\r\nWARC-Target-URI: "), url, F.lit("\r\nWARC-Payload-Digest: sha256:"), F.sha2("html", 256),
+        F.lit("\r\nWARC-Target-URI: "), url, F.lit("\r\nWARC-Payload-Digest: sha256:"), F.col("digest"),
         F.lit("\r\n"), refers, F.lit("Content-Type: application/http;msgtype=response\r\nContent-Length: "),
         F.octet_length("http").cast("string"), F.lit("\r\n\r\n"), F.col("http"),
     )

@@ -126,6 +126,15 @@ def test_archives_round_trip(spark):
     assert found[1].url == "http://a/%0D%0AX: y"
 
 
+def test_archives_keep_each_payload_of_a_repeated_page_id(spark):
+    pages = [(1, "u", "a" * 200), (2, "u", "a" * 200), (2, "u", "b" * 200)]
+    streams, folder = work_dir(spark, "streams"), work_dir(spark, "archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), streams)
+    assert warc.normalise(spark, streams, folder) == 3
+    found = {(r.page_id, r.refers_to, r.payload and bytes(r.payload)) for r in warc.read_records(spark, folder).collect()}
+    assert found == {(1, None, b"a" * 200), (2, 1, None), (2, None, b"b" * 200)}
+
+
 def test_shards_are_gapless_and_grow_by_one(spark, docs, no_docs):
     keys = spark.range(20000).withColumn("shard", F.lit("mine"))
     grown = keys.select(sharding.jump_shard(F.col("id"), 10).alias("a"), sharding.jump_shard(F.col("id"), 11).alias("b"), sharding.jump_shard(F.col("id"), 500).alias("c"))
