@@ -17,12 +17,14 @@ through Spark so the same code works on any shared file system:
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlake.functions.rules import event_time, time_id
+from gridlake.schema import FACT_COLUMNS
 from gridlake.sources import sinks, storage
 
 _COMMITS = "_commits"
@@ -49,8 +51,8 @@ def _commit_count(spark: SparkSession, root: str) -> int:
 
 # Minute-fact state ---------------------------------------------------------
 
-def fact_partials(r: DataFrame) -> list[Column]:
-    """Mergeable state of the minute fact."""
+def minute_partials() -> list[Column]:
+    """Mergeable state of the minute fact's measures."""
     return [
         F.sum("power_kw").alias("power_sum"),
         F.count("power_kw").alias("power_n"),
@@ -60,7 +62,6 @@ def fact_partials(r: DataFrame) -> list[Column]:
         F.count("temperature_c").alias("temp_n"),
         F.max("fault_num").alias("max_fault_num"),
         F.count(F.lit(1)).alias("event_count"),
-        F.max("received_at").alias("last_received_at"),
     ]
 
 
@@ -68,18 +69,30 @@ _SUMS = ["power_sum", "power_n", "solar_sum", "solar_n", "temp_sum", "temp_n", "
 _MAXES = ["max_fault_num", "last_received_at"]
 
 
-def fact_from_state(state: DataFrame) -> DataFrame:
-    """Fact columns from merged state; a mean or sum over no values is NULL."""
-    return state.select(
-        time_id("minute_start").alias("time_id"),
+def merged_partials(partials: DataFrame, key: Sequence[str], *more: Column) -> DataFrame:
+    """One row of state per key, from any number of them."""
+    return partials.groupBy(*key).agg(*[F.sum(c).alias(c) for c in _SUMS], F.max("max_fault_num").alias("max_fault_num"), *more)
+
+
+def minute_measures() -> list[Column]:
+    """The fact's measures from merged state; a mean or sum over no values is NULL."""
+    return [
         F.when(F.col("power_n") > 0, F.col("power_sum") / F.col("power_n")).alias("avg_power_kw"),
-        F.col("max_fault_num").cast("int").alias("max_fault_num"),
         F.when(F.col("solar_n") > 0, F.col("solar_sum")).alias("total_solar_generated"),
+        F.col("max_fault_num").cast("int").alias("max_fault_num"),
         F.when(F.col("temp_n") > 0, F.col("temp_sum") / F.col("temp_n")).alias("avg_temperature_c"),
         F.col("event_count").cast("bigint").alias("event_count"),
+    ]
+
+
+def fact_from_state(state: DataFrame) -> DataFrame:
+    """Fact columns from merged state."""
+    return state.select(
+        time_id("minute_start").alias("time_id"),
+        *minute_measures(),
         F.col("minute_start").alias("aggregated_timestamp"),
         "last_received_at",
-    )
+    ).select(*FACT_COLUMNS, "last_received_at")
 
 
 def arrival_batch(width_seconds: int = 3600) -> Column:
@@ -118,7 +131,7 @@ def upsert_fact_by_arrival(
             return 0
         timed = timed.filter(F.col("batch_id") <= F.lit(ids[-1]))
     partial = timed.groupBy("batch_id", F.date_trunc("minute", event_time("timestamp")).alias("minute_start")).agg(
-        *fact_partials(timed)
+        *minute_partials(), F.max("received_at").alias("last_received_at")
     )
     if committed is not None and storage.exists(spark, log):
         current = _current_state(_committed_log(spark, root))

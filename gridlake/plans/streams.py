@@ -10,14 +10,15 @@ nothing twice. Without one, a job works in a fresh folder.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.session import prepare, work_dir
 from gridlake.sources import sinks
-from gridlake.sources.tables import table_path
-from gridlake.streaming import jobs
+from gridlake.sources.tables import read_meters, table_path
+from gridlake.streaming import alerts, ingest, jobs
 
 
 def _topic(root: str) -> str:
@@ -114,3 +115,56 @@ def track_series_stream(
     q = sinks.append_stream(jobs.track_series(d), path, ckpt)
     q.awaitTermination()
     return spark.read.parquet(path)
+
+
+def _run_batches(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    target: str | None,
+    prepared: Callable[[DataFrame], DataFrame],
+    sink: Callable[[str], Callable[[DataFrame, int], None]],
+    files_per_trigger: int | None,
+) -> str:
+    """Run a sink that handles micro-batches over the topic; returns the folder of its tables."""
+    prepare(spark)
+    base = target or work_dir(spark, name)
+    tables = os.path.join(base, "tables")
+    topic = prepared(jobs.topic_stream(spark, _topic(root), files_per_trigger))
+    sinks.run_batches(topic, os.path.join(base, "checkpoint"), sink(tables)).awaitTermination()
+    return tables
+
+
+def zone_alerts_stream(spark: SparkSession, root: str, target: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """One alert for each network zone and spell of blackout-risk reports, with how many meters are affected."""
+    meters = read_meters(spark, root)
+    tables = _run_batches(
+        spark, root, "zone_alerts", target, lambda t: alerts.fault_reports(jobs.decoded(t), meters), alerts.zone_alert_sink, files_per_trigger
+    )
+    return alerts.read_zone_alerts(spark, tables)
+
+
+def silent_meter_alarms_stream(spark: SparkSession, root: str, target: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """An alarm for every silence of a meter of more than a day, cleared when the meter is heard again."""
+    tables = _run_batches(
+        spark, root, "silent_meters", target, lambda t: jobs.decoded(t).select("meter_id", "event_time"), alerts.silence_sink, files_per_trigger
+    )
+    return alerts.read_silence_alarms(spark, tables)
+
+
+def silver_dedup_stream(spark: SparkSession, root: str, target: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Silver rows without readings that were sent again."""
+    tables = _run_batches(spark, root, "silver_dedup", target, jobs.decoded, ingest.dedup_sink, files_per_trigger)
+    return ingest.read_deduplicated(spark, tables)
+
+
+def live_error_rate(spark: SparkSession, root: str, target: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Messages and failures so far, summed from what each batch reported while it loaded."""
+    tables = _run_batches(spark, root, "live_errors", target, lambda t: t, ingest.counted_load_sink, files_per_trigger)
+    return ingest.read_error_rate(spark, tables)
+
+
+def late_readings_repair(spark: SparkSession, root: str, target: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Minute facts published as minutes close, put right from the table of late messages."""
+    tables = _run_batches(spark, root, "late_repair", target, jobs.decoded, ingest.closing_facts_sink, files_per_trigger)
+    return ingest.repaired_facts(spark, tables)

@@ -17,7 +17,7 @@ folders are left in place and no longer read.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,15 +52,18 @@ def latest_snapshot(spark: SparkSession, root: str, below: int | None = None) ->
     return max((n for n in done if below is None or n < below), default=None)
 
 
-def read_batches(spark: SparkSession, root: str, schema=None, below: int | None = None) -> DataFrame | None:
+def read_batches(
+    spark: SparkSession, root: str, schema=None, below: int | None = None, before: int | None = None
+) -> DataFrame | None:
     """Rows of the newest snapshot and later batches, with their ``batch_id``.
 
     Batch folders are read by path, so older ones are never listed. A job that writes
-    snapshot ``N`` passes ``below=N`` and thus never reads what it is about to replace.
+    snapshot ``N`` passes ``below=N`` and thus never reads what it is about to replace;
+    one that writes batch ``N`` passes ``before=N`` and sees the table as it was then.
     None when nothing is written yet.
     """
-    upto = latest_snapshot(spark, root, below)
-    later = [n for n in storage.numbered(spark, root, BATCH_COL) if upto is None or n > upto]
+    upto = latest_snapshot(spark, root, below if before is None else before)
+    later = [n for n in storage.numbered(spark, root, BATCH_COL) if (upto is None or n > upto) and (before is None or n < before)]
     reader = spark.read if schema is None else spark.read.schema(schema)
     rows = None
     if later:
@@ -72,6 +75,12 @@ def read_batches(spark: SparkSession, root: str, schema=None, below: int | None
     return snap if rows is None else rows.unionByName(snap.select(rows.columns))
 
 
+def read_newest_batch(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the newest batch alone, for tables that each batch writes anew; None if there is none."""
+    done = [n for n in storage.numbered(spark, root, BATCH_COL, complete=True) if before is None or n < before]
+    return spark.read.parquet(_batch_dir(root, done[-1])) if done else None
+
+
 def compact(spark: SparkSession, root: str, current: DataFrame, upto: int, partition_by: Sequence[str] = ()) -> None:
     """Write ``current`` (the table's state through batch ``upto``) as a snapshot."""
     w = (current.repartition(*partition_by) if partition_by else current).write.mode("overwrite")
@@ -87,10 +96,10 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order: str = BATCH_COL)
 
 
 def read_keyed(
-    spark: SparkSession, root: str, keys: Sequence[str], schema=None, below: int | None = None
+    spark: SparkSession, root: str, keys: Sequence[str], schema=None, below: int | None = None, before: int | None = None
 ) -> DataFrame | None:
     """Current state of a keyed table: the newest batch's row for every key."""
-    rows = read_batches(spark, root, schema, below)
+    rows = read_batches(spark, root, schema, below, before)
     if rows is None:
         return None
     return latest_by_key(rows, keys).drop(BATCH_COL)
@@ -155,6 +164,36 @@ def upsert_stream(
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
+#: Marks a row that takes its key out of a merged table.
+REMOVED = "removed"
+
+
+def read_merged(spark: SparkSession, root: str, keys: Sequence[str], before: int | None = None) -> DataFrame | None:
+    """Rows of a table kept by :func:`merge_batch`; with ``before`` as they were before that batch. None if it was never written."""
+    rows = read_keyed(spark, root, keys, before=before)
+    return None if rows is None else rows.where(~F.col(REMOVED)).drop(REMOVED)
+
+
+def merge_batch(
+    changed: DataFrame, root: str, batch_id: int, keys: Sequence[str], compact_every: int = 20
+) -> None:
+    """Write the rows of a keyed table that a batch adds, changes or takes out (``removed``).
+
+    What changed may depend on the table itself, read with ``before=batch_id``, so that a
+    replayed batch finds the table as it was and gives the same rows again.
+    """
+    spark = changed.sparkSession
+    write_batch(changed, root, batch_id)
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        compact(spark, root, read_keyed(spark, root, keys, below=batch_id).where(~F.col(REMOVED)), batch_id)
+
+
+def run_batches(df: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], trigger: dict | None = None):
+    """Start a stream that hands each micro-batch with its number to ``handle``."""
+    w = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
+    return w.trigger(**(trigger or {"availableNow": True})).start()
+
+
 def _versions(spark: SparkSession, path: str) -> list[int]:
     return storage.numbered(spark, path, "version", complete=True)
 
