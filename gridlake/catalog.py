@@ -1,103 +1,21 @@
 """Every job by name: ``JOBS[name](spark, root)`` returns the job's DataFrame.
 
 ``root`` is the folder holding the landed tables (``meter_readings.parquet``,
-``meter_messages.parquet``, ``meters.parquet``, ``zone_changes.parquet``).
+``meter_messages.parquet``, ``meters.parquet``, ``zone_changes.parquet``). A job is any
+public function of a module of :mod:`gridlake.plans` that takes a session and that folder first.
 """
 
 from __future__ import annotations
 
-from gridlake.plans import dimensions, learning, pipelines, readings, series, streams, topic
+import inspect
+from types import ModuleType
 
-JOBS = {
-    # gold facts and dimensions
-    "fact_grid_metrics": pipelines.fact_grid_metrics,
-    "fact_fixed_keys": readings.fact_fixed_keys,
-    "fact_grid_metrics_by_meter_hour": readings.fact_grid_metrics_by_meter_hour,
-    "dim_time": readings.dim_time,
-    "dim_price_observed": readings.dim_price_observed,
-    "surrogate_keys": readings.surrogate_keys,
-    "tumbling_windows": readings.tumbling_windows,
-    "with_event_time": readings.with_event_time,
-    "fact_with_time": readings.fact_with_time,
-    "latest_facts": readings.latest_facts,
-    "dashboard_time_range": readings.dashboard_time_range,
-    "gold_star_batch": pipelines.gold_star_batch,
-    "backfill_gold_range": pipelines.backfill_gold_range,
-    "fact_upsert_by_arrival": pipelines.fact_upsert_by_arrival,
-    # bronze and silver
-    "bronze_envelope": readings.bronze_envelope,
-    "valid_readings": readings.valid_readings,
-    "quality_flags": readings.quality_flags,
-    "silver_readings": readings.silver_readings,
-    "drop_null_violations": readings.drop_null_violations,
-    "layer_counts": readings.layer_counts,
-    "silver_rejects_quarantine": pipelines.silver_rejects_quarantine,
-    "silver_incremental_load": pipelines.silver_incremental_load,
-    "replay_readings_to_topic": pipelines.replay_readings_to_topic,
-    "late_rows_by_watermark": pipelines.late_rows_by_watermark,
-    # topic
-    "dedup_messages": topic.dedup_messages,
-    "decode_error_counts": topic.decode_error_counts,
-    # measures
-    "power_triangle": readings.power_triangle,
-    "grid_flow": readings.grid_flow,
-    "voltage_fluctuation": readings.voltage_fluctuation,
-    "solar_yield": readings.solar_yield,
-    # ordered per-meter operators
-    "power_spike": series.power_spike,
-    "classify_faults": series.classify_faults,
-    "fault_rule_disagreement": series.fault_rule_disagreement,
-    "fault_episodes": series.fault_episodes,
-    "smooth_solar": series.smooth_solar,
-    "dynamic_price": series.dynamic_price,
-    "meter_energy_daily": series.meter_energy_daily,
-    "voltage_sag_events": series.voltage_sag_events,
-    # versioned dimensions and as-of joins
-    "price_history": dimensions.price_history,
-    "price_history_by_zone": dimensions.price_history_by_zone,
-    "current_prices": dimensions.current_prices,
-    "location_history": dimensions.location_history,
-    "current_locations": dimensions.current_locations,
-    "readings_with_location": dimensions.readings_with_location,
-    "fact_with_location": dimensions.fact_with_location,
-    "fact_with_price": dimensions.fact_with_price,
-    # KPIs and dashboard
-    "kpi_avg_power": readings.kpi_avg_power,
-    "kpi_power_trend_daily": readings.kpi_power_trend_daily,
-    "kpi_total_solar": readings.kpi_total_solar,
-    "kpi_peak_fault": readings.kpi_peak_fault,
-    "kpi_efficiency": readings.kpi_efficiency,
-    "demand_temperature_corr": readings.demand_temperature_corr,
-    "fault_heatmap": readings.fault_heatmap,
-    "ingest_error_rate": readings.ingest_error_rate,
-    "preview_readings": readings.preview_readings,
-    # registry and summaries
-    "zone_minute_metrics": readings.zone_minute_metrics,
-    "orphan_readings": pipelines.orphan_readings,
-    "silent_meters": readings.silent_meters,
-    "meter_daily_summary": readings.meter_daily_summary,
-    "meter_quality_daily": readings.meter_quality_daily,
-    "zone_daily_energy_balance": readings.zone_daily_energy_balance,
-    "solar_yield_daily": readings.solar_yield_daily,
-    "top_fault_meters": readings.top_fault_meters,
-    "approx_active_meters": readings.approx_active_meters,
-    "approx_power_percentiles": readings.approx_power_percentiles,
-    "arrival_lag_percentiles": readings.arrival_lag_percentiles,
-    "latest_reading_per_meter": readings.latest_reading_per_meter,
-    "dedup_readings": readings.dedup_readings,
-    "meter_monthly_bill": readings.meter_monthly_bill,
-    "load_quality_report": readings.load_quality_report,
-    # learning
-    "demand_forecast": learning.demand_forecast,
-    "fault_code_classifier": learning.fault_code_classifier,
-    # streaming
-    "bronze_stream_ingest": streams.bronze_stream_ingest,
-    "silver_stream_ingest": streams.silver_stream_ingest,
-    "gold_fact_stream": streams.gold_fact_stream,
-    "gold_dim_time_stream": streams.gold_dim_time_stream,
-    "gold_dim_price_stream": streams.gold_dim_price_stream,
-    "medallion_run": streams.medallion_run,
-    "gold_fact_stream_bounded_state": streams.gold_fact_stream_bounded_state,
-    "price_history_stream": streams.price_history_stream,
-    "track_series_stream": streams.track_series_stream,
-}
+from gridlake.plans import dashboard, dimensions, learning, pipelines, readings, series, streams, topic
+
+
+def _jobs(module: ModuleType) -> dict:
+    own = {n: f for n, f in vars(module).items() if inspect.isfunction(f) and f.__module__ == module.__name__ and not n.startswith("_")}
+    return {n: f for n, f in own.items() if list(inspect.signature(f).parameters)[:2] == ["spark", "root"]}
+
+
+JOBS = {n: f for module in (readings, series, dimensions, dashboard, topic, pipelines, learning, streams) for n, f in _jobs(module).items()}

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.rules import event_time
-from gridlake.operators import layers, models
+from gridlake.operators import layers, models, patterns
+from gridlake.session import work_dir
+from gridlake.sources import sinks
 from gridlake.sources.tables import read_meters, read_readings
 
 
@@ -31,3 +35,11 @@ def fault_code_classifier(spark: SparkSession, root: str, cut: str = "2025-03-24
     model = models.fit_fault_classifier(feats.filter(before & F.col("fault_num").isNotNull()))
     test = feats.filter(~before)
     return models.predict_fault_codes(model, test).select("meter_id", "seq", "received_at", "predicted_fault_num")
+
+
+def consumption_patterns(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Each meter's typical daily consumption pattern; the patterns' centres and sizes go to ``patterns`` in ``target``."""
+    target = target or work_dir(spark, "consumption_patterns")
+    found, centres = patterns.consumption_patterns(layers.valid_readings(read_readings(spark, root)))
+    sinks.write_version(centres, os.path.join(target, "patterns"))
+    return found

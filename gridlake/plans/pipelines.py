@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.operators import gold, incremental, layers, summaries
+from gridlake.operators import activity, gold, incremental, layers, summaries
 from gridlake.session import work_dir
 from gridlake.sources import sinks
 from gridlake.sources.sinks import read_layer
@@ -187,3 +187,12 @@ def late_rows_by_watermark(spark: SparkSession, root: str) -> DataFrame:
     return incremental.late_rows_by_watermark(read_readings(spark, root), 5)
 
 
+
+
+def zone_activity_summaries(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Keep small hourly sketches per zone as a table, and answer every week from that table alone."""
+    path = os.path.join(target or work_dir(spark, "zone_activity"), "zone_activity")
+    hourly = activity.hourly_activity(layers.valid_readings(read_readings(spark, root)), read_meters(spark, root))
+    sinks.write_version(hourly.withColumn("day", F.to_date("hour_start")), path, ["day"])
+    week = F.to_date(F.date_trunc("week", "hour_start")).alias("week_start")
+    return activity.activity_over(sinks.read_latest_version(spark, path), week)
