@@ -100,6 +100,14 @@ def arrival_batch(width_seconds: int = 3600) -> Column:
     return F.floor(F.unix_micros("received_at") / F.lit(width_seconds * 1_000_000)).cast("bigint")
 
 
+def _received(r: DataFrame, width_seconds: int, first: int | None, stop: int | None = None) -> DataFrame:
+    """Rows of the arrival batches from ``first`` up to ``stop``, by bounds on the stored column, so other row groups are skipped."""
+    for batch, bound in ((first, F.col("received_at").__ge__), (stop, F.col("received_at").__lt__)):
+        if batch is not None:
+            r = r.filter(bound(F.timestamp_micros(F.lit(batch * width_seconds * 1_000_000))))
+    return r
+
+
 def upsert_fact_by_arrival(
     spark: SparkSession,
     r: DataFrame,
@@ -111,25 +119,23 @@ def upsert_fact_by_arrival(
 ) -> int:
     """Fold pending arrival batches into the minute-fact log at ``root``.
 
-    Processes at most ``max_batches`` batches after the last committed one
-    and returns how many it processed. The newest batch may still be filling, so
-    it waits until a row of a later one has arrived; ``final`` folds it too, for a
-    source that is complete.
+    Takes at most ``max_batches`` periods from the first one pending and returns how many
+    it committed. The newest batch may still be filling, so it waits until a row of a
+    later one has arrived; ``final`` folds it too, for a source that is complete.
     """
     log = os.path.join(root, "log")
     committed = _last_commit(spark, root, "batch_id")
-    timed = r.filter(F.col("timestamp").isNotNull()).withColumn("batch_id", arrival_batch(width_seconds))
-    if committed is not None:
-        timed = timed.filter(F.col("batch_id") > F.lit(committed))
-    if not final:
-        newest = r.agg(F.max(arrival_batch(width_seconds))).first()[0]
-        timed = timed.filter(F.col("batch_id") < F.lit(newest))
+    batch = arrival_batch(width_seconds)
+    pending = _received(r, width_seconds, None if committed is None else committed + 1)
+    first, newest = pending.agg(F.min(batch), F.max(batch)).first()
+    if first is None:
+        return 0
+    stop = newest + 1 if final else newest
     if max_batches is not None:
-        # Distinct batch numbers are few (one per arrival period), so listing them is cheap.
-        ids = [row[0] for row in timed.select("batch_id").distinct().orderBy("batch_id").limit(max_batches).collect()]
-        if not ids:
-            return 0
-        timed = timed.filter(F.col("batch_id") <= F.lit(ids[-1]))
+        stop = min(stop, first + max_batches)
+    if stop <= first:
+        return 0
+    timed = _received(r, width_seconds, first, stop).filter(F.col("timestamp").isNotNull()).withColumn("batch_id", batch)
     partial = timed.groupBy("batch_id", F.date_trunc("minute", event_time("timestamp")).alias("minute_start")).agg(
         *minute_partials(), F.max("received_at").alias("last_received_at")
     )
@@ -151,14 +157,11 @@ def upsert_fact_by_arrival(
     run = _commit_count(spark, root)
     target = os.path.join(log, f"run_id={run}")
     merged.write.mode("overwrite").parquet(target)
-    stats = spark.read.parquet(target).agg(F.max("batch_id").alias("last"), F.countDistinct("batch_id").alias("n")).first()
-    if stats["last"] is None:
-        return 0
-    _commit(spark, root, "batch_id", int(stats["last"]), "bigint")
+    _commit(spark, root, "batch_id", int(stop - 1), "bigint")
     if compact_every and run > 0 and run % compact_every == 0:
         # Later runs seed from this snapshot instead of rereading every run.
         sinks.compact(spark, log, _current_state(_committed_log(spark, root)), run)
-    return int(stats["n"])
+    return int(stop - first)
 
 
 def _committed_log(spark: SparkSession, root: str) -> DataFrame:
@@ -178,9 +181,21 @@ def _current_state(log: DataFrame) -> DataFrame:
     return log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def read_fact_log(spark: SparkSession, root: str) -> DataFrame:
-    """The minute-fact table: the newest committed log row per minute."""
-    return fact_from_state(_current_state(_committed_log(spark, root)))
+def read_fact_log(spark: SparkSession, root: str, r: DataFrame | None = None, width_seconds: int = 3600) -> DataFrame:
+    """The minute-fact table: the newest committed log row per minute.
+
+    With the readings ``r``, those of batches not committed yet are added to what is shown,
+    but not to the log.
+    """
+    committed = _last_commit(spark, root, "batch_id")
+    state = None if committed is None else _current_state(_committed_log(spark, root)).drop("batch_id")
+    if r is not None:
+        pending = _received(r, width_seconds, None if committed is None else committed + 1).filter(F.col("timestamp").isNotNull())
+        received = F.max("received_at").alias("last_received_at")
+        partial = pending.groupBy(F.date_trunc("minute", event_time("timestamp")).alias("minute_start")).agg(*minute_partials(), received)
+        both = partial if state is None else partial.unionByName(state)
+        state = merged_partials(both, ["minute_start"], F.max("last_received_at").alias("last_received_at"))
+    return fact_from_state(state)
 
 
 # High-water mark loads ------------------------------------------------------
@@ -201,7 +216,7 @@ def load_since_high_water(
     run = _commit_count(spark, root)
     rows = r
     if hwm is not None:
-        rows = rows.filter(F.unix_micros("received_at") > F.lit(hwm))
+        rows = rows.filter(F.col("received_at") > F.timestamp_micros(F.lit(hwm)))
     if until is not None:
         rows = rows.filter(F.col("received_at") <= F.lit(until).cast("timestamp"))
     target = os.path.join(root, "data", f"run_id={run}")

@@ -130,19 +130,20 @@ def backfill_gold_range(
 
 
 def fact_upsert_by_arrival(
-    spark: SparkSession, root: str, target: str | None = None, max_batches: int = 240
+    spark: SparkSession, root: str, target: str | None = None, max_batches: int = 120
 ) -> DataFrame:
-    """Maintain the minute fact by hourly arrival batches, then show the final table.
+    """Maintain the minute fact by hourly arrival batches, then show the table with all readings so far.
 
     The job runs repeatedly, each run folding and committing at most ``max_batches``
-    batches, the way a scheduler would catch up. Called again with the same ``target``,
-    it goes on after the last committed batch.
+    hours, the way a scheduler would catch up. Called again with the same ``target``, it
+    goes on after the last committed one. The newest hour may still be filling: its
+    readings are shown, and committed once a later hour has begun.
     """
     target = target or work_dir(spark, "fact_upsert")
     r = read_readings(spark, root)
-    while incremental.upsert_fact_by_arrival(spark, r, target, 3600, max_batches, final=True):
+    while incremental.upsert_fact_by_arrival(spark, r, target, 3600, max_batches):
         pass
-    return incremental.read_fact_log(spark, target)
+    return incremental.read_fact_log(spark, target, r)
 
 
 def silver_transform(rows: DataFrame) -> DataFrame:

@@ -68,3 +68,26 @@ def test_run_cut_within_an_hour_loses_nothing(spark, sf001):
     assert incremental.upsert_fact_by_arrival(spark, early, target) > 0
     got = pipelines.fact_upsert_by_arrival(spark, sf001, target)
     assert _facts(got) == _facts(gold.fact_grid_metrics(r))
+
+
+def test_job_called_again_on_a_grown_table_equals_one_batch(spark, sf001, tmp_path):
+    """The first call sees a table cut within an hour; the second one the rest of that hour too."""
+    r, target = read_readings(spark, sf001), str(tmp_path / "target")
+    early = r.filter(F.col("received_at") < F.lit("2025-03-15 10:30:00").cast("timestamp"))
+    early.write.parquet(str(tmp_path / "early" / "meter_readings.parquet"))
+    first = pipelines.fact_upsert_by_arrival(spark, str(tmp_path / "early"), target)
+    assert _facts(first) == _facts(gold.fact_grid_metrics(early))
+    assert _facts(pipelines.fact_upsert_by_arrival(spark, sf001, target)) == _facts(gold.fact_grid_metrics(r))
+    assert _facts(pipelines.fact_upsert_by_arrival(spark, sf001, target)) == _facts(gold.fact_grid_metrics(r))
+
+
+def test_later_runs_read_only_what_arrived_since(spark, sf001, tmp_path):
+    r, plans = read_readings(spark, sf001), []
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return pipelines.silver_transform(rows)
+
+    for until in ("2025-03-15 00:00:00", None):
+        incremental.load_since_high_water(spark, r, str(tmp_path), watched, until)
+    assert "GreaterThan(received_at,2025-03-1" in plans[1] and "GreaterThan(received_at" not in plans[0]
