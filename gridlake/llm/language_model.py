@@ -5,12 +5,13 @@ escapes to the next shorter one, and the symbols it had seen are excluded there.
 estimate escapes, each distinct symbol gives up the share ``ESCAPE`` of one occurrence.
 A text's score is the log10 probability of its bytes, A-Z in lower case, and an end mark.
 
-The context trie is a table of byte strings and their counts over all documents learned
-from, summed up in Spark. It keeps every string, however rare. A string's probability depends
-on its six bytes alone, so texts are put into packs, and each distinct string of a pack is
-looked up once. Strings of up to ``SHARED`` bytes are broadcast. Longer ones are dealt to
-buckets by the ``SHARED`` bytes before the last: all that a string's lookup needs is in its
-bucket. The alphabet bounds both: three bytes have 2**24 values, and so have the three left.
+Texts are put into packs. A pack lists its distinct strings of six bytes and its distinct
+words, and how often each occurs in texts to learn from. These lists are dealt to buckets,
+told by the ``SHARED`` bytes before a string's last. A bucket gets its part of every
+pack, so it can add up the counts, build its part of the context trie, which keeps every
+string, and look up each distinct string once. The trie is never copied and never leaves
+its bucket; only strings of up to ``SHARED`` bytes, whose number the alphabet bounds, are
+broadcast. What a pack's strings and words are worth returns to it, and its texts are scored.
 
 For comparison, a base score takes every word by itself, with its smoothed share of all words.
 """
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -27,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.session import checkpointed
+from gridlake.session import work_dir
 from gridlake.sources.tables import read_table
 
 ORDER = 5
@@ -36,13 +38,9 @@ ESCAPE = 0.3
 SHARED = 3
 #: Bytes of text in a pack; a longer text is a pack of its own or ends one.
 PACK = 1 << 25
-#: Buckets of the longer byte strings: so many at least, and more for more strings than this in each.
+#: Buckets of strings and words: so many at least, and one for as much text as this.
 LEAST_BUCKETS = 64
-BUCKET_STRINGS = 1 << 19
-#: Packs that are looked up in one copy of a bucket.
-PACKS_PER_COPY = 1000
-#: Most frequent words (at most so many), looked up from a broadcast table; all others are joined.
-FREQUENT_WORDS = 50_000
+BUCKET_TEXT = 1 << 24
 SMOOTHING = 0.1
 _END = b"\xff"
 _PIECE = 1 << 21
@@ -65,36 +63,6 @@ def _encoded(value) -> bytes:
     return (value.as_py() or "").encode("utf-8", "surrogatepass").lower()
 
 
-def _counted(texts: DataFrame) -> DataFrame:
-    """Counts of byte strings (``gram``) and of words (``word``; an empty one for the end) in ``texts``."""
-
-    def each(batches):
-        def given(grams, ngrams, words):
-            size = len(grams) + len(words)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([grams.view(np.int64), np.zeros(len(words), np.int64)]), mask=np.arange(size) >= len(grams)),
-                pa.array([None] * len(grams) + list(words), pa.binary()),
-                pa.array(np.concatenate([ngrams, np.fromiter(words.values(), np.int64, len(words))]).astype(np.int64)),
-            ], names=["gram", "word", "n"])
-
-        held, size, words = [], 0, Counter()
-        for batch in batches:
-            for value in batch.column(0):
-                text = _encoded(value)
-                words.update(text.split())
-                words[b""] += 1
-                for part in _grams(text):
-                    held.append(part)
-                    size += len(part)
-                if size > _PIECE * 2 or len(words) > 300_000:
-                    yield from given(*np.unique(np.concatenate(held), return_counts=True), words)
-                    held, size, words = [], 0, Counter()
-        if held:
-            yield from given(*np.unique(np.concatenate(held), return_counts=True), words)
-
-    return texts.mapInArrow(each, "gram long, word binary, n long").groupBy("gram", "word").agg(F.sum("n").alias("n"))
-
-
 def _suffixes(keys: np.ndarray, n: np.ndarray, lengths: range) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The distinct last bytes of strings, for each of ``lengths``, and their counts."""
     strings, counts = [], []
@@ -152,91 +120,171 @@ class Trie:
         return found
 
 
-def _bucket(gram, buckets: int):
-    """The bucket of a byte string, told by the ``SHARED`` bytes before its last: for arrays and columns."""
-    context = gram % (1 << 8 * SHARED + 8) - gram % 256
-    return context % 1_000_003 % buckets
+def _bucket(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each byte string, told by the ``SHARED`` bytes before its last."""
+    context = (grams >> np.uint64(8)) & np.uint64((1 << 8 * SHARED) - 1)
+    return (context % np.uint64(1_000_003) % np.uint64(buckets)).astype(np.int64)
 
 
 def _written(batches: list[pa.RecordBatch]) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as out:
+    with pa.ipc.new_stream(sink, batches[0].schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
         for batch in batches:
             out.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
-def _numbers(**columns: np.ndarray) -> bytes:
+def _columns(**columns) -> bytes:
     return _written([pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], names=list(columns))])
 
 
-def _packed(docs: DataFrame, buckets: int) -> DataFrame:
-    """Packs of ``docs`` (key and text): their rows, where ``bucket`` is null, and their distinct byte strings by bucket."""
+def _read(held: pa.ChunkedArray) -> list[pa.Table]:
+    return [pa.ipc.open_stream(one.as_py()).read_all() for one in held]
+
+
+class _Pack:
+    """Texts to score, and the distinct strings and words of all texts with how often they were learned."""
+
+    def __init__(self):
+        self.parts, self.size = [], 0
+        self.grams, self.n, self.waiting, self.held = np.zeros(0, np.uint64), np.zeros(0, np.int64), ([], []), 0
+        self.words: Counter = Counter()
+
+    def add(self, text: bytes, learned: bool) -> None:
+        words = [*text.split(), b""]
+        if learned:
+            self.words.update(words)
+        else:
+            self.words.update(dict.fromkeys(words, 0))
+        for part in _grams(text):
+            self.waiting[learned].append(part)
+            self.held += len(part)
+            if self.held > 2 * _PIECE:
+                self.merge()
+        self.size += len(text) + 16  # a row without text takes room too
+
+    def merge(self) -> None:
+        asked, learned = (np.unique(np.concatenate(w), return_counts=True) if w else (np.zeros(0, np.uint64), np.zeros(0, np.int64)) for w in self.waiting)
+        counts = np.concatenate([self.n, np.zeros(len(asked[0]), np.int64), learned[1]])
+        self.grams, at = np.unique(np.concatenate([self.grams, asked[0], learned[0]]), return_inverse=True)
+        self.n = np.bincount(at, counts, len(self.grams)).astype(np.int64)
+        self.waiting, self.held = ([], []), 0
+
+    def rows(self, pack: int, buckets: int) -> pa.RecordBatch:
+        """The texts, under no bucket, and for each bucket its strings and words."""
+        self.merge()
+        own, words = _bucket(self.grams, buckets), np.array([*self.words, b""], dtype=object)[:-1]
+        uses, of = np.fromiter(self.words.values(), np.int64, len(words)), np.array([crc32(w) % buckets for w in words], np.int64)
+        there, strings, texts = np.union1d(own, of), [], []
+        for found, mark, values, n in ((strings, own, self.grams, self.n), (texts, of, words, uses)):
+            order = np.argsort(mark, kind="stable")
+            cuts = np.searchsorted(mark[order], there[1:])
+            found += [_columns(key=k, n=c) for k, c in zip(np.split(values[order], cuts), np.split(n[order], cuts))]
+        whole = [_written(self.parts)] if self.parts else []
+        first = len(whole)
+        return pa.RecordBatch.from_arrays([
+            pa.array([pack] * (first + len(there)), pa.int64()),
+            pa.array([None] * first + there.tolist(), pa.int64()),
+            pa.array(whole + strings, pa.binary()),
+            pa.array([None] * first + texts, pa.binary()),
+        ], names=["pack", "bucket", "held", "words"])
+
+
+def _packed(texts: DataFrame, buckets: int) -> DataFrame:
+    """Packs of ``texts``, which has ``key``, ``text`` and whether a text is ``scored`` and ``learned`` from."""
 
-    def given(pack, parts, grams):
-        grams = np.sort(pd.unique(np.concatenate(grams)))
-        own = _bucket(grams, buckets).astype(np.int64)
-        grams, (there, starts) = grams[np.argsort(own, kind="stable")], np.unique(np.sort(own), return_index=True)
-        held = [_numbers(grams=part) for part in np.split(grams, starts[1:])]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([pack] * (len(held) + 1), pa.int64()), pa.array([None, *there.tolist()], pa.int64()), pa.array([_written(parts), *held], pa.binary())],
-            names=["pack", "bucket", "held"],
-        )
+    def each(batches):
+        number, pack = TaskContext.get().partitionId() << 32, _Pack()
+        for batch in batches:
+            keys, kept = [], []
+            for n in range(len(batch)):
+                text = _encoded(batch.column(1)[n])
+                pack.add(text, batch.column(3)[n].as_py())
+                if batch.column(2)[n].as_py():
+                    keys.append(n)
+                    kept.append(text)
+                if keys and (pack.size >= PACK or n == len(batch) - 1):
+                    pack.parts.append(pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(keys)), pa.array(kept, pa.binary())], names=["key", "text"]))
+                    keys, kept = [], []
+                if pack.size >= PACK:
+                    yield pack.rows(number, buckets)
+                    number, pack = number + 1, _Pack()
+        if pack.size:
+            yield pack.rows(number, buckets)
+
+    return texts.mapInArrow(each, "pack long, bucket long, held binary, words binary")
+
+
+def _short_strings(packed: DataFrame) -> Trie:
+    """The trie of all strings of up to ``SHARED`` bytes."""
 
     def each(batches):
-        pack = TaskContext.get().partitionId() << 32
-        parts, grams, size, waiting, most = [], [], 0, 0, 2 * _PIECE
         for batch in batches:
-            start = 0
-            while start < len(batch):
-                texts = []
-                while start + len(texts) < len(batch) and size < PACK:
-                    texts.append(_encoded(batch.column(1)[start + len(texts)]))
-                    size += len(texts[-1]) + 16  # a row without text takes room too
-                    for part in _grams(texts[-1]):
-                        grams.append(part)
-                        waiting += len(part)
-                        if waiting > most:
-                            grams = [pd.unique(np.concatenate(grams))]
-                            waiting = len(grams[0])
-                            most = 2 * max(_PIECE, waiting)
-                parts.append(pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(texts)), pa.array(texts, pa.binary())], names=["key", "text"]))
-                start += len(texts)
-                if size >= PACK:
-                    yield given(pack, parts, grams)
-                    pack += 1
-                    parts, grams, size, waiting, most = [], [], 0, 0, 2 * _PIECE
-        if parts:
-            yield given(pack, parts, grams)
-
-    return docs.mapInArrow(each, "pack long, bucket long, held binary")
-
-
-def _looked_up(counted: DataFrame, packed: DataFrame, buckets: int) -> DataFrame:
-    """The byte strings of each pack and bucket with their log10 probabilities."""
-    strings = counted.where("gram is not null").select("gram", "n")
-    short = strings.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * SHARED) - 1)).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
-    shorter = Trie(*_suffixes(short["gram"].to_numpy().astype(np.uint64), short["n"].to_numpy(), range(1, SHARED + 1)))
-    shared = counted.sparkSession.sparkContext.broadcast(shorter)
+            tables = _read(batch.column(0))
+            if tables:
+                table = pa.concat_tables(tables)
+                (last,), (n,) = _suffixes(table["key"].to_numpy(), table["n"].to_numpy(), range(SHARED, SHARED + 1))
+                yield pa.RecordBatch.from_arrays([pa.array(last.view(np.int64)), pa.array(n.astype(np.int64))], names=["gram", "n"])
+
+    sums = packed.where("bucket is not null").select("held").mapInArrow(each, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    short = sums.where("n > 0").toArrow()
+    return Trie(*_suffixes(short["gram"].to_numpy().astype(np.uint64), short["n"].to_numpy(), range(1, SHARED + 1)))
+
+
+def _looked_up(packed: DataFrame) -> DataFrame:
+    """For each pack and bucket the log10 probabilities of its strings and the uses of its words.
+
+    ``tokens`` and ``kinds`` add up to the words learned from and to how many differ.
+    """
+    shared = packed.sparkSession.sparkContext.broadcast(_short_strings(packed))
+
+    def each(asked: pa.Table) -> pa.Table:
+        strings, words = _read(asked["held"]), _read(asked["words"])
+        every = pa.concat_tables(strings)
+        grams, at = np.unique(every["key"].to_numpy().astype(np.uint64), return_inverse=True)
+        n = np.bincount(at, every["n"].to_numpy(), len(grams))
+        trie = Trie(*_suffixes(grams[n > 0], n[n > 0], range(SHARED + 1, ORDER + 2)), shared.value)
+        logs = np.split(trie.log10(grams)[at], np.cumsum([len(t) for t in strings])[:-1])
+        uses: Counter = Counter()
+        for table in words:
+            for word, count in zip(table["key"].to_pylist(), table["n"].to_pylist()):
+                uses[word] += count
+        first = np.arange(len(strings)) == 0
+        return pa.table([
+            asked["pack"],
+            pa.array([_columns(key=t["key"].to_numpy(), log=own) for t, own in zip(strings, logs)], pa.binary()),
+            pa.array([_columns(key=t["key"].to_pylist(), n=np.array([uses[w] for w in t["key"].to_pylist()], np.int64)) for t in words], pa.binary()),
+            pa.array(first * sum(uses.values())),
+            pa.array(first * sum(count > 0 for count in uses.values())),
+        ], names=["pack", "held", "words", "tokens", "kinds"])
+
     asked = packed.where("bucket is not null")
-    copies = asked.select("pack").distinct().count() // PACKS_PER_COPY + 1
-
-    def each(learned: pa.Table, asked: pa.Table) -> pa.Table:
-        packs, held = [], []
-        if len(asked):
-            known = (learned["gram"].to_numpy().astype(np.uint64), learned["n"].to_numpy()) if len(learned) else (np.zeros(0, np.uint64), np.zeros(0))
-            trie = Trie(*_suffixes(*known, range(SHARED + 1, ORDER + 2)), shared.value)
-            packs = asked["pack"].to_pylist()
-            for own in asked["held"]:
-                grams = pa.ipc.open_stream(own.as_py()).read_all()["grams"].to_numpy()
-                held.append(_numbers(grams=grams, logs=trie.log10(grams)))
-        return pa.table([pa.array(packs, pa.int64()), pa.array(held, pa.binary())], names=["pack", "held"])
-
-    learned = strings.select(
-        _bucket(F.col("gram"), buckets).alias("bucket"), F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"), "gram", "n"
-    )
-    asked = asked.withColumn("copy", F.pmod(F.xxhash64("pack"), F.lit(copies)).cast("int"))
-    return learned.groupBy("bucket", "copy").cogroup(asked.groupBy("bucket", "copy")).applyInArrow(each, "pack long, held binary")
+    return asked.groupBy("bucket").applyInArrow(each, "pack long, held binary, words binary, tokens long, kinds long")
+
+
+def _scored(packs: pa.Table, found: pa.Table) -> pa.Table:
+    """Scores of one pack's texts."""
+    empty = pa.table([pa.array([], pa.null())] * 5, names=["key", "score", "n_tokens", "n_known", "base"])
+    if not len(packs):
+        return empty
+    table = pa.concat_tables(_read(found["held"]))
+    strings, logs = pd.Index(table["key"].to_numpy()), table["log"].to_numpy()
+    uses = {w: n for t in _read(found["words"]) for w, n in zip(t["key"].to_pylist(), t["n"].to_pylist())}
+    worth = dict(zip(uses, np.log10(np.fromiter(uses.values(), np.float64, len(uses)) + SMOOTHING).tolist()))
+    done = []
+    for batch in pa.ipc.open_stream(packs["held"][0].as_py()):
+        scores, tokens, known, base = [], [], [], []
+        for value in batch.column(1):
+            text = value.as_py()
+            scores.append(sum(float(logs[strings.get_indexer(part)].sum()) for part in _grams(text)))
+            words = [*text.split(), b""]
+            tokens.append(len(words))
+            known.append(sum(uses[w] > 0 for w in words))
+            base.append(sum(worth[w] for w in words))
+        done.append(pa.RecordBatch.from_arrays([
+            batch.column(0), pa.array(scores, pa.float64()), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64())
+        ], names=empty.column_names))
+    return pa.Table.from_batches(done)
 
 
 def held_out(key: Column) -> Column:
@@ -244,86 +292,36 @@ def held_out(key: Column) -> Column:
     return F.coalesce(F.pmod(F.crc32(key.cast("string")), F.lit(10)) == 0, F.lit(False))
 
 
-def score_texts(docs: DataFrame, learned: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learned: DataFrame | Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``key``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
-    Both models learn from all of ``learned``; a null text counts as empty. Words end at ASCII
-    white space and have A-Z in lower case; the end counts as a word. Repeated rows stay.
+    Both models learn from all of ``learned``: other texts, or the rows of ``docs`` where a
+    condition holds. A null text counts as empty. Words end at ASCII white space and have A-Z
+    in lower case; the end counts as a word. Repeated rows stay.
     """
     spark = docs.sparkSession
-    counted = checkpointed(_counted(learned.select(text)))
-    buckets = max(LEAST_BUCKETS, counted.where("gram is not null").count() // BUCKET_STRINGS)
-    packed = checkpointed(_packed(docs.select(key, text), buckets))
-    vocabulary = counted.where("word is not null").select("word", F.col("n").alias("uses"))
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
-    size = F.floor(F.log2("uses") * 8)
-    least, held = None, 0
-    for row in vocabulary.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
-        held += row["count"]
-        if held > FREQUENT_WORDS:
-            break
-        least = row["size"]
-    top = vocabulary.where(size >= least).collect() if least is not None else []
-    frequent = spark.sparkContext.broadcast({bytes(r.word): float(np.log10(r.uses + SMOOTHING)) for r in top})
-
-    def each(packs: pa.Table, found: pa.Table) -> pa.Table:
-        table = pa.concat_tables([pa.ipc.open_stream(own.as_py()).read_all() for own in found["held"]])
-        strings, logs = pd.Index(table["grams"].to_numpy()), table["logs"].to_numpy()
-        done = []
-        for held in packs["held"]:
-            for batch in pa.ipc.open_stream(held.as_py()):
-                start = 0
-                while start < len(batch):  # as many rows as hold about one piece of text
-                    texts, size = [], 0
-                    while start < len(batch) and size < _PIECE:
-                        texts.append(batch.column(1)[start].as_py())
-                        size += len(texts[-1])
-                        start += 1
-                    done.append(scored(strings, logs, batch.column(0).slice(start - len(texts), len(texts)), texts))
-        return pa.Table.from_batches(done)
-
-    def scored(strings, logs, keys, texts):
-        common = frequent.value
-        scores, short = np.zeros(len(texts)), []
-        for n, one in enumerate(texts):
-            if len(one) > _PIECE:
-                scores[n] = sum(float(logs[strings.get_indexer(part)].sum()) for part in _grams(one))
-            else:
-                short.append((n, next(_grams(one))))
-        if short:
-            rows = np.repeat([n for n, _ in short], [len(g) for _, g in short])
-            scores += np.bincount(rows, logs[strings.get_indexer(np.concatenate([g for _, g in short]))], len(texts))
-        tokens, known, base, rare = [], [], [], []
-        for one in texts:
-            words = one.split()
-            words.append(b"")
-            found = [common[w] for w in words if w in common]
-            tokens.append(len(words))
-            known.append(len(found))
-            base.append(sum(found))
-            rare.append([w for w in words if w not in common] if len(found) < len(words) else [])
-        return pa.RecordBatch.from_arrays(
-            [keys, pa.array(scores), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()), pa.array(rare, pa.list_(pa.binary()))],
-            names=["key", "score", "n_tokens", "known", "base", "rare"],
-        )
-
     kind = docs.select(key).schema[0].dataType.simpleString()
-    texts = packed.where("bucket is null").select("pack", "held")
-    done = checkpointed(texts.groupBy("pack").cogroup(_looked_up(counted, packed, buckets).groupBy("pack")).applyInArrow(
-        each, f"key {kind}, score double, n_tokens long, known long, base double, rare array<binary>"
-    )).withColumn("row", F.monotonically_increasing_id())  # stable: the rows are read from the checkpoint
-    uses = done.select("row", F.explode("rare").alias("word")).groupBy("word", "row").agg(F.count("*").alias("times"))
-    looked_up = uses.join(vocabulary, "word", "left").groupBy("row").agg(
-        F.sum(F.when(F.col("uses").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("uses", F.lit(0)) + F.lit(SMOOTHING))).alias("rare_base"),
-    )
+    whole = [F.col(key).alias("key"), F.col(text).alias("text"), F.lit(True).alias("scored")]
+    if isinstance(learned, Column):
+        texts = docs.select(*whole, F.coalesce(learned, F.lit(False)).alias("learned"))
+    else:
+        others = learned.select(F.lit(None).cast(kind).alias("key"), F.col(text).alias("text"), F.lit(False).alias("scored"), F.lit(True).alias("learned"))
+        texts = docs.select(*whole, F.lit(False).alias("learned")).union(others)
+    folder = work_dir(spark, "language_model")
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    _packed(texts, max(LEAST_BUCKETS, size // BUCKET_TEXT)).write.parquet(f"{folder}/packs")
+    packed = spark.read.parquet(f"{folder}/packs")
+    _looked_up(packed).write.parquet(f"{folder}/found")
+    found = spark.read.parquet(f"{folder}/found")
+    total, distinct = found.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
     norm = float(np.log10(total + SMOOTHING * (distinct + 1)))
-    return done.join(looked_up, "row", "left").select(
+    rows = packed.where("bucket is null").select("pack", "held").groupBy("pack").cogroup(found.select("pack", "held", "words").groupBy("pack"))
+    return rows.applyInArrow(_scored, f"key {kind}, score double, n_tokens long, n_known long, base double").select(
         F.col("key").alias(key),
         "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - F.col("n_tokens") * F.lit(norm)).alias("base_score"),
+        (F.col("base") - F.col("n_tokens") * F.lit(norm)).alias("base_score"),
         "score",
     )
 
@@ -331,5 +329,5 @@ def score_texts(docs: DataFrame, learned: DataFrame, key: str = "doc_id", text:
 def language_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scores of all documents, learned from those that are not held out."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    scores = score_texts(docs, docs.where(~held_out(F.col("doc_id"))))
+    scores = score_texts(docs, ~held_out(F.col("doc_id")))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -211,7 +211,7 @@ def test_trie_gives_probabilities_that_add_up():
 
 
 def test_language_scores(spark, docs, no_docs, monkeypatch):
-    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 5)  # the other words are joined
+    monkeypatch.setattr(language_model, "BUCKET_TEXT", 1000)
     learned = docs.where("doc_id < 20")
     counts = Counter(w for r in learned.collect() for w in r.text.split() + [""])
     total, distinct = sum(counts.values()), len(counts)
@@ -229,7 +229,7 @@ def test_language_scores(spark, docs, no_docs, monkeypatch):
 
 def test_language_model_keeps_every_string(spark, monkeypatch):
     """A long text of random letters, made up for the test, has millions of strings that occur once."""
-    monkeypatch.setattr(language_model, "PACKS_PER_COPY", 1)
+    monkeypatch.setattr(language_model, "BUCKET_TEXT", 10_000)
     letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz0123456789 +-*/=<>()[]{}", np.uint8)
     whole = np.random.default_rng(5).choice(letters, 1_500_000).tobytes().decode()
     rows = [(1, whole), (2, whole[700:900]), (3, "not in it: ÄÖ"), (4, None)]
