@@ -262,11 +262,10 @@ def _looked_up(packed: DataFrame) -> DataFrame:
     return asked.groupBy("bucket").applyInArrow(each, "pack long, held binary, words binary, tokens long, kinds long")
 
 
-def _scored(packs: pa.Table, found: pa.Table) -> pa.Table:
-    """Scores of one pack's texts."""
-    empty = pa.table([pa.array([], pa.null())] * 5, names=["key", "score", "n_tokens", "n_known", "base"])
+def _scored(packs: pa.Table, found: pa.Table, schema: pa.Schema) -> pa.Table:
+    """Scores of one pack's texts, none if it holds only texts to learn from."""
     if not len(packs):
-        return empty
+        return schema.empty_table()
     table = pa.concat_tables(_read(found["held"]))
     strings, logs = pd.Index(table["key"].to_numpy()), table["log"].to_numpy()
     uses = {w: n for t in _read(found["words"]) for w, n in zip(t["key"].to_pylist(), t["n"].to_pylist())}
@@ -283,8 +282,8 @@ def _scored(packs: pa.Table, found: pa.Table) -> pa.Table:
             base.append(sum(worth[w] for w in words))
         done.append(pa.RecordBatch.from_arrays([
             batch.column(0), pa.array(scores, pa.float64()), pa.array(tokens, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64())
-        ], names=empty.column_names))
-    return pa.Table.from_batches(done)
+        ], schema=schema))
+    return pa.Table.from_batches(done, schema)
 
 
 def held_out(key: Column) -> Column:
@@ -316,7 +315,12 @@ def score_texts(docs: DataFrame, learned: DataFrame | Column, key: str = "doc_id
     total, distinct = found.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
     norm = float(np.log10(total + SMOOTHING * (distinct + 1)))
     rows = packed.where("bucket is null").select("pack", "held").groupBy("pack").cogroup(found.select("pack", "held", "words").groupBy("pack"))
-    return rows.applyInArrow(_scored, f"key {kind}, score double, n_tokens long, n_known long, base double").select(
+    result = pa.schema([
+        ("key", docs.select(key).limit(0).toArrow().schema.field(0).type),
+        ("score", pa.float64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()),
+    ])
+    scores = rows.applyInArrow(lambda packs, found: _scored(packs, found, result), f"key {kind}, score double, n_tokens long, n_known long, base double")
+    return scores.select(
         F.col("key").alias(key),
         "n_tokens",
         "n_known",
