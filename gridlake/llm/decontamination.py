@@ -23,8 +23,10 @@ WINDOW = 10
 GRAM = 5
 _REACH = WINDOW - GRAM
 _POSITION_BITS = 30
-#: Benchmark grams joined by broadcast at a time; a larger benchmark takes several joins.
-GRAMS_PER_JOIN = 250_000
+#: Benchmarks of up to this many words are broadcast; a larger one is joined by shuffle.
+BROADCAST_WORDS = 250_000
+#: First grams of short items that documents are searched for before their places become rows.
+SHORT_GRAMS = 10_000
 _NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -73,9 +75,8 @@ def _winnowed(texts: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _spans_of_windows(texts: DataFrame, items: DataFrame, keys: list[str], part: Column) -> DataFrame:
-    listed = _winnowed(items.where(F.size("hashes") >= WINDOW), ["item_id"]).select("item_id", "gram", F.col("around").alias("listed"))
-    met = _winnowed(texts, keys).join(F.broadcast(listed.where(part)), "gram")
+def _spans_of_windows(texts: DataFrame, listed: DataFrame, keys: list[str]) -> DataFrame:
+    met = _winnowed(texts, keys).join(listed, "gram")
 
     def reach(steps: range) -> Column:
         """Words in a row that agree, counted away from the gram."""
@@ -95,32 +96,54 @@ def _spans_of_windows(texts: DataFrame, items: DataFrame, keys: list[str], part:
     )
 
 
-def _spans_of_short_items(texts: DataFrame, items: DataFrame, keys: list[str], part: Column, gram: int) -> DataFrame:
-    listed = items.where(F.size("hashes") < WINDOW).select(
-        "item_id", F.col("hashes").alias("listed"), F.get(_grams("hashes", gram), F.lit(0)).alias("gram")
-    )
-    every = F.transform(_grams("hashes", gram), lambda g, i: F.struct(
-        g.alias("gram"), i.alias("at"), F.slice("hashes", i + 1, WINDOW - 1).alias("around")
+def _places(gram: int, wanted: list[int] | None) -> Column:
+    """Every gram of a text with its place and the words from there on; only the ``wanted`` ones, if given."""
+    every = F.transform(_grams("hashes", gram), lambda g, i: F.struct(g.alias("gram"), i.alias("at")))
+    if wanted is not None:
+        every = F.filter(every, lambda place: place["gram"].isin(wanted))
+    return F.transform(every, lambda place: F.struct(
+        place["gram"].alias("gram"), place["at"].alias("at"), F.slice("hashes", place["at"] + 1, WINDOW - 1).alias("around")
     ))
-    met = texts.select(*keys, F.inline(every)).join(F.broadcast(listed.where(part)), "gram")
+
+
+def _spans_of_short_items(texts: DataFrame, listed: DataFrame, keys: list[str], places: Column) -> DataFrame:
+    met = texts.select(*keys, F.inline(places)).join(listed, "gram")
     return met.where(F.slice("around", F.lit(1), F.size("listed")) == F.col("listed")).select(
         *keys, "item_id", F.col("at").alias("first"), (F.col("at") + F.size("listed") - 1).alias("last")
     )
 
 
+def _suspects(texts: DataFrame, grams: DataFrame, keys: list[str], places: Column | None) -> DataFrame:
+    """``texts`` that share any gram with a benchmark too large to broadcast. Only hashes are shuffled to find them."""
+    own = _winnowed(texts, keys).select(*keys, "gram")
+    if places is not None:
+        own = own.union(texts.select(*keys, F.inline(places)).select(*keys, "gram"))
+    found = own.distinct().join(grams.select("gram").distinct(), "gram", "left_semi").select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return texts.join(found, same, "left_semi")
+
+
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """Per contaminated document: ``keys``, ``n_hit`` (words inside shared windows) and ``items`` (sorted ids as text)."""
     texts = docs.select(*keys, F.transform(words(F.col(text)), lambda w: F.xxhash64(w)).alias("hashes"))
     items = benchmark.select("item_id", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
+    long, short = items.where(F.size("hashes") >= WINDOW), items.where((F.size("hashes") > 0) & (F.size("hashes") < WINDOW))
     total, shortest = items.where(F.size("hashes") > 0).agg(F.sum(F.size("hashes")), F.min(F.size("hashes"))).first()
-    parts = -(-(total or 1) // GRAMS_PER_JOIN)
-    spans = None
-    for n in range(parts):
-        part = F.pmod("gram", F.lit(parts)) == n
-        found = _spans_of_windows(texts, items, keys, part)
-        if shortest is not None and shortest < WINDOW:
-            found = found.union(_spans_of_short_items(texts, items, keys, part, min(shortest, GRAM)))
-        spans = found if spans is None else spans.union(found)
+    listed = _winnowed(long, ["item_id"]).select("item_id", "gram", F.col("around").alias("listed"))
+    briefly, places = None, None
+    if shortest is not None and shortest < WINDOW:
+        gram = min(shortest, GRAM)
+        briefly = short.select("item_id", F.get(_grams("hashes", gram), F.lit(0)).alias("gram"), F.col("hashes").alias("listed"))
+        wanted = [r[0] for r in briefly.select("gram").distinct().limit(SHORT_GRAMS + 1).collect()]
+        places = _places(gram, wanted if len(wanted) <= SHORT_GRAMS else None)
+    if (total or 0) <= BROADCAST_WORDS:
+        listed, briefly = F.broadcast(listed), briefly if briefly is None else F.broadcast(briefly)
+    else:
+        grams = listed.select("gram") if briefly is None else listed.select("gram").union(briefly.select("gram"))
+        texts = _suspects(texts, grams, keys, places)
+    spans = _spans_of_windows(texts, listed, keys)
+    if briefly is not None:
+        spans = spans.union(_spans_of_short_items(texts, briefly, keys, places))
     covered = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
     return spans.groupBy(*keys).agg(
         F.size(covered).cast("long").alias("n_hit"),

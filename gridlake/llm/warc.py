@@ -75,10 +75,16 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     ).text(folder)
 
 
+def store_uri(path: str) -> str:
+    """The address under which Arrow opens what Spark calls ``path``: Hadoop's names for S3 are plain ``s3`` there."""
+    if "://" not in path:
+        return "file://" + path.removeprefix("file:")
+    scheme, rest = path.split("://", 1)
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}"
+
+
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:/") and not path.startswith("file://"):
-        path = "file://" + path[5:]
-    return fs.FileSystem.from_uri(path if "://" in path else "file://" + path)
+    return fs.FileSystem.from_uri(store_uri(path))
 
 
 class _Inflated:

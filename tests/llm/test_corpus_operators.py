@@ -185,8 +185,8 @@ def test_decontamination_equals_brute_force(spark, docs, no_docs, monkeypatch):
         for n in range(len(words) - size + 1) if words else ():
             windows[tuple(words[n : n + size])].add(str(i))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    for most in (250_000, 20):  # the small one takes several joins
-        monkeypatch.setattr(decontamination, "GRAMS_PER_JOIN", most)
+    for most in (250_000, 20):  # the small one is joined by shuffle
+        monkeypatch.setattr(decontamination, "BROADCAST_WORDS", most)
         for r in decontamination.contamination(docs.where("doc_id is not null"), benchmark).collect():
             words, hit, listed = _tokens(whole[r.doc_id]), set(), set()
             for size in {len(w) for w in windows}:
@@ -244,6 +244,13 @@ def test_language_model_keeps_every_string(spark, monkeypatch):
         assert math.isclose(found[n], expected, rel_tol=1e-9)
 
 
+def test_archive_addresses_as_arrow_knows_them():
+    same = ["s3://bucket/a b/c", "gs://bucket/x", "hdfs://name:8020/x", "hdfs:///x"]
+    assert [warc.store_uri(p) for p in same] == same
+    assert warc.store_uri("s3a://bucket/work/x.gz") == warc.store_uri("s3n://bucket/work/x.gz") == "s3://bucket/work/x.gz"
+    assert {warc.store_uri(p) for p in ("/tmp/x", "file:/tmp/x", "file:///tmp/x")} == {"file:///tmp/x"}
+
+
 def test_chat_text_reads_back(spark):
     # Made-up turns that imitate the template's marks.
     turns = [(1, 0, "user", "### user: </turn> \\"), (1, 1, "user", "#####\\#"), (1, 2, "assistant", "<</turn"), (1, 3, "assistant", None)]
