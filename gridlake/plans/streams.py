@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gridlake.session import prepare, work_dir
 from gridlake.sources import sinks
 from gridlake.sources.tables import read_meters, table_path
-from gridlake.streaming import alerts, ingest, jobs
+from gridlake.streaming import alerts, ingest, jobs, pricing
 
 
 def _topic(root: str) -> str:
@@ -122,16 +122,17 @@ def _run_batches(
     root: str,
     name: str,
     target: str | None,
-    prepared: Callable[[DataFrame], DataFrame],
+    prepared: Callable[..., DataFrame],
     sink: Callable[[str], Callable[[DataFrame, int], None]],
     files_per_trigger: int | None,
+    streams: int = 1,
 ) -> str:
-    """Run a sink that handles micro-batches over the topic; returns the folder of its tables."""
+    """Run a sink that handles micro-batches over the topic, read as so many streams; returns the folder of its tables."""
     prepare(spark)
     base = target or work_dir(spark, name)
     tables = os.path.join(base, "tables")
-    topic = prepared(jobs.topic_stream(spark, _topic(root), files_per_trigger))
-    sinks.run_batches(topic, os.path.join(base, "checkpoint"), sink(tables)).awaitTermination()
+    topics = [jobs.topic_stream(spark, _topic(root), files_per_trigger) for _ in range(streams)]
+    sinks.run_batches(prepared(*topics), os.path.join(base, "checkpoint"), sink(tables)).awaitTermination()
     return tables
 
 
@@ -168,3 +169,13 @@ def late_readings_repair(spark: SparkSession, root: str, target: str | None = No
     """Minute facts published as minutes close, put right from the table of late messages."""
     tables = _run_batches(spark, root, "late_repair", target, jobs.decoded, ingest.closing_facts_sink, files_per_trigger)
     return ingest.repaired_facts(spark, tables)
+
+
+def fact_with_price_stream(spark: SparkSession, root: str, target: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
+    """Each meter's minute facts with the tariff in force, put right when a reading or a price comes late."""
+    tables = _run_batches(
+        spark, root, "fact_with_price", target,
+        lambda readings, prices: pricing.demand_and_prices(jobs.decoded(readings), jobs.decoded(prices)),
+        pricing.priced_minutes_sink, files_per_trigger, streams=2,
+    )
+    return pricing.read_priced_minutes(spark, tables)

@@ -175,7 +175,7 @@ def read_merged(spark: SparkSession, root: str, keys: Sequence[str], before: int
 
 
 def merge_batch(
-    changed: DataFrame, root: str, batch_id: int, keys: Sequence[str], compact_every: int = 20
+    changed: DataFrame, root: str, batch_id: int, keys: Sequence[str], compact_every: int = 20, partition_by: Sequence[str] = ()
 ) -> None:
     """Write the rows of a keyed table that a batch adds, changes or takes out (``removed``).
 
@@ -183,9 +183,9 @@ def merge_batch(
     replayed batch finds the table as it was and gives the same rows again.
     """
     spark = changed.sparkSession
-    write_batch(changed, root, batch_id)
+    write_batch(changed, root, batch_id, partition_by)
     if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-        compact(spark, root, read_keyed(spark, root, keys, below=batch_id).where(~F.col(REMOVED)), batch_id)
+        compact(spark, root, read_keyed(spark, root, keys, below=batch_id).where(~F.col(REMOVED)), batch_id, partition_by)
 
 
 def run_batches(df: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], trigger: dict | None = None):

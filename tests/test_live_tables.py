@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.decode import decode_readings, parse_messages
 from gridlake.functions.rules import is_valid, zone_code
-from gridlake.operators import gold
+from gridlake.operators import gold, history
 from gridlake.plans import streams
 from gridlake.schema import TOPIC_SCHEMA
 from gridlake.sources import sinks
 from gridlake.sources.tables import read_messages, read_meters
-from gridlake.streaming import alerts, ingest
+from gridlake.streaming import alerts, ingest, pricing
 
 
 @pytest.fixture(scope="module")
@@ -158,7 +158,19 @@ def test_late_messages_are_set_aside_and_put_facts_right(spark, odd, tmp_path, m
     assert on_time + late.count() == sum(r.event_count for r in facts)
 
 
-@pytest.mark.parametrize("job", ["zone_alerts_stream", "silent_meter_alarms_stream", "silver_dedup_stream", "live_error_rate", "late_readings_repair"])
+@pytest.mark.parametrize("seed", [None, 4])
+def test_late_prices_put_minutes_right(spark, odd, tmp_path, messages, monkeypatch, seed):
+    monkeypatch.setattr(pricing.priced_minutes_sink, "__defaults__", (2,))  # snapshots every other batch
+    order = messages.sort_values("kafka_timestamp") if seed is None else messages.sample(frac=1, random_state=seed)
+    found = {r[:2]: r[2:] for r in _streamed(spark, odd, tmp_path, order, streams.fact_with_price_stream)}
+    facts = history.minute_facts_with_price(decode_readings(read_messages(spark, odd)).dropna(subset=["meter_id"])).collect()
+    assert len(found) == len(facts)
+    for meter, minute, power, *rest in facts:
+        mean, *others = found[meter, minute]
+        assert others == rest and mean == (power if power is None else pytest.approx(power))
+
+
+@pytest.mark.parametrize("job", ["fact_with_price_stream", "zone_alerts_stream", "silent_meter_alarms_stream", "silver_dedup_stream", "live_error_rate", "late_readings_repair"])
 def test_an_empty_topic_gives_an_empty_table(spark, odd, tmp_path, job):
     read_meters(spark, odd).write.parquet(str(tmp_path / "meters.parquet"))
     spark.createDataFrame([], TOPIC_SCHEMA).write.parquet(str(tmp_path / "meter_messages.parquet"))
