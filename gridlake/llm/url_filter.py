@@ -1,25 +1,30 @@
 """Judge URLs by a list of rules, each a host and the start of a path.
 
-A rule fits its host and all subdomains. Every URL is looked up under each of its host's
-suffixes with each path start as long as some rule's path. A blocked Bloom filter of the
-listed rules passes on the few look-ups that may succeed; an exact join with the
-list removes false positives. The longest rule wins.
+A rule fits its host and all subdomains. Each of a URL's host suffixes is looked up among the
+listed hosts; only under those that are listed are starts of its path looked up, as long as the
+paths listed for that host. Both times a blocked Bloom filter passes on the few
+look-ups that may succeed, and an exact join removes false positives. The longest rule wins.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlake.session import checkpointed
 from gridlake.sources.tables import read_table
 
 #: A rule sets four bits within one block of eight 64-bit words.
 _WORDS, _PROBES = 8, 4
 _RULES_PER_BLOCK = 32
-#: Largest filter that is broadcast, in blocks of 64 bytes; beyond it, all look-ups go to the join.
+#: Largest filter that is broadcast, in blocks of 64 bytes; a longer list has several, each for a part of the keys.
 MAX_BLOCKS = 1 << 20
+#: Listed hosts up to this many are broadcast with the lengths of their paths; more are joined by shuffle.
+BROADCAST_HOSTS = 100_000
 
 RULES = [
     ("org", "/", "allow"),
@@ -61,36 +66,52 @@ def _bloom(rules: DataFrame, blocks: int) -> np.ndarray:
     return found.view(np.uint64)
 
 
+def may_be_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """``rows`` whose ``key`` is in ``listed``, and a few more."""
+    count = listed.count()
+    parts = max(1, -(-count // (_RULES_PER_BLOCK * MAX_BLOCKS)))
+    if parts > 1:
+        rows = checkpointed(rows)
+    blocks = max(1, -(-count // (_RULES_PER_BLOCK * parts)))
+
+    def passed(part: int) -> DataFrame:
+        own = F.pmod(F.xxhash64("key"), F.lit(parts)) == part
+        shared = rows.sparkSession.sparkContext.broadcast(_bloom(listed.where(own), blocks))
+
+        def hit(keys: pd.Series) -> pd.Series:
+            hashes = keys.to_numpy(np.int64)
+            block = (hashes.view(np.uint64) >> np.uint64(36)) % np.uint64(blocks)
+            words, masks = _bits(hashes)
+            return pd.Series(((shared.value[block.astype(np.int64)[:, None], words] & masks) == masks).all(1))
+
+        return (rows.where(own) if parts > 1 else rows).where(F.pandas_udf(hit, "boolean")("key"))
+
+    return reduce(DataFrame.union, [passed(part) for part in range(parts)])
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` (host and path, null if none fits) and ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict``. What no rule fits is allowed. Of
     clashing verdicts for one rule, block wins. Input columns named like an added one are replaced.
     """
-    spark = pages.sparkSession
-    key = F.xxhash64("listed_host", "listed_path")
+    listed_host, listed = F.xxhash64("listed_host"), F.xxhash64("listed_host", "listed_path")
     rules = rules.groupBy(F.lower("host").alias("listed_host"), F.col("path").alias("listed_path")).agg(F.max("verdict").alias("verdict"))
-    rules = rules.where("listed_host is not null and listed_path is not null").withColumn("key", key)
-    lengths = [r[0] for r in rules.select(F.char_length("listed_path")).distinct().collect()]  # of URL paths: at most a few thousand
+    rules = rules.where("listed_host is not null and listed_path is not null").withColumn("key", listed)
+    listed_hosts = rules.groupBy("listed_host").agg(F.collect_set(F.char_length("listed_path")).alias("lengths")).withColumn("key", listed_host)
     host, path = host_and_path(F.col(url))
     pages = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
     labels = F.split("host", r"\.")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
-    starts = F.array_distinct(F.array(*[F.substring("path", 1, n) for n in lengths] or [F.lit("")]))
-    pairs = F.flatten(F.transform(hosts, lambda h: F.transform(starts, lambda p: F.struct(h.alias("listed_host"), p.alias("listed_path")))))
-    lookups = pages.where("host != ''").select("host", "path").distinct().select("host", "path", F.inline(pairs)).withColumn("key", key)
-    blocks = max(1, -(-rules.count() // _RULES_PER_BLOCK))
-    if blocks <= MAX_BLOCKS:
-        shared = spark.sparkContext.broadcast(_bloom(rules, blocks))
-
-        @F.pandas_udf("boolean")
-        def may_be_listed(keys: pd.Series) -> pd.Series:
-            hashes = keys.to_numpy(np.int64)
-            block = (hashes.view(np.uint64) >> np.uint64(36)) % np.uint64(blocks)
-            words, masks = _bits(hashes)
-            return pd.Series(((shared.value[block.astype(np.int64)[:, None], words] & masks) == masks).all(1))
-
-        lookups = lookups.where(may_be_listed("key"))
+    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
+    urls = pages.where("host != ''").select("host", "path").distinct()
+    under = may_be_listed(urls.withColumn("listed_host", F.explode(suffixes)).withColumn("key", listed_host), listed_hosts).drop("key")
+    few = listed_hosts.count() <= BROADCAST_HOSTS
+    known = under.join(F.broadcast(listed_hosts) if few else listed_hosts, "listed_host")
+    fitting = F.filter("lengths", lambda n: n <= F.char_length("path"))
+    starts = known.select("host", "path", "listed_host", F.explode(fitting).alias("n")).select(
+        "host", "path", "listed_host", F.substring("path", F.lit(1), F.col("n")).alias("listed_path")
+    )
+    lookups = may_be_listed(starts.withColumn("key", listed), rules)
     length = F.char_length("listed_host") + F.char_length("listed_path")
     best = F.max_by(F.struct(F.concat("listed_host", "listed_path").alias("rule"), "verdict"), F.struct(length, "listed_host"))
     found = lookups.join(rules.drop("key"), ["listed_host", "listed_path"]).groupBy("host", "path").agg(best.alias("found"))
