@@ -256,30 +256,42 @@ def link_fingerprints(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return by_bucket.mapInArrow(lambda batches: _links(batches, distance), "node long, root long")
 
 
+def _grouped(docs: DataFrame, key: str, text: str, shingle: int, distance: int) -> DataFrame:
+    """Per document ``key``, ``content`` (a hash of its text), ``simhash`` and ``component_id``."""
+    texts = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("content"), F.col(f"`{text}`").alias("text"))
+    marked = checkpointed(with_fingerprints(texts, shingle=shingle).drop("text"))
+    prints = checkpointed(marked.groupBy("simhash").agg(F.min("key").alias("lowest")))
+    roots = components(link_fingerprints(prints, distance))
+    placed = prints.join(roots, prints["simhash"] == roots["node"], "left").select("simhash", "lowest", F.coalesce("root", "simhash").alias("root"))
+    named = placed.groupBy("root").agg(F.min("lowest").alias("component_id"))
+    return marked.join(placed.join(named, "root").select("simhash", "component_id"), "simhash")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """Per document: ``key``, ``simhash`` and ``component_id``, the smallest key it reaches over links.
 
     Null and empty texts share the fingerprint 0. A null key is kept, and names a
     component only if no other key is there. Repeated rows stay. Other columns are ignored.
     """
-    marked = checkpointed(with_fingerprints(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), shingle=shingle).drop("text"))
-    prints = checkpointed(marked.groupBy("simhash").agg(F.min("key").alias("lowest")))
-    roots = components(link_fingerprints(prints, distance))
-    placed = prints.join(roots, prints["simhash"] == roots["node"], "left").select("simhash", "lowest", F.coalesce("root", "simhash").alias("root"))
-    named = placed.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    return marked.join(placed.join(named, "root").select("simhash", "component_id"), "simhash").select(
-        F.col("key").alias(key), "simhash", "component_id"
-    )
+    return _grouped(docs, key, text, shingle, distance).select(F.col("key").alias(key), "simhash", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates: that of the smallest key."""
-    groups = near_duplicates(docs, key, text, shingle, distance)
-    best = F.min(F.struct(F.col(key).isNull(), F.col(key).alias("key"), F.col("simhash")))
-    kept = groups.groupBy("component_id").agg(best.alias("best")).select(F.col("best.key").alias("__key"), F.col("best.simhash").alias("__simhash"))
-    marked = with_fingerprints(docs, text, shingle, "__own")
-    same = F.col(f"`{key}`").eqNullSafe(F.col("__key")) & (F.col("__own") == F.col("__simhash"))
-    return marked.join(kept, same, "left_semi").dropDuplicates([key, "__own"]).drop("__own")
+    """``docs`` with one document of each group of near-duplicates: that of the smallest key.
+
+    Keys decide; the texts are only read again at the end. They are shuffled only if rows
+    are repeated whole, to keep one of them.
+    """
+    groups = checkpointed(_grouped(docs, key, text, shingle, distance))
+    best = F.min(F.struct(F.col("key").isNull(), "key", "content"))
+    kept = groups.groupBy("component_id").agg(best.alias("best")).select(
+        F.col("best.key").alias("__key"), F.col("best.content").alias("__content")
+    )
+    own = F.xxhash64(F.coalesce(F.col(f"`{text}`"), F.lit("")))
+    found = docs.join(kept, F.col(f"`{key}`").eqNullSafe(F.col("__key")) & (own == F.col("__content")), "left_semi")
+    if groups.groupBy("key", "content").count().where("count > 1").isEmpty():
+        return found
+    return found.withColumn("__own", own).dropDuplicates([key, "__own"]).drop("__own")
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:
