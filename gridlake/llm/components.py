@@ -1,4 +1,4 @@
-"""Connected components of a graph held as a table of links."""
+"""Connected components of a graph held as a table of links, and joins that spread frequent keys."""
 
 from __future__ import annotations
 
@@ -8,6 +8,23 @@ from pyspark.sql import functions as F
 from gridlake.session import checkpointed
 
 
+#: Keys with more rows than this, and than one in FREQUENT_SHARE of all, are looked up by broadcast.
+FREQUENT_ROWS = 1_000
+FREQUENT_SHARE = 100_000
+
+
+def join_frequent(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of ``found``, which has one row per ``key`` and in ``times`` how many rows share it.
+
+    Frequent keys, of which there can be but few, are broadcast, so their rows stay where they
+    are; all others meet by shuffle. ``rows`` is read twice and should be stored.
+    """
+    least = max(FREQUENT_ROWS, found.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0] // FREQUENT_SHARE)
+    frequent = F.broadcast(found.where(F.col("times") > least).drop("times"))
+    rest = rows.join(frequent.select(key), key, "left_anti").join(found.where(F.col("times") <= least).drop("times"), key)
+    return rest.unionByName(rows.join(frequent, key))
+
+
 def _once(links: DataFrame) -> DataFrame:
     return links.where("node != root").distinct()
 

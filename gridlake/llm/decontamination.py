@@ -91,7 +91,7 @@ def _spans_of_windows(texts: DataFrame, listed: DataFrame, keys: list[str]) -> D
         met.where(same_gram)
         .withColumns({"before": reach(range(_REACH - 1, -1, -1)), "after": reach(range(WINDOW, WINDOW + _REACH))})
         .where(F.col("before") + F.col("after") + GRAM >= WINDOW)
-        .select(*keys, "item_id", (F.col("at") - F.col("before")).alias("first"),
+        .select(*keys, "item_ids", (F.col("at") - F.col("before")).alias("first"),
                 (F.col("at") + GRAM - 1 + F.col("after")).alias("last"))
     )
 
@@ -109,7 +109,7 @@ def _places(gram: int, wanted: list[int] | None) -> Column:
 def _spans_of_short_items(texts: DataFrame, listed: DataFrame, keys: list[str], places: Column) -> DataFrame:
     met = texts.select(*keys, F.inline(places)).join(listed, "gram")
     return met.where(F.slice("around", F.lit(1), F.size("listed")) == F.col("listed")).select(
-        *keys, "item_id", F.col("at").alias("first"), (F.col("at") + F.size("listed") - 1).alias("last")
+        *keys, "item_ids", F.col("at").alias("first"), (F.col("at") + F.size("listed") - 1).alias("last")
     )
 
 
@@ -129,11 +129,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, keys: list[str], text:
     items = benchmark.select("item_id", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
     long, short = items.where(F.size("hashes") >= WINDOW), items.where((F.size("hashes") > 0) & (F.size("hashes") < WINDOW))
     total, shortest = items.where(F.size("hashes") > 0).agg(F.sum(F.size("hashes")), F.min(F.size("hashes"))).first()
-    listed = _winnowed(long, ["item_id"]).select("item_id", "gram", F.col("around").alias("listed"))
+    # Items that share a passage share its row, so a common passage meets each document once.
+    ids = F.collect_set(F.coalesce(F.col("item_id").cast("string"), F.lit(""))).alias("item_ids")
+    listed = _winnowed(long, ["item_id"]).groupBy("gram", F.col("around").alias("listed")).agg(ids)
     briefly, places = None, None
     if shortest is not None and shortest < WINDOW:
         gram = min(shortest, GRAM)
-        briefly = short.select("item_id", F.get(_grams("hashes", gram), F.lit(0)).alias("gram"), F.col("hashes").alias("listed"))
+        briefly = short.groupBy(F.get(_grams("hashes", gram), F.lit(0)).alias("gram"), F.col("hashes").alias("listed")).agg(ids)
         wanted = [r[0] for r in briefly.select("gram").distinct().limit(SHORT_GRAMS + 1).collect()]
         places = _places(gram, wanted if len(wanted) <= SHORT_GRAMS else None)
     if (total or 0) <= BROADCAST_WORDS:
@@ -147,7 +149,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, keys: list[str], text:
     covered = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
     return spans.groupBy(*keys).agg(
         F.size(covered).cast("long").alias("n_hit"),
-        F.sort_array(F.collect_set(F.coalesce(F.col("item_id").cast("string"), F.lit("")))).alias("items"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("items"),
     )
 
 

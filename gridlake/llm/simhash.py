@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm.components import components
+from gridlake.llm.components import components, join_frequent
 from gridlake.session import checkpointed
 from gridlake.sources.tables import read_table
 
@@ -260,11 +260,12 @@ def _grouped(docs: DataFrame, key: str, text: str, shingle: int, distance: int)
     """Per document ``key``, ``content`` (a hash of its text), ``simhash`` and ``component_id``."""
     texts = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(F.coalesce(F.col(f"`{text}`"), F.lit(""))).alias("content"), F.col(f"`{text}`").alias("text"))
     marked = checkpointed(with_fingerprints(texts, shingle=shingle).drop("text"))
-    prints = checkpointed(marked.groupBy("simhash").agg(F.min("key").alias("lowest")))
+    prints = checkpointed(marked.groupBy("simhash").agg(F.min("key").alias("lowest"), F.count("*").alias("copies")))
     roots = components(link_fingerprints(prints, distance))
-    placed = prints.join(roots, prints["simhash"] == roots["node"], "left").select("simhash", "lowest", F.coalesce("root", "simhash").alias("root"))
-    named = placed.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    return marked.join(placed.join(named, "root").select("simhash", "component_id"), "simhash")
+    placed = checkpointed(prints.join(roots, prints["simhash"] == roots["node"], "left").select("simhash", "lowest", "copies", F.coalesce("root", "simhash").alias("root")))
+    named = checkpointed(placed.groupBy("root").agg(F.min("lowest").alias("component_id"), F.count("*").alias("times")))
+    found = join_frequent(placed, named, "root").select("simhash", "component_id", F.col("copies").alias("times"))
+    return join_frequent(marked, checkpointed(found), "simhash")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:

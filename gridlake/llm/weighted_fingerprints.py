@@ -68,8 +68,8 @@ def _slot(i: int) -> Column:
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
     """One row per distinct ``keys``: them, ``slots`` (array of int) and ``fingerprint`` (hex).
 
-    A null text counts as empty. Texts without words share one fingerprint of
-    zeros. Rows that repeat their keys count as one longer text, so ``keys``
+    A null text counts as empty. Texts without words share one fingerprint.
+    Rows that repeat their keys count as one longer text, so ``keys``
     should identify a row. Other columns are ignored, whatever their names. If
     ``texts`` is already partitioned by some of ``keys``, no shuffle is added;
     else one row per key and task is shuffled.

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from gridlake.llm import chat, decontamination, language_model, mixing, quality, sharding, simhash, url_filter, warc
+from gridlake.llm import chat, components, decontamination, language_model, mixing, quality, sharding, simhash, url_filter, warc
 from gridlake.llm.weighted_fingerprints import fingerprints, likeness
 from gridlake.session import work_dir
 
@@ -100,6 +100,7 @@ def test_near_duplicates_equal_brute_force(spark, docs, no_docs, monkeypatch):
             changed, label[a] = changed or low < label[a], min(low, label[a])
     for block in (4096, 5):  # the small one cuts buckets into pairs of blocks
         monkeypatch.setattr(simhash, "BLOCK", block)
+        monkeypatch.setattr(components, "FREQUENT_ROWS", block)
         found = simhash.near_duplicates(rows).collect()
         assert len(found) == rows.count()
         assert all(r.component_id == label[r.doc_id] and r.simhash % 2**64 == prints[r.doc_id] for r in found)
