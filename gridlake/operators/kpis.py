@@ -106,12 +106,3 @@ def preview(df: DataFrame, n: int = 5, order_by: Sequence | None = None) -> Data
     if order_by:
         df = df.orderBy(*order_by)
     return df.limit(n)
-
-
-def layer_counts(layers: dict[str, DataFrame]) -> DataFrame:
-    """Row count per named layer."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("layer"), "row_count") for name, df in layers.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -214,18 +214,15 @@ def top_fault_meters(valid: DataFrame, n: int = 10, min_code: int = 2) -> DataFr
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "meter_id", "fault_readings")
 
 
-def approx_active_meters(valid: DataFrame, meters: DataFrame, width: str = "1 hour", rsd: float = 0.01) -> DataFrame:
-    """Per zone and window: HyperLogLog++ estimate of distinct sending meters.
+def approx_active_meters(valid: DataFrame, meters: DataFrame, width: str = "1 hour") -> DataFrame:
+    """Per zone and window: how many meters sent readings.
 
     Readings first collapse to distinct (meter, window) pairs, so the registry
-    join sees one row per meter and hour.
+    join sees one row per meter and hour, and counting the pairs is exact.
     """
     t = event_time("timestamp")
     pairs = valid.filter(F.col("timestamp").isNotNull()).select("meter_id", F.window(t, width).start.alias("window_start")).distinct()
-    agg = pairs.join(registry_zones(meters), "meter_id", "inner").groupBy("grid_zone", "window_start").agg(
-        F.approx_count_distinct("meter_id", rsd).alias("active_meters")
-    )
-    return agg
+    return pairs.join(registry_zones(meters), "meter_id", "inner").groupBy("grid_zone", "window_start").agg(F.count("meter_id").alias("active_meters"))
 
 
 def approx_power_percentiles(valid_zoned: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.rules import event_time
-from gridlake.operators import layers, models, patterns
+from gridlake.operators import hourly, layers, models, patterns
 from gridlake.session import work_dir
 from gridlake.sources import sinks
 from gridlake.sources.tables import read_meters, read_readings
@@ -43,3 +43,13 @@ def consumption_patterns(spark: SparkSession, root: str, target: str | None = No
     found, centres = patterns.consumption_patterns(layers.valid_readings(read_readings(spark, root)))
     sinks.write_version(centres, os.path.join(target, "patterns"))
     return found
+
+
+def demand_features(spark: SparkSession, root: str) -> DataFrame:
+    """The table demand models learn from: hourly zone demand with only what was known before each hour began."""
+    return hourly.demand_features(layers.valid_readings(read_readings(spark, root)), read_meters(spark, root))
+
+
+def price_forecast(spark: SparkSession, root: str, learn_until: str = "2025-03-24 00:00:00") -> DataFrame:
+    """Each zone's mean tariff one hour ahead, for every hour of the week after ``learn_until``."""
+    return hourly.forecast_prices(hourly.hourly_prices(read_readings(spark, root), read_meters(spark, root)), learn_until)

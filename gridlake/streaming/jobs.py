@@ -31,10 +31,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridlake.functions.decode import decode_readings
-from gridlake.functions.measures import fluctuation_expr, price_target_expr
-from gridlake.functions.rules import FAULT_LABELS, is_valid
+from gridlake.functions.measures import price_target_expr
+from gridlake.functions.rules import fault_label, is_valid
 from gridlake.operators import gold, history, layers
-from gridlake.operators.sequential import PRICE, SOLAR, FaultRules
+from gridlake.operators.sequential import PRICE, SOLAR, SmoothSpec, fault_code_expr, spike_expr
 from gridlake.sources import sinks
 from gridlake.sources.topic import read_topic_stream
 
@@ -247,19 +247,9 @@ def read_price_history(spark: SparkSession, target: str, below: int | None = Non
 
 # Per-meter state across micro-batches --------------------------------------
 
-TRACK_OUTPUT = T.StructType(
-    [
-        T.StructField("meter_id", T.LongType()),
-        T.StructField("seq", T.LongType()),
-        T.StructField("timestamp", T.LongType()),
-        T.StructField("late", T.BooleanType()),
-        T.StructField("valid", T.BooleanType()),
-        T.StructField("spike_pct", T.DoubleType()),
-        T.StructField("fault_num", T.IntegerType()),
-        T.StructField("fault_indicator", T.StringType()),
-        T.StructField("smoothed_solar_kw", T.DoubleType()),
-        T.StructField("dynamic_price", T.DoubleType()),
-    ]
+_TRACKED = (
+    "meter_id long, seq long, timestamp long, late boolean, valid boolean, power_kw double, current_a double, voltage_v double, "
+    "prev_power_kw double, smoothed_solar_kw double, dynamic_price double"
 )
 TRACK_STATE = T.StructType(
     [
@@ -272,54 +262,42 @@ TRACK_STATE = T.StructType(
 )
 
 
-def _smooth_step(y: float, x, spec) -> float:
-    if x is None or (isinstance(x, float) and math.isnan(x)):
-        return y
-    v = spec.decay * y + spec.alpha * x
-    if spec.hi is not None:
-        v = min(spec.hi, v)
-    if spec.lo is not None:
-        v = max(spec.lo, v)
-    scale = 10.0**spec.digits
-    return math.floor(v * scale + 0.5) / scale
+def _smoothed(values: pd.Series, y: float, spec: SmoothSpec) -> tuple[list[float], float]:
+    """Smoothed values from ``y`` on; each feeds the next, rounded and held to its limits. Missing ones repeat the last."""
+    found, scale = [], 10.0**spec.digits
+    for x in values:
+        if not math.isnan(x):
+            v = spec.decay * y + spec.alpha * x
+            v = v if spec.hi is None else min(spec.hi, v)
+            v = v if spec.lo is None else max(spec.lo, v)
+            y = math.floor(v * scale + 0.5) / scale
+        found.append(y)
+    return found, y
 
 
 def _track(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rules = FaultRules()
-    if state.exists:
-        last_ts, last_seq, prev, solar, price = state.get
+    """Adds what depends on earlier batches: the previous valid power, smoothed values, and whether a row comes too late."""
+    last_ts, last_seq, prev, solar, price = state.get if state.exists else (None, None, None, SOLAR.seed, PRICE.seed)
+    rows = pd.concat(list(batches), ignore_index=True).sort_values(["timestamp", "seq"], kind="stable", ignore_index=True)
+    rows["late"] = False
+    if last_ts is not None:
+        rows["late"] = (rows["timestamp"] < last_ts) | ((rows["timestamp"] == last_ts) & (rows["seq"] < last_seq))
+    fresh = rows[~rows["late"]]
+    power = fresh["power_kw"].where(fresh["valid"]).ffill()
+    if prev is not None:
+        power = power.fillna(prev)
+    rows["prev_power_kw"] = power.shift(fill_value=math.nan if prev is None else prev)
+    if len(fresh):
+        smoothed_solar, solar = _smoothed(fresh["solar_kw"].astype(float), solar, SOLAR)
+        smoothed_price, price = _smoothed(fresh["target"].astype(float), price, PRICE)
+        rows.loc[fresh.index, "smoothed_solar_kw"] = smoothed_solar
+        rows.loc[fresh.index, "dynamic_price"] = smoothed_price
+        last_ts, last_seq = int(fresh["timestamp"].iloc[-1]), int(fresh["seq"].iloc[-1])
+        prev = None if math.isnan(power.iloc[-1]) else float(power.iloc[-1])
     else:
-        last_ts, last_seq, prev, solar, price = None, None, None, SOLAR.seed, PRICE.seed
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["timestamp", "seq"], kind="stable")
-    out = []
-    for row in pdf.itertuples(index=False):
-        if last_ts is not None and (row.timestamp, row.seq) < (last_ts, last_seq):
-            # The series has moved on: what depends on the reading before is unknown.
-            out.append((key[0], row.seq, row.timestamp, True, bool(row.valid), None, None, None, None, None))
-            continue
-        spike = code = None
-        if row.valid:
-            fl = row.fluct
-            over = row.current_a > rules.max_current_a
-            if prev is None:
-                code = 2 if over else 0
-            else:
-                spike = abs(row.power_kw - prev) / max(prev, 1.0) * 100.0
-                if spike > rules.spike_pct or fl < rules.blackout_drop_pct:
-                    code = 3
-                elif over:
-                    code = 2
-                elif rules.blackout_drop_pct <= fl < rules.sag_drop_pct:
-                    code = 1
-                else:
-                    code = 0
-            prev = row.power_kw
-        solar = _smooth_step(solar, row.solar_kw, SOLAR)
-        price = _smooth_step(price, row.target, PRICE)
-        out.append((key[0], row.seq, row.timestamp, False, bool(row.valid), spike, code, FAULT_LABELS[code] if code is not None else None, solar, price))
-        last_ts, last_seq = row.timestamp, row.seq
+        rows["smoothed_solar_kw"] = rows["dynamic_price"] = math.nan
     state.update((last_ts, last_seq, prev, solar, price))
-    yield pd.DataFrame(out, columns=[f.name for f in TRACK_OUTPUT.fields])
+    yield rows[[c.split()[0] for c in _TRACKED.split(", ")]]
 
 
 def track_series(d: DataFrame) -> DataFrame:
@@ -330,17 +308,16 @@ def track_series(d: DataFrame) -> DataFrame:
     in order. A row older than its meter's state (by timestamp and seq) is marked
     ``late``; its spike, fault code and smoothed values are null.
     """
-    rows = d.filter(F.col("timestamp").isNotNull() & F.col("meter_id").isNotNull() & F.col("seq").isNotNull()).select(
-        "meter_id",
-        "seq",
-        "timestamp",
-        is_valid().alias("valid"),
-        "power_kw",
-        "current_a",
-        "solar_kw",
-        fluctuation_expr().alias("fluct"),
-        price_target_expr().alias("target"),
+    rows = d.dropna(subset=["timestamp", "meter_id", "seq"]).select(
+        "meter_id", "seq", "timestamp", is_valid().alias("valid"), "power_kw", "current_a", "voltage_v", "solar_kw", price_target_expr().alias("target")
     )
-    return rows.groupBy("meter_id").applyInPandasWithState(
-        _track, TRACK_OUTPUT, TRACK_STATE, "append", GroupStateTimeout.NoTimeout
+    tracked = rows.groupBy("meter_id").applyInPandasWithState(_track, _TRACKED, TRACK_STATE, "append", GroupStateTimeout.NoTimeout)
+    # Missing numbers come back from pandas as NaN.
+    known = tracked.withColumns({c: F.nanvl(c, F.lit(None)) for c in ("prev_power_kw", "smoothed_solar_kw", "dynamic_price")})
+    judged = F.col("valid") & ~F.col("late")
+    code = F.when(judged, fault_code_expr())
+    return known.select(
+        "meter_id", "seq", "timestamp", "late", "valid",
+        F.when(judged, spike_expr()).alias("spike_pct"), code.alias("fault_num"), fault_label(code).alias("fault_indicator"),
+        "smoothed_solar_kw", "dynamic_price",
     )

@@ -1,8 +1,11 @@
 """Held-out checks of the learned jobs against simple baselines."""
 
+from datetime import datetime
+
+import pytest
 from pyspark.sql import functions as F
 
-from gridlake.operators import layers, models, summaries
+from gridlake.operators import hourly, layers, models, summaries
 from gridlake.plans import learning
 from gridlake.sources.tables import read_meters, read_readings
 
@@ -39,3 +42,19 @@ def test_classifier_beats_majority(spark, sf01):
     acc = j.agg(F.avg((F.col("predicted_fault_num") == F.col("fault_num")).cast("double"))).first()[0]
     base = labelled.agg(F.avg((F.col("fault_num") == F.lit(majority)).cast("double"))).first()[0]
     assert acc >= base + 0.05
+
+
+@pytest.mark.parametrize("table", ["sf001", "sf01", "odd"])
+def test_price_forecast_beats_carrying_the_last_hour_over(spark, request, table):
+    root = request.getfixturevalue(table)
+    found = learning.price_forecast(spark, root).collect()
+    prices = {(r.grid_zone, r.hour_start): r.price for r in hourly.hourly_prices(read_readings(spark, root), read_meters(spark, root)).collect()}
+    learned = {z for z, h in prices if h < datetime(2025, 3, 24)}
+    assert len(found) == 168 * len(learned) and all(r.forecast_price is not None for r in found)
+    own, plain = [], []
+    for r in found:
+        if (actual := prices.get((r.grid_zone, r.hour_start))) is not None:
+            before = max(h for z, h in prices if z == r.grid_zone and h < r.hour_start)
+            own.append(abs(r.forecast_price - actual))
+            plain.append(abs(prices[r.grid_zone, before] - actual))
+    assert sum(own) <= sum(plain) and len(own) > 100
