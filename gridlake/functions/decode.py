@@ -44,9 +44,12 @@ def _is_json_string(body: Column, name: str) -> Column:
 
 
 def is_json_object(body: Column) -> Column:
-    """Whether the whole text is one JSON object; a second value or text after it is not."""
+    """Whether the whole text is one JSON object; a second value or text after it is not.
+
+    One parse tells: put into an object of its own, the text must be the value of the only key.
+    """
     inside = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}")))
-    return F.coalesce(F.json_object_keys(body).isNotNull() & (F.size(inside) == 1), F.lit(False))
+    return F.coalesce(body.rlike(r"^[ \t\r\n]*\{") & (F.size(inside) == 1), F.lit(False))
 
 
 def _typed(text: Column, dtype: T.DataType) -> Column:

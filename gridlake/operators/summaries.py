@@ -292,3 +292,28 @@ def monthly_bill(valid: DataFrame) -> DataFrame:
     return halves.groupBy("meter_id", month).agg(
         F.count("*").alias("half_hours"), F.sum("_kwh").alias("import_kwh"), F.sum("_cost").alias("cost_gbp")
     )
+
+
+def zone_daily_peak(valid: DataFrame, meters: DataFrame) -> DataFrame:
+    """Per zone and UTC day: the quarter hour of greatest load, that load, the mean load and their ratio.
+
+    A zone's load is the sum of its meters' mean demand, so a meter that reports more often
+    weighs no more. Of equally loaded quarter hours the first one counts.
+    """
+    quarter = F.timestamp_seconds(F.floor(F.col("timestamp") / F.lit(900)) * F.lit(900)).alias("quarter")
+    per_meter = valid.filter(F.col("timestamp").isNotNull()).groupBy("meter_id", quarter).agg(F.avg("power_kw").alias("kw"))
+    load = per_meter.join(registry_zones(meters), "meter_id").groupBy("grid_zone", "quarter").agg(F.round(F.sum("kw"), 6).alias("load_kw"))
+    peak = F.max_by("quarter", F.struct("load_kw", -F.unix_seconds("quarter")))
+    days = load.groupBy("grid_zone", F.to_date("quarter").alias("day")).agg(
+        peak.alias("peak_start"), F.max("load_kw").alias("peak_kw"), F.avg("load_kw").alias("mean_kw")
+    )
+    return days.withColumn("load_factor", F.try_divide("mean_kw", "peak_kw"))
+
+
+def solar_self_use_daily(valid: DataFrame) -> DataFrame:
+    """Per meter and UTC day with sun: the share of its solar output that its own demand takes up at once."""
+    sunny = valid.filter(F.col("timestamp").isNotNull() & (F.col("solar_kw") > 0))
+    used = F.sum(F.least("solar_kw", "power_kw")) / F.sum("solar_kw")
+    return sunny.groupBy("meter_id", F.to_date(event_time("timestamp")).alias("day")).agg(
+        F.count(F.lit(1)).alias("samples"), used.alias("self_use_share")
+    )

@@ -274,3 +274,13 @@ def meter_monthly_bill(spark: SparkSession, root: str) -> DataFrame:
 def load_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Each landing day's readings against the suite of expectations."""
     return expectations.load_quality_report(read_readings(spark, root), read_meters(spark, root))
+
+
+def zone_daily_peak(spark: SparkSession, root: str) -> DataFrame:
+    """When each zone's load peaks each day, how high, and how even the load is."""
+    return summaries.zone_daily_peak(layers.valid_readings(read_readings(spark, root)), read_meters(spark, root))
+
+
+def solar_self_use_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each meter's solar output that it uses itself, per day."""
+    return summaries.solar_self_use_daily(layers.valid_readings(read_readings(spark, root)))
