@@ -31,22 +31,17 @@ _COMMITS = "_commits"
 
 
 def _commit(spark: SparkSession, root: str, field: str, value, dtype: str) -> None:
-    marker = spark.createDataFrame([(value,)], f"{field} {dtype}")
+    marker = spark.range(0, 1, 1, 1).select(F.lit(value).cast(dtype).alias(field))
     marker.write.mode("append").parquet(os.path.join(root, _COMMITS))
 
 
-def _last_commit(spark: SparkSession, root: str, field: str):
+def _commits(spark: SparkSession, root: str, field: str) -> tuple[int | None, int]:
+    """The newest committed ``field`` (None before the first commit) and the number of commits."""
     path = os.path.join(root, _COMMITS)
     if not storage.exists(spark, path):
-        return None
-    return spark.read.parquet(path).agg(F.max(field)).first()[0]
-
-
-def _commit_count(spark: SparkSession, root: str) -> int:
-    path = os.path.join(root, _COMMITS)
-    if not storage.exists(spark, path):
-        return 0
-    return spark.read.parquet(path).count()
+        return None, 0
+    newest, runs = spark.read.schema(f"{field} bigint").parquet(path).agg(F.max(field), F.count(F.lit(1))).first()
+    return newest, runs
 
 
 # Minute-fact state ---------------------------------------------------------
@@ -124,7 +119,7 @@ def upsert_fact_by_arrival(
     later one has arrived; ``final`` folds it too, for a source that is complete.
     """
     log = os.path.join(root, "log")
-    committed = _last_commit(spark, root, "batch_id")
+    committed, run = _commits(spark, root, "batch_id")
     batch = arrival_batch(width_seconds)
     pending = _received(r, width_seconds, None if committed is None else committed + 1)
     first, newest = pending.agg(F.min(batch), F.max(batch)).first()
@@ -140,7 +135,7 @@ def upsert_fact_by_arrival(
         *minute_partials(), F.max("received_at").alias("last_received_at")
     )
     if committed is not None and storage.exists(spark, log):
-        current = _current_state(_committed_log(spark, root))
+        current = _current_state(_committed_log(spark, root, run))
         touched = partial.select("minute_start").distinct()
         seed = current.join(touched, "minute_start", "left_semi").withColumn("_seed", F.lit(True))
         steps = partial.withColumn("_seed", F.lit(False)).unionByName(seed.select(partial.columns + ["_seed"]))
@@ -154,20 +149,18 @@ def upsert_fact_by_arrival(
         *[F.sum(c).over(w).alias(c) for c in _SUMS],
         *[F.max(c).over(w).alias(c) for c in _MAXES],
     ).filter(~F.col("_seed")).drop("_seed")
-    run = _commit_count(spark, root)
     target = os.path.join(log, f"run_id={run}")
     merged.write.mode("overwrite").parquet(target)
     _commit(spark, root, "batch_id", int(stop - 1), "bigint")
     if compact_every and run > 0 and run % compact_every == 0:
         # Later runs seed from this snapshot instead of rereading every run.
-        sinks.compact(spark, log, _current_state(_committed_log(spark, root)), run)
+        sinks.compact(spark, log, _current_state(_committed_log(spark, root, run + 1)), run)
     return int(stop - first)
 
 
-def _committed_log(spark: SparkSession, root: str) -> DataFrame:
-    """Committed log rows: the newest snapshot plus the runs after it."""
+def _committed_log(spark: SparkSession, root: str, runs: int) -> DataFrame:
+    """Log rows of the ``runs`` committed: the newest snapshot plus the runs after it."""
     log = os.path.join(root, "log")
-    runs = _commit_count(spark, root)
     rows = spark.read.option("basePath", log).parquet(log).filter(F.col("run_id") < F.lit(runs))
     snap_run = sinks.latest_snapshot(spark, log)
     if snap_run is None or snap_run >= runs:
@@ -187,8 +180,8 @@ def read_fact_log(spark: SparkSession, root: str, r: DataFrame | None = None, wi
     With the readings ``r``, those of batches not committed yet are added to what is shown,
     but not to the log.
     """
-    committed = _last_commit(spark, root, "batch_id")
-    state = None if committed is None else _current_state(_committed_log(spark, root)).drop("batch_id")
+    committed, runs = _commits(spark, root, "batch_id")
+    state = None if committed is None else _current_state(_committed_log(spark, root, runs)).drop("batch_id")
     if r is not None:
         pending = _received(r, width_seconds, None if committed is None else committed + 1).filter(F.col("timestamp").isNotNull())
         received = F.max("received_at").alias("last_received_at")
@@ -212,8 +205,7 @@ def load_since_high_water(
     Rows with ``received_at <= until`` (all rows when ``until`` is None) form
     the run. Returns the number of rows loaded.
     """
-    hwm = _last_commit(spark, root, "high_water")
-    run = _commit_count(spark, root)
+    hwm, run = _commits(spark, root, "high_water")
     rows = r
     if hwm is not None:
         rows = rows.filter(F.col("received_at") > F.timestamp_micros(F.lit(hwm)))
@@ -234,7 +226,7 @@ def load_since_high_water(
 
 def read_loaded(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
     """Rows of every committed run."""
-    runs = _commit_count(spark, root)
+    _, runs = _commits(spark, root, "high_water")
     data = os.path.join(root, "data")
     if not storage.exists(spark, data):
         return spark.createDataFrame([], schema) if schema is not None else None
