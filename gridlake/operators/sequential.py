@@ -24,7 +24,7 @@ here cuts each meter's timeline into **time buckets**:
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -203,46 +203,56 @@ def meter_energy_daily(valid: DataFrame, max_gap_seconds: int = 900, bucket_seco
 def flag_runs(
     b: DataFrame,
     flag: Column,
-    folds: dict[str, tuple[Callable[[str], Column], Column]],
+    order: Sequence[str],
+    highest: dict[str, str],
+    lowest: dict[str, str] | None = None,
     key: Sequence[str] = ("meter_id",),
-    order: Sequence[str] = ("timestamp", "seq"),
 ) -> DataFrame:
     """Maximal runs of consecutive rows where ``flag`` holds, per series.
 
-    ``b`` comes from :func:`in_buckets`. Returns the key, ``run_start`` (a struct
-    of the run's first row's order columns) and the ``folds`` over the run's rows.
-    A fold is an aggregate that also merges its own results (``max``, ``min``,
-    ``sum``) and the value it takes of each row.
+    ``b`` comes from :func:`in_buckets`. Rows equal in all ``order`` columns must
+    agree in ``flag``. Returns the key, ``run_start`` (a struct of the run's first
+    row's order columns), ``readings`` (its rows) and the largest or smallest value
+    of the columns that ``highest`` and ``lowest`` name.
 
-    Each bucket is first reduced to its runs. Only its first and last run can go
-    on in another bucket, so these alone are ordered per series; neither a hot
-    series nor a long run lands whole in one task.
+    Each bucket is first reduced to its runs, in one pass over its sorted rows. Only
+    its first and last run can go on in another bucket, so these alone are ordered
+    per series; neither a hot series nor a long run lands whole in one task.
     """
-    rows = b.select(
-        SERIES, BUCKET, *order, F.coalesce(flag, F.lit(False)).alias("_f"), *[v.alias(n) for n, (_, v) in folds.items()]
-    )
-    merged = [fold(n).alias(n) for n, (fold, _) in folds.items()]
-    inner = Window.partitionBy(SERIES, BUCKET).orderBy(*order, "_f")
-    turns = rows.withColumn("_turn", ~F.lag("_f").over(inner).eqNullSafe(F.col("_f")))
-    numbered = turns.withColumns(
-        {
-            "_run": F.count_if("_turn").over(inner.rowsBetween(Window.unboundedPreceding, 0)),
-            "_start": F.last(F.when(F.col("_turn"), F.struct(*order)), ignorenulls=True).over(
-                inner.rowsBetween(Window.unboundedPreceding, 0)
-            ),
-        }
-    )
-    runs = numbered.groupBy(SERIES, BUCKET, "_run", "_start", "_f").agg(*merged)
-    edge = (F.col("_run") == 1) | (F.col("_run") == F.max("_run").over(Window.partitionBy(SERIES, BUCKET)))
-    kept = runs.withColumn("_edge", edge).filter(F.col("_f") | F.col("_edge"))
+    lowest = lowest or {}
+    inner = Window.partitionBy(SERIES, BUCKET).orderBy(*order)
+    so_far = inner.rowsBetween(Window.unboundedPreceding, 0)
+    flagged = b.withColumn("_f", F.coalesce(flag, F.lit(False)))
+    turns = flagged.withColumns({"_turn": ~F.lag("_f").over(inner).eqNullSafe(F.col("_f")), "_next": F.lead("_f").over(inner)})
+    numbered = turns.withColumns({"_run": F.count_if("_turn").over(so_far), "_row": F.row_number().over(inner)})
+    # Runs are numbered upwards, so the extreme pair of number and value is that of the latest run.
+    values = {n: F.max(F.struct("_run", F.col(c).alias("v"))).over(so_far)["v"] for n, c in highest.items()}
+    values |= {
+        n: F.min(F.struct(-F.col("_run"), F.col(c).isNull(), F.col(c).alias("v"))).over(so_far)["v"] for n, c in lowest.items()
+    }
+    first = F.last(F.when(F.col("_turn"), F.struct("_row", F.struct(*order).alias("start"))), ignorenulls=True).over(so_far)
+    ends = numbered.withColumns({"_first": first, **values}).filter(~F.col("_next").eqNullSafe(F.col("_f")))
+    edge = (F.col("_run") == 1) | F.col("_next").isNull()
     # Inner runs stay with their bucket; edge runs of a series meet in time order.
-    link = Window.partitionBy(SERIES, F.when(~F.col("_edge"), F.col(BUCKET))).orderBy(BUCKET, "_run")
+    kept = ends.filter(F.col("_f") | edge).select(
+        SERIES,
+        BUCKET,
+        F.when(~edge, F.col(BUCKET)).alias("_link"),
+        "_run",
+        "_f",
+        F.col("_first.start").alias("_start"),
+        (F.col("_row") - F.col("_first._row") + 1).cast("bigint").alias("readings"),
+        *values,
+    )
+    link = Window.partitionBy(SERIES, "_link").orderBy(BUCKET, "_run")
     goes_on = (F.col("_run") == 1) & F.lag("_f").over(link).eqNullSafe(F.col("_f"))
     linked = kept.withColumn("_own", F.when(~goes_on, F.col("_start"))).withColumn(
         "run_start", F.last("_own", ignorenulls=True).over(link.rowsBetween(Window.unboundedPreceding, 0))
     )
-    out = linked.filter("_f").groupBy(SERIES, "run_start").agg(*merged)
-    return out.select(*[F.col(SERIES)[k].alias(k) for k in key], "run_start", *folds)
+    out = linked.filter("_f").groupBy(SERIES, "_link", "run_start").agg(
+        F.sum("readings").alias("readings"), *[F.max(n).alias(n) for n in highest], *[F.min(n).alias(n) for n in lowest]
+    )
+    return out.select(*[F.col(SERIES)[k].alias(k) for k in key], "run_start", "readings", *values)
 
 
 def fault_episodes(valid: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -251,15 +261,18 @@ def fault_episodes(valid: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECOND
     Rows equal in meter, seq and timestamp count once with their largest
     code; NULL codes count as 0.
     """
-    timed = valid.filter(F.col("timestamp").isNotNull()).select("meter_id", "timestamp", "seq", "fault_num")
-    # Placed by (meter, bucket) at once, repeats collapse and runs form without another shuffle.
-    placed = in_buckets(timed, ["meter_id"], bucket_seconds=bucket_seconds).repartition(SERIES, BUCKET)
-    rows = placed.groupBy(SERIES, BUCKET, "timestamp", "seq").agg(F.coalesce(F.max("fault_num"), F.lit(0)).alias("code"))
-    runs = flag_runs(
-        rows,
-        F.col("code") >= F.lit(1),
-        {"_t1": (F.max, F.col("timestamp")), "readings": (F.sum, F.lit(1)), "worst_fault": (F.max, F.col("code").cast("int"))},
+    timed = valid.filter(F.col("timestamp").isNotNull()).select(
+        "meter_id", "timestamp", "seq", F.coalesce("fault_num", F.lit(0)).cast("int").alias("code")
+    )
+    # The last of equal rows has the largest code. The runs need the same order, so rows are sorted once.
+    order = ["timestamp", "seq", "code"]
+    inner = Window.partitionBy(SERIES, BUCKET).orderBy(*order)
+    placed = in_buckets(timed, ["meter_id"], bucket_seconds=bucket_seconds).withColumns(
+        {f"_next_{c}": F.lead(c).over(inner) for c in ("timestamp", "seq")}
     )
+    repeated = F.col("_next_timestamp").eqNullSafe(F.col("timestamp")) & F.col("_next_seq").eqNullSafe(F.col("seq"))
+    rows = placed.filter(~repeated).drop("_next_timestamp", "_next_seq")
+    runs = flag_runs(rows, F.col("code") >= F.lit(1), order, {"_t1": "timestamp", "worst_fault": "code"})
     return runs.select(
         "meter_id",
         F.col("run_start.seq").alias("start_seq"),
@@ -283,17 +296,16 @@ def voltage_sag_events(
     Returns meter, start and end time, readings, lowest voltage and deepest
     fluctuation of each event.
     """
-    rows = valid.filter(F.col("timestamp").isNotNull()).withColumn("_fl", fluctuation_expr(nominal))
+    rows = valid.filter(F.col("timestamp").isNotNull()).select(
+        "meter_id", *ORDER, "voltage_v", fluctuation_expr(nominal).alias("_fl")
+    )
+    sagging = F.coalesce(F.col("_fl") < F.lit(sag_pct), F.lit(False))
     runs = flag_runs(
-        in_buckets(rows, ["meter_id"], bucket_seconds=bucket_seconds),
-        F.col("_fl") < F.lit(sag_pct),
-        {
-            "_t1": (F.max, F.col("timestamp")),
-            "readings": (F.sum, F.lit(1)),
-            "min_voltage_v": (F.min, F.col("voltage_v")),
-            "deepest_fluct_pct": (F.min, F.col("_fl")),
-        },
-        order=ORDER,
+        in_buckets(rows.withColumn("_sag", sagging), ["meter_id"], bucket_seconds=bucket_seconds),
+        F.col("_sag"),
+        [*ORDER, "_sag"],
+        {"_t1": "timestamp"},
+        {"min_voltage_v": "voltage_v", "deepest_fluct_pct": "_fl"},
     )
     return runs.filter(F.col("readings") >= F.lit(min_readings)).select(
         "meter_id",

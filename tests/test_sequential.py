@@ -170,6 +170,28 @@ def test_fault_episodes_across_buckets(readings, valid_pdf, bucket_seconds):
     assert (got["worst_fault"].to_numpy() == exp["worst_fault"].to_numpy()).all()
 
 
+@pytest.mark.parametrize("find_runs", [sequential.fault_episodes, sequential.voltage_sag_events])
+def test_runs_need_no_hash_table_of_readings(readings, find_runs):
+    """Each bucket becomes runs in one sorted pass; only the runs found are aggregated."""
+    plan = find_runs(layers.valid_readings(readings))._jdf.queryExecution().sparkPlan().toString()
+    nodes = [x for x in plan.splitlines() if "Window [" in x or "Aggregate(" in x]
+    first_window = next(i for i, x in enumerate(nodes) if "Window [" in x)
+    assert first_window > 0
+    assert not any("Aggregate(" in x for x in nodes[first_window:])
+
+
+def test_sag_events_keep_their_extremes_across_buckets(spark):
+    volts = [230.0, 215.0, 210.0, 216.0, 230.0, 200.0, 201.0, 230.0, 217.0, 216.0, 214.0]
+    rows = [(1, i, 3590 + 4 * i, v) for i, v in enumerate(volts)]
+    df = spark.createDataFrame(rows, "meter_id long, seq long, timestamp long, voltage_v double").withColumn(
+        "received_at", F.timestamp_seconds("timestamp")
+    )
+    for bucket_seconds in (4, 10, 3600, 100_000):
+        got = sequential.voltage_sag_events(df, bucket_seconds=bucket_seconds).orderBy("start_seq").collect()
+        assert [(r["start_seq"], r["readings"], r["min_voltage_v"]) for r in got] == [(1, 3, 210.0), (8, 3, 214.0)]
+        assert [r["deepest_fluct_pct"] for r in got] == [-8.7, -6.96]
+
+
 def test_full_readings_are_shuffled_once(spark, readings):
     """Without broadcasts, only one exchange carries columns that no edge table needs."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
