@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 SAMPLES = 64
 #: Bits in each half of a word's hash; two different words are taken for one with a chance of 2**-30.
 HALF_BITS = 15
+#: Parts of each table of draws; under 1 MB each, they reach Spark's driver without passing through block storage.
+DRAW_PARTITIONS = 64
 _SPACE = r"[\x20\x09-\x0D]+"
 _VALUE_SCALE = float(1 << 24)
 _MARK_MASK = (1 << 31) - 1
@@ -47,7 +49,7 @@ def _draws(spark, samples: int, name: str) -> DataFrame:
             return F.log(-F.log(_uniform(3, slot) * _uniform(4, slot) * _uniform(5, slot)))
         return F.log(_uniform(first + 2, slot)) / 2
 
-    return spark.range(1 << HALF_BITS).withColumnRenamed("id", "half").select(
+    return spark.range(0, 1 << HALF_BITS, 1, DRAW_PARTITIONS).withColumnRenamed("id", "half").select(
         F.col("half").alias(name),
         each(lambda s: -F.log(_uniform(first, s))).alias(f"{name}_scale"),
         each(log_cost).alias(f"{name}_log_cost"),

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from gridlake.llm import chat, components, decontamination, language_model, mixing, quality, sharding, simhash, url_filter, warc
+from gridlake.llm import chat, components, decontamination, language_model, mixing, quality, sharding, simhash, url_filter, warc, weighted_fingerprints
 from gridlake.llm.weighted_fingerprints import fingerprints, likeness
 from gridlake.session import work_dir
 
@@ -37,6 +37,15 @@ def no_docs(spark):
     return spark.createDataFrame([], DOCS)
 
 
+def test_tables_of_draws_reach_the_driver_in_small_parts(spark):
+    samples = weighted_fingerprints.SAMPLES
+    for name in ("upper", "lower"):
+        draws = weighted_fingerprints._draws(spark, samples, name)
+        parts = [r["count"] for r in draws.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(parts) == 1 << weighted_fingerprints.HALF_BITS
+        assert max(parts) * samples * 3 * 4 < 1 << 20
+
+
 def test_weighted_fingerprints_estimate_generalised_jaccard(spark, docs, no_docs):
     found = {r.doc_id: r for r in fingerprints(docs, ["doc_id"]).collect()}
     assert len(found) == 37 and fingerprints(no_docs, ["doc_id"]).count() == 0
